@@ -1,0 +1,39 @@
+import pytest
+
+from ludica.plans import catalogue as c
+from tests.compare import assert_same_rows
+
+CASES = [
+    (c.top_mechanics, c.TOP_MECHANICS_SQL),
+    (c.most_themed, c.MOST_THEMED_SQL),
+    (c.theme_buckets, c.THEME_BUCKETS_SQL),
+    (c.top_pairs, c.TOP_PAIRS_SQL),
+    (c.yearly_averages, c.YEARLY_AVERAGES_SQL),
+    (c.best_per_year, c.BEST_PER_YEAR_SQL),
+    (c.quality_vs_popularity, c.QUALITY_VS_POPULARITY_SQL),
+    (c.artist_counts, c.ARTIST_COUNTS_SQL),
+    (c.mechanic_cooccurrence, c.MECHANIC_COOCCURRENCE_SQL),
+    (c.theme_trend_by_year, c.THEME_TREND_BY_YEAR_SQL),
+    (c.mechanic_trend_by_year, c.MECHANIC_TREND_BY_YEAR_SQL),
+    (c.decade_summary, c.DECADE_SUMMARY_SQL),
+    (c.best_per_mechanic, c.BEST_PER_MECHANIC_SQL),
+    (c.rank_list_positions, c.RANK_LIST_POSITIONS_SQL),
+    (c.quality_popularity_fit, c.QUALITY_POPULARITY_FIT_SQL),
+    (c.histogram_stats, c.HISTOGRAM_STATS_SQL),
+    (c.global_dense_rank_bayes, c.GLOBAL_DENSE_RANK_BAYES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_sql(spark, job, sql, which):
+    import os
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same_rows(job(spark, src), src, sql)
+
+
+def test_sample_valid_games(spark, sf001):
+    rows = c.sample_valid_games(spark, sf001).collect()
+    assert len(rows) == 5
+    assert all(r.year >= 1000 for r in rows)
