@@ -8,15 +8,14 @@ shares it. Everything is a native Column expression, so it runs inside whole-sta
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludica.functions.text import strip_ws
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-HEX_PATTERN = r"^0[xX][0-9a-fA-F]+$"
-OCTAL_PATTERN = r"^0[oO][0-7]+$"
-BINARY_PATTERN = r"^0[bB][01]+$"
+# 0x / 0o / 0b integers: the second character names the base.
+PREFIXED_PATTERN = r"^0([xX][0-9a-fA-F]+|[oO][0-7]+|[bB][01]+)$"
 
 
 def _col(col: Column | str) -> Column:
@@ -28,30 +27,59 @@ def is_finite(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def text_number(col: Column | str) -> Column:
-    """Numeric value of a text cell, or null when the cell is not a finite number."""
-    t = strip_ws(_col(col))
-    body = F.substring(t, 3, 1 << 20)
-    value = (
+def trimmed_value(t: Column) -> Column:
+    """Numeric value of already-trimmed text (may be infinite for huge exponents), else null."""
+    marker = F.lower(F.substring(t, 2, 1))
+    base = F.when(marker == "x", F.lit(16)).when(marker == "o", F.lit(8)).otherwise(F.lit(2))
+    return (
         F.when(t == "", F.lit(0.0))
         .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(t.rlike(HEX_PATTERN), F.conv(body, 16, 10).try_cast("double"))
-        .when(t.rlike(OCTAL_PATTERN), F.conv(body, 8, 10).try_cast("double"))
-        .when(t.rlike(BINARY_PATTERN), F.conv(body, 2, 10).try_cast("double"))
+        .when(t.rlike(PREFIXED_PATTERN), F.conv(F.substring(t, 3, 1 << 20), base, F.lit(10)).try_cast("double"))
     )
+
+
+def text_number(col: Column | str) -> Column:
+    """Numeric value of a text cell, or null when the cell is not a finite number."""
+    value = trimmed_value(strip_ws(_col(col)))
     return F.when(is_finite(value), value)
 
 
+def with_cell_numbers(df: DataFrame, columns: list[str], prefix: str = "_num") -> tuple[DataFrame, dict[str, str]]:
+    """Adds the typed number of each text column (as `cell_number`), computed once per cell.
+
+    Trimming, parsing and the finite check are separate projections whose results are referenced
+    more than once, so the optimizer keeps them apart instead of inlining the parser into every
+    expression that reads a number; wide exports then stay within generated-code limits.
+    """
+    names = {c: f"{prefix}_{i}" for i, c in enumerate(columns)}
+    trimmed = df.select("*", *[strip_ws(F.col(c)).alias(f"{names[c]}_t") for c in columns])
+    parsed = trimmed.select(
+        *df.columns, *[trimmed_value(F.col(f"{names[c]}_t")).alias(f"{names[c]}_v") for c in columns]
+    )
+    typed = parsed.select(
+        *df.columns,
+        *[
+            F.when(F.col(c).isNotNull() & (F.col(c) != "") & is_finite(F.col(f"{names[c]}_v")), F.col(f"{names[c]}_v"))
+            .alias(names[c])
+            for c in columns
+        ],
+    )
+    return typed, names
+
+
 def cell_number(col: Column | str) -> Column:
     """Typed view of a raw cell: null for a null or empty cell, else text_number."""
     c = _col(col)
     return F.when(c.isNotNull() & (c != ""), text_number(c))
 
 
-def cell_missing(col: Column | str) -> Column:
-    """A cell is missing when it is null, empty, or numeric with value 0 (0 is falsy in the export)."""
+def cell_missing(col: Column | str, number: Column | None = None) -> Column:
+    """A cell is missing when it is null, empty, or numeric with value 0 (0 is falsy in the export).
+
+    `number` is the cell's typed number when already computed (see `with_cell_numbers`).
+    """
     c = _col(col)
-    n = cell_number(c)
+    n = cell_number(c) if number is None else number
     return c.isNull() | (c == "") | (n.isNotNull() & (n == 0))
 
 

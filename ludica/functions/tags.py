@@ -24,8 +24,9 @@ def clean_tags(col: Column | str, drop: tuple[str, ...] = ()) -> Column:
     """Trimmed, non-empty, distinct elements in first-seen order; [] for a null array."""
     trimmed = F.transform(F.coalesce(_col(col), F.array().cast("array<string>")), lambda x: strip_ws(x))
     kept = F.filter(trimmed, lambda x: x.isNotNull() & (x != ""))
-    for value in drop:
-        kept = F.filter(kept, lambda x, v=value: x != F.lit(v))
+    if drop:
+        dropped = F.array(*[F.lit(v) for v in drop])
+        kept = F.filter(kept, lambda x: ~F.array_contains(dropped, x))
     return F.array_distinct(kept)
 
 

@@ -35,13 +35,36 @@ def utc_day(col: Column | str) -> Column:
 
 
 def iso_millis_utc(col: Column | str) -> Column:
-    """ISO-8601 UTC rendering with milliseconds and a Z suffix, e.g. 2020-01-02T03:04:05.678Z."""
+    """ISO-8601 UTC rendering with milliseconds (truncated) and a Z suffix, e.g. 2020-01-02T03:04:05.678Z.
+
+    Built from the epoch microseconds, so the session time zone plays no part.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    local = F.convert_timezone(F.lit("UTC"), c)
-    return F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    micros = F.unix_micros(c)
+    day_micros = F.lit(86_400_000_000)
+    days = F.floor(micros / day_micros)
+    rest = micros - days * day_micros
+    date = F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd")
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%03dZ",
+        date,
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        (F.floor(rest / F.lit(60_000_000)) % 60).cast("int"),
+        (F.floor(rest / F.lit(1_000_000)) % 60).cast("int"),
+        (F.floor(rest / F.lit(1_000)) % 1000).cast("int"),
+    )
 
 
 def shortest_number_text(col: Column | str) -> Column:
-    """Shortest decimal text of a double, without a trailing '.0' for whole numbers."""
+    """Shortest decimal text of a double that reads back as the same number, without exponent or '.0'.
+
+    Spark renders large and tiny doubles in exponent form ('1.0E7'); those go through an exact decimal.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c.cast("string"), r"\.0$", "")
+    plain = F.regexp_replace(c.cast("string"), r"\.0$", "")
+    exact = F.regexp_replace(
+        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", ""
+    )
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(
+        c.cast("string").contains("E"), F.coalesce(exact, plain)
+    ).otherwise(plain)
