@@ -34,7 +34,7 @@ def trimmed_value(t: Column) -> Column:
     return (
         F.when(t == "", F.lit(0.0))
         .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(t.rlike(PREFIXED_PATTERN), F.conv(F.substring(t, 3, 1 << 20), base, F.lit(10)).try_cast("double"))
+        .when(t.rlike(PREFIXED_PATTERN), F.call_function("conv", F.substring(t, 3, 1 << 20), base, F.lit(10)).try_cast("double"))
     )
 
 

@@ -210,3 +210,59 @@ def read_flag_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
         for m, table in MATRICES.items()
     ]
     return frames[0].unionByName(frames[1])
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the credit questions.
+# --------------------------------------------------------------------------------------------
+def _filled_games_sql() -> str:
+    from ludica.plans.catalogue import CURRENT_GAMES_SQL
+
+    return f"""
+cur AS ({CURRENT_GAMES_SQL}),
+dl AS (SELECT BGGId, list(Designer ORDER BY fileRow) AS names FROM designer_links
+       WHERE Designer IS NOT NULL AND Designer <> '' GROUP BY BGGId),
+pl AS (SELECT BGGId, list(Publisher ORDER BY fileRow) AS names FROM publisher_links
+       WHERE Publisher IS NOT NULL AND Publisher <> '' GROUP BY BGGId),
+g AS (SELECT cur.*,
+        CASE WHEN len(coalesce(cur.designers, [])) > 0 THEN cur.designers ELSE coalesce(dl.names, []) END AS fd,
+        CASE WHEN len(coalesce(cur.publishers, [])) > 0 THEN cur.publishers ELSE coalesce(pl.names, []) END AS fp
+      FROM cur LEFT JOIN dl ON dl.BGGId = cur.bggId LEFT JOIN pl ON pl.BGGId = cur.bggId)"""
+
+
+DESIGNER_LEADERBOARD_SQL = f"""
+WITH {_filled_games_sql()},
+x AS (SELECT DISTINCT bggId, trim(unnest(fd)) AS designer, avgRating, numRatings, year FROM g)
+SELECT designer, count(*) AS games, avg(nullif(avgRating, 0)) AS meanRating,
+       CAST(coalesce(sum(numRatings), 0) AS BIGINT) AS sumNumRatings,
+       min(year) FILTER (WHERE year >= 1000) AS firstYear, max(year) FILTER (WHERE year >= 1000) AS lastYear
+FROM x WHERE designer <> '' AND designer <> '(Uncredited)' GROUP BY designer
+"""
+
+PUBLISHER_LEADERBOARD_SQL = f"""
+WITH {_filled_games_sql()},
+x AS (SELECT DISTINCT bggId, trim(unnest(fp)) AS publisher, avgRating, popularity.numOwned AS owned FROM g)
+SELECT publisher, count(*) AS games, avg(nullif(avgRating, 0)) AS meanRating,
+       CAST(coalesce(sum(owned), 0) AS BIGINT) AS sumOwned
+FROM x WHERE publisher <> '' AND publisher <> '(Uncredited)' GROUP BY publisher
+"""
+
+CREDIT_COVERAGE_SQL = f"""
+WITH {_filled_games_sql()},
+f AS (SELECT len(coalesce(designers, [])) > 0 AS hd, len(coalesce(publishers, [])) > 0 AS hp,
+             len(fd) > 0 AS fd_, len(fp) > 0 AS fp_ FROM g)
+SELECT 'dump' AS stage, count(*) AS games, count(*) FILTER (WHERE hd) AS withDesigners,
+       count(*) FILTER (WHERE hp) AS withPublishers, count(*) FILTER (WHERE hd OR hp) AS withEither,
+       count(*) - count(*) FILTER (WHERE hd OR hp) AS withNeither FROM f
+UNION ALL
+SELECT 'filled', count(*), count(*) FILTER (WHERE fd_), count(*) FILTER (WHERE fp_),
+       count(*) FILTER (WHERE fd_ OR fp_), count(*) - count(*) FILTER (WHERE fd_ OR fp_) FROM f
+"""
+
+TOKENIZE_CREDIT_LINES_SQL = """
+WITH l AS (SELECT 'designers' AS source, fileRow, CAST(BGGId AS VARCHAR) || ',' || coalesce(Designer, '') AS raw
+           FROM designer_links
+           UNION ALL
+           SELECT 'publishers', fileRow, CAST(BGGId AS VARCHAR) || ',' || coalesce(Publisher, '') FROM publisher_links)
+SELECT source, fileRow, raw, list_filter(list_transform(string_split(raw, ','), lambda x: trim(x)), lambda x: x <> '') AS names FROM l
+"""

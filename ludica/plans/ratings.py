@@ -296,3 +296,16 @@ def approx_rating_quantiles(spark: SparkSession, source_dir: str, accuracy: int
         F.percentile_approx("Rating", [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )
     return q.select("BGGId", "raters", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])])
+
+
+HISTOGRAM_DRIFT_SQL = f"""
+WITH h AS (SELECT gameId, distribution FROM rating_histograms QUALIFY row_number() OVER (PARTITION BY gameId
+           ORDER BY exportedAt DESC, list_sum(map_values(distribution)) DESC NULLS LAST) = 1),
+ht AS (SELECT gameId, CASE WHEN cardinality(distribution) > 0
+              THEN list_sum(list_transform(map_values(distribution), lambda x: coalesce(x, 0))) END AS total FROM h),
+c AS ({LATEST_USER_RATINGS_SQL}),
+r AS (SELECT BGGId, count(*) AS raters FROM c GROUP BY BGGId)
+SELECT coalesce(ht.gameId, r.BGGId) AS gameId, ht.total AS histogramTotal, coalesce(r.raters, 0) AS raters,
+       ht.total - coalesce(r.raters, 0) AS diff
+FROM ht FULL JOIN r ON ht.gameId = r.BGGId
+"""

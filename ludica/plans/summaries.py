@@ -85,7 +85,7 @@ def pair_stats_table(games: DataFrame) -> DataFrame:
     return stats.select(
         "designer",
         "publisher",
-        F.concat_ws("||", "designer", "publisher").alias("pair"),
+        F.concat("designer", F.lit("||"), "publisher").alias("pair"),
         "gamesCount",
         "sumNumRatings",
         "avgRating",
@@ -183,7 +183,7 @@ def build_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     table = pair_counts_table(
         read_input(spark, source_dir, "designer_flags"), read_input(spark, source_dir, "publisher_flags")
     )
-    written = table.withColumn("pair", F.concat_ws("||", "designer", "publisher"))
+    written = table.withColumn("pair", F.concat("designer", F.lit("||"), "publisher"))
     warehouse_for(spark, source_dir).upsert(PAIR_STATS, written, ["designer", "publisher"])
     return table
 
@@ -330,3 +330,85 @@ def refresh_all_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the summaries and the served queries.
+# --------------------------------------------------------------------------------------------
+BUILD_MECHANIC_STATS_SQL = f"""
+WITH cur AS ({cat.CURRENT_GAMES_SQL}),
+m AS (SELECT unnest(mechanics) AS mechanic, avgRating, coalesce(bayesAvg, avgRating) AS bayes,
+             coalesce(stdDev, 0) AS spread, numRatings, popularity.numOwned AS numOwned FROM cur WHERE avgRating > 8)
+SELECT mechanic, count(*) AS gamesCount, avg(avgRating) AS avgAvgRating, avg(bayes) AS avgBayes,
+       CAST(coalesce(sum(numRatings), 0) AS BIGINT) AS sumNumRatings,
+       CAST(coalesce(sum(numOwned), 0) AS BIGINT) AS sumNumOwned, avg(spread) AS avgStdDev
+FROM m GROUP BY mechanic
+"""
+
+BUILD_THEME_COUNTS_SQL = f"""
+WITH cur AS ({cat.CURRENT_GAMES_SQL})
+SELECT bggId, name, CAST(coalesce(len(themes), 0) AS INTEGER) AS themesCount, avgRating,
+       CAST(coalesce(popularity.numOwned, 0) AS BIGINT) AS numOwned FROM cur
+"""
+
+BUILD_YEARLY_STATS_SQL = f"""
+WITH cur AS ({cat.CURRENT_GAMES_SQL})
+SELECT year, avg(coalesce(avgRating, bayesAvg)) AS avgRating, count(*) AS gamesCount,
+       CAST(coalesce(sum(popularity.numOwned), 0) AS BIGINT) AS sumOwned
+FROM cur WHERE year IS NOT NULL GROUP BY year
+"""
+
+
+def _pair_stats_sql() -> str:
+    from ludica.plans.credits import _filled_games_sql
+
+    return f"""
+WITH {_filled_games_sql()},
+d AS (SELECT unnest(fd) AS designer, fp, numRatings, coalesce(avgRating, bayesAvg) AS r FROM g),
+p AS (SELECT designer, unnest(fp) AS publisher, numRatings, r FROM d)
+SELECT designer, publisher, designer || '||' || publisher AS pair, count(*) AS gamesCount,
+       CAST(coalesce(sum(numRatings), 0) AS BIGINT) AS sumNumRatings, avg(r) AS avgRating
+FROM p GROUP BY designer, publisher
+"""
+
+
+BUILD_PAIR_STATS_SQL = _pair_stats_sql()
+
+BUILD_RANK_CACHE_SQL = f"""
+WITH cur AS ({cat.CURRENT_GAMES_SQL}),
+h AS ({cat.LATEST_HISTOGRAMS_SQL}),
+hs AS (SELECT gameId,
+              list_sum(list_transform(map_entries(distribution), lambda e: coalesce(e.value, 0))) AS total,
+              coalesce(list_sum(list_transform(list_filter(map_entries(distribution),
+                        lambda e: TRY_CAST(trim(e.key) AS DOUBLE) >= 8), lambda e: coalesce(e.value, 0))), 0) AS keep
+       FROM h WHERE cardinality(distribution) > 0)
+SELECT bggId, name,
+       CAST(dense_rank() OVER (ORDER BY coalesce(bayesAvg, 0) DESC) AS BIGINT) AS rankQuality,
+       CAST(dense_rank() OVER (ORDER BY coalesce(popularity.numOwned, 0) DESC) AS BIGINT) AS rankPopularity,
+       CASE WHEN hs.total IS NULL OR hs.total = 0 THEN NULL ELSE 100.0 * hs.keep / hs.total END AS pctGE8
+FROM cur LEFT JOIN hs ON hs.gameId = cur.bggId
+"""
+
+SERVED_MECHANICS_SQL = f"""
+SELECT * FROM ({BUILD_MECHANIC_STATS_SQL}) ORDER BY gamesCount DESC, mechanic LIMIT 5
+"""
+
+SERVED_THEMES_SQL = f"""
+SELECT * FROM ({BUILD_THEME_COUNTS_SQL}) ORDER BY themesCount DESC, avgRating DESC NULLS LAST, bggId LIMIT 5
+"""
+
+SERVED_PAIRS_SQL = f"""
+SELECT designer, publisher, gamesCount, sumNumRatings, avgRating FROM ({BUILD_PAIR_STATS_SQL})
+WHERE sumNumRatings >= 500 ORDER BY gamesCount DESC, designer, publisher LIMIT 5
+"""
+
+SERVED_YEARS_SQL = f"""
+SELECT year, avgRating, gamesCount, sumOwned, CAST(NULL AS BIGINT) AS bestId, CAST(NULL AS VARCHAR) AS bestName,
+       CAST(NULL AS DOUBLE) AS bestAvgRating
+FROM ({BUILD_YEARLY_STATS_SQL}) ORDER BY year LIMIT 5
+"""
+
+SERVED_RANKS_SQL = f"""
+SELECT bggId, name, rankQuality, rankPopularity, pctGE8, CAST(NULL AS DOUBLE) AS bayesAvg
+FROM ({BUILD_RANK_CACHE_SQL}) ORDER BY rankQuality, bggId LIMIT 5
+"""
