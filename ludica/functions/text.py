@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming names, ids and cells: ASCII white space,
-# the information separators, NEL, NBSP and the Unicode space separators.
+# Characters treated as white space when trimming names, ids and cells: ASCII white space (tab to
+# carriage return, space), the information separators, NEL, NBSP and the Unicode space separators.
+WHITE_SPACE_CODE_POINTS = [
+    *range(0x09, 0x0E), 0x20, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 WHITE_SPACE = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_TRIM_PATTERN = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space of every kind (Spark's trim only drops spaces)."""
+    """Remove leading and trailing white space of every kind (Spark's trim only drops spaces).
+
+    `btrim` with an explicit character set is a plain scan, much cheaper per row than a regex.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def remove_ws(col: Column | str) -> Column:

@@ -359,7 +359,8 @@ SELECT artist, count(*) AS games, avg(rating) AS meanRating FROM a WHERE artist
 def mechanic_cooccurrence_of(games: DataFrame, min_games: int = 5) -> DataFrame:
     """Pairs of mechanics sharing at least `min_games` games, with lift = P(a,b) / (P(a) P(b))."""
     sets = games.select(clean_tags("mechanics").alias("mechs"))
-    n_games = games.count()
+    # Number of games as a scalar subquery: merged from partial counts, never a driver-side action.
+    n_games = games.agg(F.count(F.lit(1)).cast("double")).scalar()
     singles = sets.select(F.explode("mechs").alias("m")).groupBy("m").agg(F.count(F.lit(1)).alias("n"))
     pairs = (
         sets.select(F.explode(pairs_within("mechs")).alias("p"))
@@ -376,7 +377,7 @@ def mechanic_cooccurrence_of(games: DataFrame, min_games: int = 5) -> DataFrame:
             "mechanicA",
             "mechanicB",
             "games",
-            (F.col("games") * F.lit(float(n_games)) / (F.col("nA") * F.col("nB"))).alias("lift"),
+            (F.col("games") * n_games / (F.col("nA") * F.col("nB"))).alias("lift"),
         )
     )
 
