@@ -1,7 +1,9 @@
 """Analytic questions over the current games of the nested dump.
 
 Every job starts from the current copy of each game (see `current_games`) and is one declarative plan:
-a pruned scan, one aggregation to pick current copies, and the question's own shuffle. Top-k lists use
+a pruned scan, one aggregation to pick current copies, and the question's own shuffle. Results without
+a limit are returned unordered; sorting them is left to the reader, so no job pays for a global sort
+it does not need. Top-k lists use
 `orderBy().limit()` (a distributed TakeOrderedAndProject) and positions are numbered only after the
 limit, over at most k rows.
 """
@@ -67,7 +69,7 @@ def top_mechanics(spark: SparkSession, source_dir: str, min_rating: float = 8.0)
     games = load_current_games(
         spark, source_dir, ["exportedAt", "numRatings", "avgRating", "bayesAvg", "stdDev", "popularity", "mechanics"]
     )
-    return mechanic_stats(games, min_rating).orderBy(F.desc("gamesCount"), "mechanic")
+    return mechanic_stats(games, min_rating)
 
 
 TOP_MECHANICS_SQL = f"""
@@ -212,7 +214,7 @@ def yearly_averages_of(games: DataFrame) -> DataFrame:
 def yearly_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per publication year (0 and negative years included): mean rating, games, total owners."""
     games = load_current_games(spark, source_dir, ["exportedAt", "numRatings", "year", "avgRating", "popularity"])
-    return yearly_averages_of(games).orderBy("year")
+    return yearly_averages_of(games)
 
 
 YEARLY_AVERAGES_SQL = f"""
@@ -260,7 +262,7 @@ def best_per_year_of(games: DataFrame) -> DataFrame:
 def best_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per publication year, the best-rated game (ties to more owners, then smaller id)."""
     games = load_current_games(spark, source_dir, ["exportedAt", "numRatings", "year", "name", "avgRating", "popularity"])
-    return best_per_year_of(games).orderBy("year")
+    return best_per_year_of(games)
 
 
 BEST_PER_YEAR_SQL = f"""
@@ -301,9 +303,7 @@ def quality_vs_popularity_of(games: DataFrame, histograms: DataFrame, k: int = 1
     hist = latest_histograms(histograms.join(ids, "gameId", "left_semi"))
     pct = hist.select(F.col("gameId").alias("bggId"), pct_at_least("distribution").alias("pctGE8"))
     out = F.broadcast(merged).join(pct, "bggId", "left")
-    return out.select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8").orderBy(
-        F.asc_nulls_last("rankQuality"), F.asc_nulls_last("rankPopularity")
-    )
+    return out.select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8")
 
 
 def quality_vs_popularity(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
@@ -477,7 +477,7 @@ def decade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     games = load_current_games(
         spark, source_dir, ["exportedAt", "numRatings", "year", "avgRating", "popularity", "mechanics"]
     )
-    return decade_summary_of(games).orderBy("decade")
+    return decade_summary_of(games)
 
 
 DECADE_SUMMARY_SQL = f"""
