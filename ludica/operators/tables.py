@@ -140,6 +140,18 @@ class Warehouse:
         written = self.spark.read.parquet(path)
         return written, written.count()
 
+    def append_once(self, name: str, df: DataFrame, label: str) -> bool:
+        """Add rows as the load named `label` unless that load is already committed (a replay).
+
+        Returns whether anything was written. A load that failed part way has no `_SUCCESS` marker
+        and is simply written again.
+        """
+        path = f"{self.table_dir(name)}/{_LOAD}{label}"
+        if self._exists(f"{path}/_SUCCESS"):
+            return False
+        df.write.mode("overwrite").parquet(path)
+        return True
+
     def read_appended(self, name: str) -> DataFrame | None:
         loads = self._committed(name, _LOAD)
         if not loads:

@@ -1,18 +1,18 @@
 """Structured Streaming jobs over the growing user rating log.
 
 The log lands as Parquet files in the catalogue folder; each job reads it with the file stream source
-in arrival order, removes repeated deliveries with watermarked state (a repeat is the same row, so it
-carries the same `loggedAt` and its state expires once the watermark passes), and merges each micro-batch
-into warehouse tables inside `foreachBatch`.
-
-Exactly-once results: every merge writes a new table version labelled with the micro-batch id. A
-restart replays the last uncommitted batch from the checkpoint; if its version is already committed it
-is skipped, so no row is counted twice or missed. Progress (offsets and state) lives in the stream
-checkpoint under the warehouse, on the same shared storage as the tables.
-
-`run_*` functions process everything available and stop (`availableNow`), which is how a scheduled
-job or a test drives them; a long-running service would start the same query with a processing-time
-trigger.
+in arrival order and removes repeated deliveries with watermarked state (a repeat is the same row, so
+it carries the same `loggedAt`, and its state expires once the watermark passes).
+
+Tables are merge-on-read: every micro-batch reduces its own rows by key and appends them as one run
+(a load folder labelled with the batch id), so a batch costs work in proportion to the batch, not to
+the table. The current table is the key-merge of all runs, and a compaction writes it as one table
+version. A restart replays the last uncommitted batch from the stream checkpoint; a run that is
+already committed is skipped, so no row is counted twice or missed. Offsets and state live in the
+stream checkpoint under the warehouse, on the same shared storage as the tables.
+
+The jobs process everything available and stop (`availableNow`), which is how a scheduled job or a
+test drives them; a long-running service starts the same query with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from ludica.session import default_warehouse
 from ludica.sources.inputs import USER_RATINGS
 
 DUPLICATE_HORIZON = "1 hour"
+DAY_MICROS = 86_400_000_000
 
 
 def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -41,16 +42,15 @@ def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return valid.withWatermark("loggedAt", DUPLICATE_HORIZON).dropDuplicates(RATING_COLUMNS)
 
 
-def _batch_label(batch_id: int) -> str:
+def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def _run(stream: DataFrame, wh: Warehouse, name: str, merge) -> None:
+def run_stream(stream: DataFrame, wh: Warehouse, name: str, on_batch) -> None:
+    """Drive `stream` through `on_batch(batch_df, label)` until everything available is processed."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = _batch_label(batch_id)
-        if wh.has_version(name, label):
-            return  # already merged before a restart
-        merge(batch, batch_id, label)
+        on_batch(batch, batch_label(batch_id))
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -67,33 +67,28 @@ def _run(stream: DataFrame, wh: Warehouse, name: str, merge) -> None:
 GAME_RATINGS = "streaming_game_ratings"
 
 
-def merge_game_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold one batch of rows into per-game running sums: ratings, sum of ratings, latest log time."""
-    part = batch.groupBy("BGGId").agg(
+def game_partials(rows: DataFrame) -> DataFrame:
+    """Per game: ratings, sum of ratings and latest log time of some rows (sums merge by adding)."""
+    return rows.groupBy("BGGId").agg(
         F.count(F.lit(1)).alias("ratings"), F.sum("Rating").alias("ratingSum"), F.max("loggedAt").alias("lastLoggedAt")
     )
-    if current is None:
-        return part
-    both = current.unionByName(part)
-    return both.groupBy("BGGId").agg(
-        F.sum("ratings").alias("ratings"), F.sum("ratingSum").alias("ratingSum"), F.max("lastLoggedAt").alias("lastLoggedAt")
-    )
 
 
-def run_game_ratings(spark: SparkSession, source_dir: str) -> Warehouse:
-    wh = Warehouse(spark, default_warehouse(spark, source_dir))
-
-    def merge(batch: DataFrame, batch_id: int, label: str) -> None:
-        wh.overwrite(GAME_RATINGS, merge_game_ratings(wh.read(GAME_RATINGS), batch), label)
-
-    _run(rating_stream(spark, source_dir), wh, GAME_RATINGS, merge)
-    return wh
+def merge_game_partials(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("BGGId").agg(
+        F.sum("ratings").alias("ratings"), F.sum("ratingSum").alias("ratingSum"), F.max("lastLoggedAt").alias("lastLoggedAt")
+    )
 
 
 def streaming_game_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-game rating counts, means and latest log time, kept up to date as the rating log grows."""
-    wh = run_game_ratings(spark, source_dir)
-    table = wh.read(GAME_RATINGS)
+    wh = Warehouse(spark, default_warehouse(spark, source_dir))
+    runs = f"{GAME_RATINGS}_runs"
+    run_stream(
+        rating_stream(spark, source_dir), wh, GAME_RATINGS,
+        lambda batch, label: wh.append_once(runs, game_partials(batch), label),
+    )
+    table = wh.overwrite(GAME_RATINGS, merge_game_partials(wh.read_appended(runs)))
     return table.select(
         "BGGId", "ratings", (F.col("ratingSum") / F.col("ratings")).alias("meanRating"), "lastLoggedAt"
     )
@@ -109,85 +104,96 @@ def _recency() -> Column:
     return F.struct("ratedAt", "loggedAt", "Rating")
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep, per (game, user), the row that is latest by ratedAt, then loggedAt, then larger Rating."""
-    rows = batch.select("BGGId", clean_user().alias("user"), "Rating", "ratedAt", "loggedAt")
-    both = rows if current is None else current.unionByName(rows)
-    latest = both.groupBy("BGGId", "user").agg(F.max_by(F.struct("Rating", "ratedAt", "loggedAt"), _recency()).alias("_r"))
+def latest_by_key(rows: DataFrame) -> DataFrame:
+    """Per (game, user), the row that is latest by ratedAt, then loggedAt, then larger Rating.
+
+    The order does not depend on arrival, so runs merge in any order with the same result.
+    """
+    latest = rows.groupBy("BGGId", "user").agg(
+        F.max_by(F.struct("Rating", "ratedAt", "loggedAt"), _recency()).alias("_r")
+    )
     return latest.select("BGGId", "user", "_r.Rating", "_r.ratedAt", "_r.loggedAt")
 
 
 def streaming_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert each user's latest rating per game into a table as ratings arrive (order-independent)."""
     wh = Warehouse(spark, default_warehouse(spark, source_dir))
+    runs = f"{LATEST_RATINGS}_runs"
 
-    def merge(batch: DataFrame, batch_id: int, label: str) -> None:
-        wh.overwrite(LATEST_RATINGS, merge_latest(wh.read(LATEST_RATINGS), batch), label)
+    def on_batch(batch: DataFrame, label: str) -> None:
+        rows = batch.select("BGGId", clean_user().alias("user"), "Rating", "ratedAt", "loggedAt")
+        wh.append_once(runs, latest_by_key(rows), label)
 
-    _run(rating_stream(spark, source_dir), wh, LATEST_RATINGS, merge)
-    return wh.read(LATEST_RATINGS).select("BGGId", "user", "Rating", "ratedAt")
+    run_stream(rating_stream(spark, source_dir), wh, LATEST_RATINGS, on_batch)
+    table = wh.overwrite(LATEST_RATINGS, latest_by_key(wh.read_appended(runs)))
+    return table.select("BGGId", "user", "Rating", "ratedAt")
 
 
 # --------------------------------------------------------------------------------------------
 # Daily counts, leaving out late rows
 # --------------------------------------------------------------------------------------------
-DAILY_PAIRS = "streaming_daily_game_counts"
+DAILY_COUNTS = "streaming_daily_counts"
 DAILY_FINAL = "streaming_daily_counts_final"
 LATE_ROWS = "streaming_late_ratings"
-DAY_MICROS = 86_400_000_000
+PROGRESS = "streaming_daily_progress"
 
 
 def is_late() -> Column:
     return (F.unix_micros("loggedAt") - F.unix_micros("ratedAt")) > F.lit(LATE_AFTER_MICROS)
 
 
-def merge_daily(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per (day, game): on-time rows and their rating sum; plus the latest log time seen overall."""
-    part = (
-        batch.where(~is_late())
+def day_partials(rows: DataFrame) -> DataFrame:
+    """Per (day, game): on-time rows and their rating sum."""
+    return (
+        rows.where(~is_late())
         .groupBy(utc_day("ratedAt").alias("day"), "BGGId")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("Rating").alias("ratingSum"))
     )
-    if current is None:
-        return part
-    return current.unionByName(part).groupBy("day", "BGGId").agg(
-        F.sum("rows").alias("rows"), F.sum("ratingSum").alias("ratingSum")
-    )
 
 
-def daily_from_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("day").agg(
+def daily_from_partials(runs: DataFrame) -> DataFrame:
+    per_game = runs.groupBy("day", "BGGId").agg(F.sum("rows").alias("rows"), F.sum("ratingSum").alias("ratingSum"))
+    return per_game.groupBy("day").agg(
         F.sum("rows").cast("long").alias("ratings"),
         F.count(F.lit(1)).alias("games"),
         (F.sum("ratingSum") / F.sum("rows")).alias("meanRating"),
     )
 
 
+def _final_after(day: Column) -> Column:
+    """Microseconds at which a day's row is final: its end plus the lateness allowance."""
+    return (F.unix_date(day).cast("long") + F.lit(1)) * F.lit(DAY_MICROS) + F.lit(LATE_AFTER_MICROS)
+
+
 def streaming_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily on-time rating counts from the stream; rows logged more than 48 hours late go to a side table.
 
-    A day is final once rows logged 48 hours after its end have been read; final days are appended to
-    their own table exactly once. The returned result covers every day with an on-time row.
+    A day is final once rows logged 48 hours after its end have been read. Each batch appends the days
+    that became final with it (those whose finality point lies between the previous and the new
+    greatest log time read) to their own table, so every day is emitted exactly once. The returned
+    result covers every day with an on-time row, final or not.
     """
     wh = Warehouse(spark, default_warehouse(spark, source_dir))
+    runs = f"{DAILY_COUNTS}_runs"
 
-    def merge(batch: DataFrame, batch_id: int, label: str) -> None:
+    def on_batch(batch: DataFrame, label: str) -> None:
         batch = batch.persist()
         try:
-            late = batch.where(is_late()).select(*RATING_COLUMNS)
-            if not late.isEmpty():
-                wh.append(f"{LATE_ROWS}/{label}", late)
-            pairs = wh.overwrite(DAILY_PAIRS, merge_daily(wh.read(DAILY_PAIRS), batch), label)
-            # Days whose end plus the lateness allowance lies before the latest log time read so far.
-            seen = batch.agg(F.max(F.unix_micros("loggedAt")).alias("m")).scalar()
-            day_end = F.unix_date("day").cast("long") * F.lit(DAY_MICROS) + F.lit(DAY_MICROS)
-            final = daily_from_pairs(pairs).where(day_end + F.lit(LATE_AFTER_MICROS) <= seen)
-            done = wh.read(DAILY_FINAL)
-            if done is not None:
-                final = final.join(done.select("day"), "day", "left_anti")
-            wh.overwrite(DAILY_FINAL, final if done is None else done.unionByName(final), label)
+            wh.append_once(LATE_ROWS, batch.where(is_late()).select(*RATING_COLUMNS), label)
+            wh.append_once(runs, day_partials(batch), label)
+            progress = wh.read_appended(PROGRESS)
+            before = None if progress is None else progress.agg(F.max("seen")).first()[0]
+            seen = batch.agg(F.max(F.unix_micros("loggedAt"))).first()[0]
+            if seen is None or (before is not None and seen <= before):
+                return
+            final = _final_after(F.col("day"))
+            newly = final <= F.lit(seen) if before is None else (final > F.lit(before)) & (final <= F.lit(seen))
+            days = daily_from_partials(wh.read_appended(runs)).where(newly)
+            wh.append_once(DAILY_FINAL, days, label)
+            wh.append_once(PROGRESS, spark.range(1).select(F.lit(seen).alias("seen")), label)
         finally:
             batch.unpersist()
 
-    _run(rating_stream(spark, source_dir), wh, DAILY_PAIRS, merge)
-    return daily_from_pairs(wh.read(DAILY_PAIRS)).select("day", "ratings", "games", "meanRating")
+    run_stream(rating_stream(spark, source_dir), wh, DAILY_COUNTS, on_batch)
+    table = wh.overwrite(DAILY_COUNTS, daily_from_partials(wh.read_appended(runs)))
+    return table.select("day", "ratings", "games", "meanRating")

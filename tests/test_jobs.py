@@ -65,6 +65,12 @@ def test_streaming_daily_counts_leave_out_late_rows(spark, sf001):
     assert set(got) == set(batch)
     for d, r in got.items():
         assert (r.ratings, r.games) == (batch[d].n, batch[d].g) and math.isclose(r.meanRating, batch[d].m)
+    # Days emitted as final appear once each, with their complete counts.
+    wh = summaries.warehouse_for(spark, src)
+    final = wh.read_appended(streaming.DAILY_FINAL).collect()
+    assert final and len({r.day for r in final}) == len(final)
+    for r in final:
+        assert (r.ratings, r.games) == (got[r.day].ratings, got[r.day].games)
 
 
 def test_metrics_csv_round_trip(spark, sf001, scratch):
