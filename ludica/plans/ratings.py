@@ -63,20 +63,16 @@ def valid_rows(ratings: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (BGGId, user): the user's current rating, plus `versions`.
 
-    The rows are shuffled once, on (BGGId, user): the key holds the user, so a hugely popular game
-    spreads over many tasks, and (game, user) keys rarely repeat, so a map-side partial aggregation
-    would cost a sort and remove little. Both aggregations below then run without another shuffle:
-    the first folds exact repeats and re-logged copies of one version (keeping the latest log time),
-    the second picks the current version and counts the distinct (ratedAt, Rating) versions.
+    Two aggregations, each merged partially before its shuffle, so even a (game, user) pair with a
+    huge number of copies is folded map-side instead of landing in one task. The first folds exact
+    repeats and re-logged copies of one version (keeping the latest log time); the second picks the
+    current version and counts the distinct (ratedAt, Rating) versions. Both keys hold the user, so
+    a hugely popular game spreads over many tasks.
     """
     valid = ratings.where(has_user() & good_rating()).select(
         "BGGId", clean_user().alias("user"), "Rating", "ratedAt", "loggedAt"
     )
-    versions = (
-        valid.repartition("BGGId", "user")
-        .groupBy("BGGId", "user", "ratedAt", "Rating")
-        .agg(F.max("loggedAt").alias("loggedAt"))
-    )
+    versions = valid.groupBy("BGGId", "user", "ratedAt", "Rating").agg(F.max("loggedAt").alias("loggedAt"))
     latest = versions.groupBy("BGGId", "user").agg(
         F.max_by(F.struct("Rating", "ratedAt"), F.struct("ratedAt", "loggedAt", "Rating")).alias("_cur"),
         F.count(F.lit(1)).alias("versions"),

@@ -23,7 +23,7 @@ from ludica.operators.tables import Warehouse
 from ludica.plans import catalogue as cat
 from ludica.plans.credits import fill_credits, flag_names
 from ludica.plans.catalogue import pair_rows
-from ludica.session import default_warehouse
+from ludica.session import default_warehouse, ensure_checkpoint_dir
 from ludica.sources.inputs import read_input
 
 MECHANIC_STATS = "mechanic_stats"
@@ -315,7 +315,9 @@ def refresh_all_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     games_tbl = wh.overwrite(GAMES, build_games_table(spark, source_dir))
     cols = ["name", "year", "avgRating", "bayesAvg", "stdDev", "popularity", "mechanics", "themes", "designers", "publishers"]
-    games = _games(spark, source_dir, cols)
+    # The current games feed all five summaries: computed once and cut from the lineage.
+    ensure_checkpoint_dir(spark)
+    games = _games(spark, source_dir, cols).checkpoint()
     filled = fill_credits(spark, source_dir, games)
     written = {
         GAMES: games_tbl,
