@@ -220,3 +220,55 @@ def test_clustered_games_filter_same_rows(spark, sf001):
         r.bggId for r in direct.where("avgRating > 8").collect()
     )
     assert written.count() == direct.count()
+
+
+def test_build_games_rows(spark, sf001):
+    import pandas as pd
+
+    from ludica.operators.latest import current_games
+    from ludica.sources.export import resolve_export
+    from ludica.sources.inputs import read_input
+
+    src = _copy_dir(sf001)
+    built = {r.id: r for r in games.build_games(spark, src).collect()}
+    docs = {str(r.bggId): r for r in current_games(read_input(spark, src, "game_docs")).collect()}
+    export_ids = {r.gameId for r in resolve_export(read_input(spark, src, "game_export")).collect()}
+    assert set(built) == set(docs) | export_ids
+    links = pd.read_parquet(os.path.join(src, "designer_links.parquet")).sort_values("fileRow")
+    links = links[links.Designer.notna() & (links.Designer != "")]
+    by_game = links.groupby("BGGId").Designer.apply(list).to_dict()
+    hist = pd.read_parquet(os.path.join(src, "rating_histograms.parquet"))
+    for gid, d in list(docs.items())[:300]:
+        g = built[gid]
+        assert g.year == (d.year if d.year else None)
+        assert g.numRatings == (d.numRatings or 0)
+        own = list(d.designers or [])
+        assert g.designers == (own if own else by_game.get(int(gid), []))
+        rows = hist[hist.gameId == int(gid)]
+        if rows.empty:
+            assert g.ratingsDistribution is None and g.ratingsTotal is None
+        elif g.ratingsDistribution:
+            assert math.isclose(g.ratingsTotal, sum(v or 0 for v in g.ratingsDistribution.values()))
+    for gid in export_ids - set(docs):
+        assert built[gid].themes == [] and built[gid].publishers is not None
+
+
+def test_export_docs_disagreement_rows(spark, sf001):
+    from ludica.operators.latest import current_games
+    from ludica.sources.export import export_docs_disagreement, latest_export_games
+    from ludica.sources.inputs import read_input
+
+    docs = {
+        str(r.bggId): (r.year, r.avgRating if r.avgRating else None, r.numRatings or 0)
+        for r in current_games(read_input(spark, sf001, "game_docs")).collect()
+    }
+    exp = {
+        r.gameId: (r.year, r.avgRating, r.numRatings)
+        for r in latest_export_games(read_input(spark, sf001, "game_export")).collect()
+    }
+    expected = {k for k in set(docs) & set(exp) if docs[k] != exp[k]}
+    got = {r.id: r for r in export_docs_disagreement(spark, sf001).collect()}
+    assert set(got) == expected
+    for k, r in got.items():
+        assert (r.docsYear, r.docsAvgRating, r.docsNumRatings) == docs[k]
+        assert (r.exportYear, r.exportAvgRating, r.exportNumRatings) == exp[k]
