@@ -528,7 +528,7 @@ SELECT * FROM r WHERE position <= 3
 # --------------------------------------------------------------------------------------------
 def rank_list_positions_of(games: DataFrame) -> DataFrame:
     entries = games.select("bggId", F.explode("ranks").alias("list", "value"))
-    numeric = F.col("value").rlike("^[0-9]+$")
+    numeric = F.col("value").rlike(r"^[0-9]+\z")
     position = F.when(numeric, F.col("value").try_cast("decimal(38,0)"))
     return entries.groupBy("list").agg(
         F.count_if(numeric).alias("ranked"),

@@ -195,27 +195,16 @@ MECHANIC_COLUMNS = ["mechanic", "gamesCount", "avgAvgRating", "avgBayes", "sumNu
 
 
 def served_mechanics(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    """Top mechanics from the mechanic summary, or directly (count and mean rating only) when it is empty."""
+    """Top mechanics from the mechanic summary, or computed directly the same way when it is empty."""
     wh = warehouse_for(spark, source_dir)
     order = [F.desc("gamesCount"), F.asc("mechanic")]
     if wh.has_rows(MECHANIC_STATS):
         return wh.read(MECHANIC_STATS).orderBy(*order).limit(k).select(*MECHANIC_COLUMNS)
-    games = _games(spark, source_dir, ["avgRating", "mechanics"])
-    direct = (
-        games.where(F.col("avgRating") > 8)
-        .select(F.explode("mechanics").alias("mechanic"), "avgRating")
-        .groupBy("mechanic")
-        .agg(F.count(F.lit(1)).alias("gamesCount"), F.avg("avgRating").alias("avgAvgRating"))
-    )
-    return direct.orderBy(*order).limit(k).select(
-        "mechanic",
-        "gamesCount",
-        "avgAvgRating",
-        F.lit(None).cast("double").alias("avgBayes"),
-        F.lit(None).cast("long").alias("sumNumRatings"),
-        F.lit(None).cast("long").alias("sumNumOwned"),
-        F.lit(None).cast("double").alias("avgStdDev"),
+    # Computed directly, the summary's own aggregates give the rows the table would hold.
+    table = mechanic_stats_table(
+        _games(spark, source_dir, ["avgRating", "bayesAvg", "stdDev", "popularity", "mechanics"])
     )
+    return table.orderBy(*order).limit(k).select(*MECHANIC_COLUMNS)
 
 
 def served_themes(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:

@@ -272,3 +272,32 @@ def test_export_docs_disagreement_rows(spark, sf001):
     for k, r in got.items():
         assert (r.docsYear, r.docsAvgRating, r.docsNumRatings) == docs[k]
         assert (r.exportYear, r.exportAvgRating, r.exportNumRatings) == exp[k]
+
+
+def test_served_queries_both_branches(spark, sf001):
+    from tests.compare import assert_same_rows
+
+    src = _copy_dir(sf001)
+    wh = summaries.warehouse_for(spark, src)
+    cases = [
+        (summaries.served_mechanics, summaries.SERVED_MECHANICS_SQL, summaries.MECHANIC_STATS),
+        (summaries.served_themes, summaries.SERVED_THEMES_SQL, summaries.THEME_COUNTS),
+        (summaries.served_pairs, summaries.SERVED_PAIRS_SQL, summaries.PAIR_STATS),
+        (summaries.served_ranks, summaries.SERVED_RANKS_SQL, summaries.RANK_CACHE),
+    ]
+    for job, sql, table in cases:
+        assert wh.read(table) is None
+        fallback = job(spark, src)
+        if job is summaries.served_ranks:
+            # Without the cache: top five by shrunk average, rank columns null.
+            assert all(r.rankQuality is None and r.bayesAvg is not None for r in fallback.collect())
+        elif job is summaries.served_pairs:
+            assert fallback.count() == 20
+        else:
+            assert_same_rows(fallback, src, sql)
+    years = summaries.served_years(spark, src).collect()
+    assert len(years) == 5 and all(r.bestId is not None and r.gamesCount is None for r in years)
+    summaries.refresh_all_summaries(spark, src)
+    for job, sql, _ in cases:
+        assert_same_rows(job(spark, src), src, sql)
+    assert_same_rows(summaries.served_years(spark, src), src, summaries.SERVED_YEARS_SQL)
