@@ -75,17 +75,38 @@ def read_links_csv(spark: SparkSession, path: str, name_column: str, multi_line:
     return text.select(cell_number("BGGId").cast("long").alias("BGGId"), F.col(name_column), "fileRow")
 
 
+# One CSV field after the start of the line or a comma: a quoted field (doubled quotes inside) or
+# anything up to the next comma.
+CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def csv_fields(line: F.Column) -> F.Column:
+    """The fields of one CSV line, any number of them; quoted fields lose their quotes.
+
+    A quote that does not open a properly closed field is kept as an ordinary character.
+    """
+    fields = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    def quoted(f: F.Column) -> F.Column:
+        return (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+
+    return F.transform(
+        fields,
+        lambda f: F.when(quoted(f), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')).otherwise(f),
+    )
+
+
 def read_lines_lenient(spark: SparkSession, path: str) -> DataFrame:
-    """Every line after the header as raw text, tolerating stray quotes: (`fileRow`, `raw`).
+    """Every record after the header as comma-joined fields, tolerating stray quotes: (`fileRow`, `raw`).
 
-    Quotes carry no meaning here, so a quoted comma splits like any other; this is the reading the
-    credit tokeniser expects.
+    Records may hold any number of fields. Quoted fields are unquoted; after joining, a comma that
+    was inside quotes separates tokens like any other, which is what the credit tokeniser expects.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("raw"), "_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(path).select(F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
     with_seq = lines.withColumn("_pos", F.monotonically_increasing_id())
     numbered = number_rows(with_seq, [F.col("file_path"), F.col("file_block_start"), F.col("_pos")], "_line")
     # Each file's first line is its header; one row per file, so the lookup is broadcast.
     firsts = numbered.groupBy("file_path").agg(F.min("_line").alias("_first"))
     body = numbered.join(F.broadcast(firsts), "file_path").where(F.col("_line") > F.col("_first"))
-    renumbered = number_rows(body.where(F.col("raw") != "").select("raw", "_line"), [F.col("_line")], "fileRow")
+    records = body.where(F.col("line") != "").select(F.array_join(csv_fields(F.col("line")), ",").alias("raw"), "_line")
+    renumbered = number_rows(records, [F.col("_line")], "fileRow")
     return renumbered.select("fileRow", "raw")
