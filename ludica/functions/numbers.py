@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludica.functions.text import strip_ws
+from ludica.functions.text import sql_literal, sql_strip_ws, strip_ws
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # 0x / 0o / 0b integers: the second character names the base.
@@ -44,6 +44,19 @@ def text_number(col: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
+def sql_text_number(expr: str) -> str:
+    """SQL text of `text_number` applied to the SQL expression `expr` (for use inside SQL lambdas)."""
+    t = sql_strip_ws(expr)
+    base = f"CASE lower(substring({t}, 2, 1)) WHEN 'x' THEN 16 WHEN 'o' THEN 8 ELSE 2 END"
+    value = (
+        f"CASE WHEN {t} = '' THEN 0D "
+        f"WHEN {t} RLIKE {sql_literal(DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) "
+        f"WHEN {t} RLIKE {sql_literal(PREFIXED_PATTERN)} THEN try_cast(conv(substring({t}, 3), {base}, 10) AS DOUBLE) END"
+    )
+    # NaN compares above infinity and null compares to nothing, so this keeps finite values only.
+    return f"(CASE WHEN abs({value}) < double('infinity') THEN {value} END)"
+
+
 def with_cell_numbers(df: DataFrame, columns: list[str], prefix: str = "_num") -> tuple[DataFrame, dict[str, str]]:
     """Adds the typed number of each text column (as `cell_number`), computed once per cell.
 

@@ -24,6 +24,24 @@ def strip_ws(col: Column | str) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for any text: quotes, backslashes and non-ASCII escaped."""
+    out = []
+    for ch in text:
+        if ch in ("'", "\\"):
+            out.append("\\" + ch)
+        elif 0x20 <= ord(ch) < 0x7F:
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
+
+
+def sql_strip_ws(expr: str) -> str:
+    """SQL text of `strip_ws` applied to the SQL expression `expr`."""
+    return f"btrim({expr}, {sql_literal(WHITE_SPACE_CHARS)})"
+
+
 def remove_ws(col: Column | str) -> Column:
     """Remove all white space, wherever it is."""
     c = F.col(col) if isinstance(col, str) else col

@@ -46,21 +46,17 @@ def mechanic_stats(games: DataFrame, min_rating: float = 8.0) -> DataFrame:
 
     Mechanics compare as stored; a mechanic repeated in one game counts each time.
     """
-    rows = games.where(F.col("avgRating") > F.lit(min_rating)).select(
-        F.explode("mechanics").alias("mechanic"),
-        "avgRating",
-        "bayesAvg",
-        "stdDev",
-        "numRatings",
-        _owned().alias("numOwned"),
+    rows = games.where(F.col("avgRating") > F.lit(min_rating)).selectExpr(
+        "explode(mechanics) AS mechanic", "avgRating", "bayesAvg", "stdDev", "numRatings",
+        "popularity.numOwned AS numOwned",
     )
     return rows.groupBy("mechanic").agg(
-        F.count(F.lit(1)).alias("gamesCount"),
-        F.avg("avgRating").alias("avgAvgRating"),
-        F.avg("bayesAvg").alias("avgBayes"),
-        F.coalesce(F.sum("numRatings"), F.lit(0)).cast("long").alias("sumNumRatings"),
-        F.coalesce(F.sum("numOwned"), F.lit(0)).cast("long").alias("sumNumOwned"),
-        F.avg("stdDev").alias("avgStdDev"),
+        F.expr("count(1) AS gamesCount"),
+        F.expr("avg(avgRating) AS avgAvgRating"),
+        F.expr("avg(bayesAvg) AS avgBayes"),
+        F.expr("CAST(coalesce(sum(numRatings), 0) AS BIGINT) AS sumNumRatings"),
+        F.expr("CAST(coalesce(sum(numOwned), 0) AS BIGINT) AS sumNumOwned"),
+        F.expr("avg(stdDev) AS avgStdDev"),
     )
 
 
@@ -87,8 +83,8 @@ FROM m GROUP BY mechanic
 # Theme counts
 # --------------------------------------------------------------------------------------------
 def _theme_rows(games: DataFrame) -> DataFrame:
-    return games.select(
-        "bggId", "name", array_count("themes").alias("themesCount"), "avgRating", _owned().alias("numOwned")
+    return games.selectExpr(
+        "bggId", "name", "coalesce(size(themes), 0) AS themesCount", "avgRating", "popularity.numOwned AS numOwned"
     )
 
 
@@ -97,17 +93,17 @@ def _themed_order() -> list[F.Column]:
 
 
 def most_themed_of(games: DataFrame, k: int = 100) -> DataFrame:
+    order = "themesCount DESC, avgRating DESC NULLS LAST, bggId"
     top = _theme_rows(games).orderBy(*_themed_order()).limit(k)
     # Numbering and the mean run over the k kept rows only.
-    w = Window.orderBy(*_themed_order())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("position"),
+    return top.selectExpr(
+        f"CAST(row_number() OVER (ORDER BY {order}) AS INT) AS position",
         "bggId",
         "name",
         "themesCount",
         "avgRating",
         "numOwned",
-        F.avg("themesCount").over(Window.partitionBy()).alias("avgThemes"),
+        "avg(themesCount) OVER () AS avgThemes",
     )
 
 
@@ -159,17 +155,18 @@ FROM c GROUP BY bucket
 # --------------------------------------------------------------------------------------------
 def pair_rows(games: DataFrame, designers: str = "designers", publishers: str = "publishers") -> DataFrame:
     """Every designer x publisher combination of each game (repeats kept); empty lists give none."""
-    return games.select(
-        F.explode(designers).alias("designer"), publishers, *[c for c in games.columns if c not in (designers, publishers)]
-    ).select(F.explode(publishers).alias("publisher"), "*").drop(publishers)
+    others = [c for c in games.columns if c not in (designers, publishers)]
+    return games.selectExpr(f"explode({designers}) AS designer", publishers, *others).selectExpr(
+        f"explode({publishers}) AS publisher", "designer", *others
+    )
 
 
 def top_pairs_of(games: DataFrame, min_ratings: int = 500, k: int = 20) -> DataFrame:
     pairs = pair_rows(games.select("designers", "publishers", "numRatings", "avgRating"))
     stats = pairs.groupBy("designer", "publisher").agg(
-        F.count(F.lit(1)).alias("gamesCount"),
-        F.coalesce(F.sum("numRatings"), F.lit(0)).cast("long").alias("sumNumRatings"),
-        F.avg("avgRating").alias("avgRating"),
+        F.expr("count(1) AS gamesCount"),
+        F.expr("CAST(coalesce(sum(numRatings), 0) AS BIGINT) AS sumNumRatings"),
+        F.expr("avg(avgRating) AS avgRating"),
     )
     return (
         stats.where(F.col("sumNumRatings") >= min_ratings)
@@ -204,9 +201,9 @@ def yearly_averages_of(games: DataFrame) -> DataFrame:
         games.where(F.col("year").isNotNull())
         .groupBy("year")
         .agg(
-            F.avg("avgRating").alias("avgRating"),
-            F.count(F.lit(1)).alias("gamesCount"),
-            F.coalesce(F.sum(_owned()), F.lit(0)).cast("long").alias("sumOwned"),
+            F.expr("avg(avgRating) AS avgRating"),
+            F.expr("count(1) AS gamesCount"),
+            F.expr("CAST(coalesce(sum(popularity.numOwned), 0) AS BIGINT) AS sumOwned"),
         )
     )
 
@@ -279,19 +276,18 @@ SELECT year, bggId AS bestId, name AS bestName, avgRating AS bestAvgRating, bggI
 # --------------------------------------------------------------------------------------------
 # Quality against popularity
 # --------------------------------------------------------------------------------------------
-def _top_list(games: DataFrame, order_col: F.Column, rank_name: str, k: int) -> DataFrame:
-    order = [order_col.desc_nulls_last(), F.asc("bggId")]
-    top = games.orderBy(*order).limit(k)
-    return top.select(
+def _top_list(games: DataFrame, order_sql: str, rank_name: str, k: int) -> DataFrame:
+    top = games.selectExpr("bggId", "name", f"{order_sql} AS _v").orderBy(F.desc_nulls_last("_v"), "bggId").limit(k)
+    return top.selectExpr(
         "bggId",
-        F.col("name").alias(f"name_{rank_name}"),
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_name),
+        f"name AS name_{rank_name}",
+        f"CAST(row_number() OVER (ORDER BY _v DESC NULLS LAST, bggId) AS INT) AS {rank_name}",
     )
 
 
 def quality_vs_popularity_of(games: DataFrame, histograms: DataFrame, k: int = 100) -> DataFrame:
-    quality = _top_list(games, F.col("bayesAvg"), "rankQuality", k)
-    popular = _top_list(games, _owned(), "rankPopularity", k)
+    quality = _top_list(games, "bayesAvg", "rankQuality", k)
+    popular = _top_list(games, "popularity.numOwned", "rankPopularity", k)
     merged = quality.join(popular, on="bggId", how="full").select(
         "bggId",
         F.nullif(F.coalesce("name_rankQuality", "name_rankPopularity"), F.lit("")).alias("name"),
