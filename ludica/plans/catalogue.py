@@ -299,7 +299,13 @@ def quality_vs_popularity_of(games: DataFrame, histograms: DataFrame, k: int = 1
     hist = latest_histograms(histograms.join(ids, "gameId", "left_semi"))
     pct = hist.select(F.col("gameId").alias("bggId"), pct_at_least("distribution").alias("pctGE8"))
     out = F.broadcast(merged).join(pct, "bggId", "left")
-    return out.select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8")
+    # At most 2k rows: ordered in one task (quality rank, then unranked games by popularity rank)
+    # without the sampling job and shuffle of a global sort.
+    return (
+        out.select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8")
+        .coalesce(1)
+        .sortWithinPartitions(F.asc_nulls_last("rankQuality"), F.asc_nulls_last("rankPopularity"))
+    )
 
 
 def quality_vs_popularity(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
