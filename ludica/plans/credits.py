@@ -39,16 +39,47 @@ def fill_credits(spark: SparkSession, source_dir: str, games: DataFrame, roles=(
     return out
 
 
-def credited_games(spark: SparkSession, source_dir: str, columns: list[str], roles=("designers", "publishers")) -> DataFrame:
-    base = ["exportedAt", "numRatings"]
-    games = current_games(read_input(spark, source_dir, "game_docs"), base + [c for c in columns if c not in base])
-    return fill_credits(spark, source_dir, games, roles)
+def credit_entries(spark: SparkSession, source_dir: str, games: DataFrame, role: str) -> DataFrame:
+    """(bggId, name, copies): each name of a game's filled credit list and how often it occurs there.
+
+    The game's own list counts when it is non-empty; otherwise its link-file lines do. Both sides are
+    counted with partial aggregation, so a game listed on a huge number of lines is folded map-side
+    and no game's names are gathered into one row.
+    """
+    table, name_col = ROLE_COLUMNS[role]
+    own = (
+        games.select("bggId", F.explode(role).alias("name"))
+        .groupBy("bggId", "name")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    without = games.where(F.coalesce(F.size(role), F.lit(0)) == 0).select("bggId")
+    links = (
+        read_input(spark, source_dir, table)
+        .where(F.col(name_col).isNotNull() & (F.col(name_col) != ""))
+        .groupBy(F.col("BGGId").alias("bggId"), F.col(name_col).alias("name"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    return own.unionByName(links.join(without, "bggId", "left_semi"))
+
+
+def credited_names(spark: SparkSession, source_dir: str, games: DataFrame, role: str) -> DataFrame:
+    """(bggId, name): distinct cleaned names per game (trimmed; empty and '(Uncredited)' skipped)."""
+    entries = credit_entries(spark, source_dir, games, role)
+    name = strip_ws("name")
+    return (
+        entries.select("bggId", name.alias("name"))
+        .where(F.col("name").isNotNull() & (F.col("name") != "") & (F.col("name") != UNCREDITED))
+        .distinct()
+    )
 
 
-def _leaderboard(games: DataFrame, role: str, key: str, extra: list[Column]) -> DataFrame:
-    rows = games.select(
-        F.explode(clean_tags(role, drop=(UNCREDITED,))).alias(key), "avgRating", "numRatings", "year", "popularity"
+def _leaderboard(spark: SparkSession, source_dir: str, role: str, key: str, extra: list[Column]) -> DataFrame:
+    games = current_games(
+        read_input(spark, source_dir, "game_docs"),
+        ["exportedAt", "numRatings", "avgRating", "year", "popularity", role],
     )
+    names = credited_names(spark, source_dir, games, role)
+    rows = names.join(games.drop(role), "bggId").withColumnRenamed("name", key)
     return rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("games"), F.avg(nonzero("avgRating")).alias("meanRating"), *extra
     )
@@ -56,10 +87,10 @@ def _leaderboard(games: DataFrame, role: str, key: str, extra: list[Column]) ->
 
 def designer_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per designer (credits filled from the link file): games, mean rating, total ratings, active years."""
-    games = credited_games(spark, source_dir, ["avgRating", "numRatings", "year", "popularity", "designers"], ("designers",))
     valid_year = F.when(F.col("year") >= 1000, F.col("year"))
     return _leaderboard(
-        games,
+        spark,
+        source_dir,
         "designers",
         "designer",
         [
@@ -72,9 +103,9 @@ def designer_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publisher_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per publisher (credits filled from the link file): games, mean rating, total owners."""
-    games = credited_games(spark, source_dir, ["avgRating", "numRatings", "year", "popularity", "publishers"], ("publishers",))
     return _leaderboard(
-        games,
+        spark,
+        source_dir,
         "publishers",
         "publisher",
         [F.coalesce(F.sum("popularity.numOwned"), F.lit(0)).cast("long").alias("sumOwned")],
@@ -125,23 +156,24 @@ def creator_communities(spark: SparkSession, source_dir: str) -> DataFrame:
     Each game links its credited people as a star around its smallest node rather than as all pairs,
     which keeps the same components with one edge per credit.
     """
-    games = credited_games(spark, source_dir, ["designers", "publishers"])
-
-    def tagged(role: str, col: str) -> Column:
-        return F.transform(clean_tags(col, drop=(UNCREDITED,)), lambda n: F.concat(F.lit(role + ":"), n))
-
-    nodes_per_game = games.select(
-        F.array_distinct(F.concat(tagged("designer", "designers"), tagged("publisher", "publishers"))).alias("nodes")
-    ).where(F.size("nodes") > 0)
-    hub = F.array_min("nodes")
-    edges = nodes_per_game.select(hub.alias("src"), F.explode("nodes").alias("dst")).where(F.col("src") != F.col("dst"))
-    nodes = nodes_per_game.select(F.explode("nodes").alias("node")).distinct()
+    games = current_games(read_input(spark, source_dir, "game_docs"), ["exportedAt", "numRatings", "designers", "publishers"])
+    nodes_of_games = credited_names(spark, source_dir, games, "designers").select(
+        "bggId", F.concat(F.lit("designer:"), "name").alias("node")
+    ).unionByName(
+        credited_names(spark, source_dir, games, "publishers").select(
+            "bggId", F.concat(F.lit("publisher:"), "name").alias("node")
+        )
+    )
+    hubs = nodes_of_games.groupBy("bggId").agg(F.min("node").alias("src"))
+    edges = nodes_of_games.join(hubs, "bggId").where(F.col("node") != F.col("src")).select(
+        "src", F.col("node").alias("dst")
+    )
+    nodes = nodes_of_games.select("node").distinct()
     labels = connected_components(nodes, edges)  # node, component (smallest node of its component)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, "component")
-    role = F.substring_index("node", ":", 1)
     return out.select(
-        role.alias("role"),
+        F.substring_index("node", ":", 1).alias("role"),
         F.expr("substring(node, length(substring_index(node, ':', 1)) + 2)").alias("name"),
         F.col("component").alias("community"),
         "size",

@@ -21,7 +21,7 @@ from ludica.operators.latest import current_games, latest_histograms
 from ludica.operators.ranking import dense_rank_desc
 from ludica.operators.tables import Warehouse
 from ludica.plans import catalogue as cat
-from ludica.plans.credits import fill_credits, flag_names
+from ludica.plans.credits import credit_entries, flag_names
 from ludica.plans.catalogue import pair_rows
 from ludica.session import default_warehouse, ensure_checkpoint_dir
 from ludica.sources.inputs import read_input
@@ -75,23 +75,41 @@ def theme_counts_table(games: DataFrame) -> DataFrame:
     )
 
 
-def pair_stats_table(games: DataFrame) -> DataFrame:
-    pairs = pair_rows(games.select("designers", "publishers", "numRatings", "avgRating", "bayesAvg"))
-    stats = pairs.groupBy("designer", "publisher").agg(
-        F.count(F.lit(1)).alias("gamesCount"),
-        F.coalesce(F.sum("numRatings"), F.lit(0)).cast("long").alias("sumNumRatings"),
-        F.avg(F.coalesce("avgRating", "bayesAvg")).alias("avgRating"),
+def pair_stats_table(games: DataFrame, designers: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Per (designer, publisher): combinations over games (repeats multiply), ratings, mean rating.
+
+    `designers` and `publishers` are (bggId, name, copies) entries. A game with a designer listed `a`
+    times and a publisher listed `b` times contributes `a * b` combinations, so repeats are counted
+    without materialising them.
+    """
+    pairs = designers.select("bggId", F.col("name").alias("designer"), F.col("copies").alias("_a")).join(
+        publishers.select("bggId", F.col("name").alias("publisher"), F.col("copies").alias("_b")), "bggId"
+    )
+    rated = pairs.join(games.select("bggId", "numRatings", F.coalesce("avgRating", "bayesAvg").alias("_r")), "bggId")
+    weight = F.col("_a") * F.col("_b")
+    stats = rated.groupBy("designer", "publisher").agg(
+        F.sum(weight).alias("gamesCount"),
+        F.coalesce(F.sum(weight * F.col("numRatings")), F.lit(0)).cast("long").alias("sumNumRatings"),
+        (F.sum(weight * F.col("_r")) / F.sum(F.when(F.col("_r").isNotNull(), weight))).alias("avgRating"),
     )
     return stats.select(
         "designer",
         "publisher",
         F.concat("designer", F.lit("||"), "publisher").alias("pair"),
-        "gamesCount",
+        F.col("gamesCount").cast("long").alias("gamesCount"),
         "sumNumRatings",
         "avgRating",
     )
 
 
+def pair_stats_of(spark: SparkSession, source_dir: str, games: DataFrame) -> DataFrame:
+    return pair_stats_table(
+        games,
+        credit_entries(spark, source_dir, games, "designers"),
+        credit_entries(spark, source_dir, games, "publishers"),
+    )
+
+
 def yearly_stats_table(games: DataFrame) -> DataFrame:
     return (
         games.where(F.col("year").isNotNull())
@@ -139,10 +157,8 @@ def build_theme_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_pair_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per designer-publisher pair (credits filled from the link files), upserted by the pair."""
-    games = fill_credits(
-        spark, source_dir, _games(spark, source_dir, ["designers", "publishers", "avgRating", "bayesAvg"])
-    )
-    table = pair_stats_table(games)
+    games = _games(spark, source_dir, ["designers", "publishers", "avgRating", "bayesAvg"])
+    table = pair_stats_of(spark, source_dir, games)
     warehouse_for(spark, source_dir).upsert(PAIR_STATS, table, ["designer", "publisher"])
     return table
 
@@ -307,12 +323,11 @@ def refresh_all_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     # The current games feed all five summaries: computed once and cut from the lineage.
     ensure_checkpoint_dir(spark)
     games = _games(spark, source_dir, cols).checkpoint()
-    filled = fill_credits(spark, source_dir, games)
     written = {
         GAMES: games_tbl,
         MECHANIC_STATS: wh.overwrite(MECHANIC_STATS, mechanic_stats_table(games)),
         THEME_COUNTS: wh.overwrite(THEME_COUNTS, theme_counts_table(games)),
-        PAIR_STATS: wh.overwrite(PAIR_STATS, pair_stats_table(filled)),
+        PAIR_STATS: wh.overwrite(PAIR_STATS, pair_stats_of(spark, source_dir, games)),
         YEARLY_STATS: wh.overwrite(YEARLY_STATS, yearly_stats_table(games)),
         RANK_CACHE: wh.overwrite(RANK_CACHE, rank_cache_table(games, read_input(spark, source_dir, "rating_histograms"))),
     }
