@@ -234,8 +234,8 @@ def best_game_order() -> F.Column:
 
 
 def best_per_year_of(games: DataFrame) -> DataFrame:
-    """Per non-null year, the first game by rating then owners. The reference reports that same game as
-    both best and most owned; it is kept that way so both columns agree with existing reports."""
+    """Per non-null year, the first game by rating then owners, reported as both the best and the most
+    owned game: the report has always named one game in both places, and existing readers rely on it."""
     best = (
         games.where(F.col("year").isNotNull())
         .groupBy("year")
