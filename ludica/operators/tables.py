@@ -45,26 +45,32 @@ class Warehouse:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _committed(self, name: str, prefix: str) -> list[str]:
-        base = self.table_dir(name)
-        fs, p = self._fs(base)
+    def _children(self, name: str, prefix: str) -> list[str]:
+        """Names of the table's sub-folders starting with `prefix`, sorted (oldest first)."""
+        fs, p = self._fs(self.table_dir(name))
         if not fs.exists(p):
             return []
-        out = []
-        for status in fs.listStatus(p):
-            child = status.getPath().getName()
-            if status.isDirectory() and child.startswith(prefix):
-                if self._exists(f"{base}/{child}/_SUCCESS"):
-                    out.append(child)
-        return sorted(out)
+        return sorted(
+            st.getPath().getName()
+            for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        )
+
+    def _committed(self, name: str, prefix: str) -> list[str]:
+        base = self.table_dir(name)
+        return [c for c in self._children(name, prefix) if self._exists(f"{base}/{c}/_SUCCESS")]
 
     def table_dir(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     # -- reading -----------------------------------------------------------------------------
     def current_path(self, name: str) -> str | None:
-        versions = self._committed(name, _VERSION)
-        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
+        """The newest committed version: checked from the newest down, so history does not slow reads."""
+        base = self.table_dir(name)
+        for child in reversed(self._children(name, _VERSION)):
+            if self._exists(f"{base}/{child}/_SUCCESS"):
+                return f"{base}/{child}"
+        return None
 
     def read(self, name: str) -> DataFrame | None:
         """The newest committed version of a table, or None when it was never written."""
