@@ -298,9 +298,10 @@ def quality_vs_popularity_of(games: DataFrame, histograms: DataFrame, k: int = 1
     ids = F.broadcast(merged.select(F.col("bggId").alias("gameId")))
     hist = latest_histograms(histograms.join(ids, "gameId", "left_semi"))
     pct = hist.select(F.col("gameId").alias("bggId"), pct_at_least("distribution").alias("pctGE8"))
-    out = F.broadcast(merged).join(pct, "bggId", "left")
-    # At most 2k rows: ordered in one task (quality rank, then unranked games by popularity rank)
-    # without the sampling job and shuffle of a global sort.
+    # The shares (one row per listed game) are broadcast, so the histogram work runs in its own
+    # parallel stage. The joined list (at most 2k rows, built from two top-k lists) is then ordered
+    # in one task: quality rank, then unranked games by popularity rank.
+    out = merged.join(F.broadcast(pct), "bggId", "left")
     return (
         out.select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8")
         .coalesce(1)
