@@ -35,3 +35,33 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     return out.select(
         (F.col("_offset") + local + F.lit(1)).cast("long").alias(name), *[c for c in df.columns]
     )
+
+
+def number_in_storage_order(df: DataFrame, file_col: str, block_col: str, name: str = "position") -> DataFrame:
+    """Adds `name` = 1-based position of each row in storage order: by file, by split start offset,
+    then by row within the split. Needs no sort and no shuffle of the rows.
+
+    Rows of one split are contiguous inside one task and keep their order, so a row's position is its
+    index within its split plus the rows of all earlier splits. The split sizes (one row per split)
+    are aggregated, summed in order and broadcast back; that table is bounded by the number of splits.
+    `monotonically_increasing_id` gives the index within a split; it is deterministic for the same
+    splits, so a recomputed task after a lost executor numbers its rows the same way.
+    """
+    with_id = df.withColumn("_mid", F.monotonically_increasing_id())
+    splits = with_id.groupBy(file_col, block_col).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first")
+    )
+    offsets = splits.select(
+        file_col,
+        block_col,
+        "_first",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy(file_col, block_col).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    out = with_id.join(F.broadcast(offsets), [file_col, block_col])
+    return out.select(
+        (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long").alias(name),
+        *[c for c in df.columns],
+    )

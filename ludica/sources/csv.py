@@ -9,7 +9,7 @@ names wins). Blank lines are skipped.
 
 Each row gets `fileRow`, its 1-based line number in file order (header excluded), so the usual
 "later line wins" rules apply as they do to the Parquet inputs. Line numbers come from the
-distributed positions operator, ordered by file, block offset and position within the block.
+storage order (file, split offset, row within the split) without sorting the rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludica.functions.numbers import cell_number
-from ludica.operators.positions import number_rows
+from ludica.operators.positions import number_in_storage_order
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -52,8 +52,7 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
         .csv(path)
         .select("*", "_metadata.file_path", "_metadata.file_block_start")
     )
-    with_seq = raw.withColumn("_pos", F.monotonically_increasing_id())
-    numbered = number_rows(with_seq, [F.col("file_path"), F.col("file_block_start"), F.col("_pos")], "fileRow")
+    numbered = number_in_storage_order(raw, "file_path", "file_block_start", "fileRow")
     seen: set[str] = set()
     columns = []
     for i, name in enumerate(header):
@@ -102,11 +101,13 @@ def read_lines_lenient(spark: SparkSession, path: str) -> DataFrame:
     was inside quotes separates tokens like any other, which is what the credit tokeniser expects.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
-    with_seq = lines.withColumn("_pos", F.monotonically_increasing_id())
-    numbered = number_rows(with_seq, [F.col("file_path"), F.col("file_block_start"), F.col("_pos")], "_line")
+    numbered = number_in_storage_order(lines, "file_path", "file_block_start", "_line")
     # Each file's first line is its header; one row per file, so the lookup is broadcast.
     firsts = numbered.groupBy("file_path").agg(F.min("_line").alias("_first"))
     body = numbered.join(F.broadcast(firsts), "file_path").where(F.col("_line") > F.col("_first"))
-    records = body.where(F.col("line") != "").select(F.array_join(csv_fields(F.col("line")), ",").alias("raw"), "_line")
-    renumbered = number_rows(records, [F.col("_line")], "fileRow")
+    records = body.where(F.col("line") != "").select(
+        F.array_join(csv_fields(F.col("line")), ",").alias("raw"), "file_path", "file_block_start"
+    )
+    # Filtering and the broadcast join keep each task's rows in storage order.
+    renumbered = number_in_storage_order(records, "file_path", "file_block_start", "fileRow")
     return renumbered.select("fileRow", "raw")

@@ -73,3 +73,23 @@ def test_links_csv_and_lenient_lines(spark, sf001, scratch):
     last = lines.select("fileRow", split_tokens("raw").alias("names")).collect()[-1]
     assert last.names == ["42", '"Ann', "Bo"]
     assert last.fileRow == len(pdf) + 1
+
+
+def test_storage_order_numbering_over_many_splits(spark, scratch):
+    from ludica.sources.csv import read_csv_text
+
+    # Two made-up files, one large enough to be read in several splits.
+    first = os.path.join(scratch, "multi", "a.csv")
+    second = os.path.join(scratch, "multi", "b.csv")
+    os.makedirs(os.path.dirname(first))
+    _write_csv(first, ["k", "v"], [[i, f"a{i}"] for i in range(20000)])
+    _write_csv(second, ["k", "v"], [[i, f"b{i}"] for i in range(50)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        df = read_csv_text(spark, os.path.join(scratch, "multi"), multi_line=False)
+        rows = df.orderBy("fileRow").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert df.rdd.getNumPartitions() > 1
+    assert [r.fileRow for r in rows] == list(range(1, 20051))
+    assert [r.v for r in rows] == [f"a{i}" for i in range(20000)] + [f"b{i}" for i in range(50)]
