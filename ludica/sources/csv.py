@@ -25,9 +25,34 @@ from ludica.functions.numbers import cell_number
 from ludica.operators.positions import number_in_storage_order
 
 
+def _first_file(spark: SparkSession, path: str) -> str:
+    """The path itself when it is a file; else the first data file in it by name."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isFile():
+        return path
+    names = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(p)
+        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+    )
+    if not names:
+        raise ValueError(f"{path}: no data files")
+    return names[0]
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a CSV file: its first line, parsed with doubled-quote escapes."""
-    first = spark.read.text(path).limit(1).first()
+    """Column names of CSV data: the first line of its first file, parsed with doubled-quote escapes.
+
+    Only the split that starts at offset 0 can hold that line, so the read stops there.
+    """
+    first = (
+        spark.read.text(_first_file(spark, path))
+        .where(F.col("_metadata.file_block_start") == 0)
+        .limit(1)
+        .first()
+    )
     if first is None:
         raise ValueError(f"{path}: no header line")
     return next(csv.reader(io.StringIO(first.value)))
