@@ -1,6 +1,7 @@
 """Run one job on a catalogue folder: `python -m ludica <job> <source_dir> [--show N] [--out PATH]`.
 
-`--out` writes the result as Parquet; otherwise the first rows are printed.
+`--out` writes the result as Parquet to a new folder (an existing one is an error); otherwise the
+first rows are printed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"ludica-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.source_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

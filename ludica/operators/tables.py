@@ -86,17 +86,26 @@ class Warehouse:
             df = df.where(predicate)
         return not df.limit(1).isEmpty()
 
+    def _committed_with_prefix(self, name: str, prefix: str) -> bool:
+        base = self.table_dir(name)
+        return any(self._exists(f"{base}/{c}/_SUCCESS") for c in self._children(name, prefix))
+
     def has_version(self, name: str, label: str) -> bool:
-        return self._exists(f"{self.table_dir(name)}/{_VERSION}{label}/_SUCCESS")
+        """Whether a version written under `label` was committed."""
+        base = self.table_dir(name)
+        return any(
+            self._exists(f"{base}/{c}/_SUCCESS") for c in self._children(name, _VERSION) if c.endswith(f"-{label}")
+        )
 
     # -- writing -----------------------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame, label: str | None = None, cluster_by=None) -> DataFrame:
         """Replace the whole table: write a new version, committed atomically by Spark's committer."""
-        path = f"{self.table_dir(name)}/{_VERSION}{label or _stamp()}"
+        # Always a fresh folder: a stopped attempt's leftovers are never reused or deleted.
+        path = f"{self.table_dir(name)}/{_VERSION}{_stamp()}{'-' + label if label else ''}"
         writer_df = df
         if cluster_by:
             writer_df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        writer_df.write.mode("overwrite").parquet(path)
+        writer_df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def upsert(self, name: str, source: DataFrame, keys: list[str], label: str | None = None) -> DataFrame:
@@ -142,20 +151,19 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Add rows as one committed load; returns the load's rows and their count."""
         path = f"{self.table_dir(name)}/{_LOAD}{_stamp()}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         return written, written.count()
 
     def append_once(self, name: str, df: DataFrame, label: str) -> bool:
-        """Add rows as the load named `label` unless that load is already committed (a replay).
+        """Add rows as the load named `label` unless such a load is already committed (a replay).
 
-        Returns whether anything was written. A load that failed part way has no `_SUCCESS` marker
-        and is simply written again.
+        Returns whether anything was written. A load that failed part way has no `_SUCCESS` marker;
+        it is left where it is and ignored by readers, and the load is written again in a new folder.
         """
-        path = f"{self.table_dir(name)}/{_LOAD}{label}"
-        if self._exists(f"{path}/_SUCCESS"):
+        if self._committed_with_prefix(name, f"{_LOAD}{label}-"):
             return False
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/{_LOAD}{label}-{_stamp()}")
         return True
 
     def read_appended(self, name: str) -> DataFrame | None:

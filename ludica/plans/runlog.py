@@ -148,7 +148,8 @@ def metrics_rows(runs: DataFrame) -> DataFrame:
 
 
 def write_metrics_csv(rows: DataFrame, path: str) -> None:
-    """One CSV file with a header; fields holding a comma, quote or line break are quoted, quotes doubled.
+    """One CSV file with a header in a new folder `path`; fields holding a comma, quote or line break are
+    quoted, quotes doubled. An existing folder is an error, never replaced.
 
     A single file has a single writer, so the numbered rows are range-sorted in parallel and then
     concatenated in order by one task.
@@ -157,7 +158,7 @@ def write_metrics_csv(rows: DataFrame, path: str) -> None:
         rows.orderBy("line")
         .select(*METRICS_CSV_COLUMNS)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -170,6 +171,9 @@ def write_metrics_csv(rows: DataFrame, path: str) -> None:
 def export_metrics_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the run log as one CSV file in time order; returns the written fields with their line numbers."""
     rows = metrics_rows(read_runs(spark, source_dir))
-    path = target or f"{default_warehouse(spark, source_dir)}/exports/run_metrics_csv"
+    from ludica.operators.tables import _stamp
+
+    # A new folder every time: an existing export is never replaced.
+    path = target or f"{default_warehouse(spark, source_dir)}/exports/run_metrics-{_stamp()}"
     write_metrics_csv(rows, path)
     return rows
