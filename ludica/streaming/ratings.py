@@ -50,7 +50,9 @@ def run_stream(stream: DataFrame, wh: Warehouse, name: str, on_batch) -> None:
     """Drive `stream` through `on_batch(batch_df, label)` until everything available is processed."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        on_batch(batch, batch_label(batch_id))
+        # Batches that only advance the watermark carry no rows and leave the tables as they are.
+        if not batch.isEmpty():
+            on_batch(batch, batch_label(batch_id))
 
     query = (
         stream.writeStream.foreachBatch(apply)

@@ -301,3 +301,50 @@ def test_served_queries_both_branches(spark, sf001):
     for job, sql, _ in cases:
         assert_same_rows(job(spark, src), src, sql)
     assert_same_rows(summaries.served_years(spark, src), src, summaries.SERVED_YEARS_SQL)
+
+
+def _split_log_catalogue(sf_dir: str) -> tuple[str, str]:
+    """A catalogue copy whose rating log arrives as two files, split at one log time; returns the
+    folder and the path of the second file, which is held back."""
+    import pandas as pd
+
+    src = _copy_dir(sf_dir)
+    log = pd.read_parquet(os.path.join(src, "user_ratings.parquet"))
+    os.remove(os.path.join(src, "user_ratings.parquet"))
+    cut = log["loggedAt"].sort_values().iloc[len(log) // 2]
+    log[log["loggedAt"] <= cut].to_parquet(os.path.join(src, "user_ratings_1.parquet"), index=False)
+    later = os.path.join(tempfile.mkdtemp(prefix="ludica-later-"), "user_ratings_2.parquet")
+    log[log["loggedAt"] > cut].to_parquet(later, index=False)
+    return src, later
+
+
+def _batch_game_ratings(spark, paths):
+    from ludica.sources.inputs import USER_RATINGS
+
+    valid = ratings.valid_rows(spark.read.schema(USER_RATINGS).parquet(*paths))
+    return {
+        r.BGGId: (r.n, r.t)
+        for r in valid.groupBy("BGGId").agg(F.count(F.lit(1)).alias("n"), F.max("loggedAt").alias("t")).collect()
+    }
+
+
+def test_streaming_resumes_with_a_later_file(spark, sf001):
+    src, later = _split_log_catalogue(sf001)
+    first = {r.BGGId: (r.ratings, r.lastLoggedAt) for r in streaming.streaming_game_ratings(spark, src).collect()}
+    assert first == _batch_game_ratings(spark, [os.path.join(src, "user_ratings_1.parquet")])
+    days_first = streaming.streaming_daily_counts(spark, src).count()
+    shutil.copy(later, os.path.join(src, "user_ratings_2.parquet"))
+    both = [os.path.join(src, f) for f in ("user_ratings_1.parquet", "user_ratings_2.parquet")]
+    second = {r.BGGId: (r.ratings, r.lastLoggedAt) for r in streaming.streaming_game_ratings(spark, src).collect()}
+    assert second == _batch_game_ratings(spark, both)
+    wh = summaries.warehouse_for(spark, src)
+    latest = sorted(map(tuple, streaming.streaming_latest_ratings(spark, src).collect()))
+    rows = spark.read.schema(ratings.read_ratings(spark, sf001).schema).parquet(*both)
+    expected = sorted(map(tuple, ratings.current_ratings(rows).select("BGGId", "user", "Rating", "ratedAt").collect()))
+    assert latest == expected
+    daily = streaming.streaming_daily_counts(spark, src).collect()
+    assert len(daily) >= days_first
+    final = wh.read_appended(streaming.DAILY_FINAL).collect()
+    assert len({r.day for r in final}) == len(final)
+    totals = {r.day: (r.ratings, r.games) for r in daily}
+    assert all(totals[r.day] == (r.ratings, r.games) for r in final)
