@@ -16,11 +16,12 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = "v-"
 _LOAD = "load-"
+_ROWS = "_ROWS"  # row count of a committed version, observed while it was written
 
 
 def _stamp() -> str:
@@ -78,17 +79,40 @@ class Warehouse:
         return self.spark.read.parquet(path) if path else None
 
     def has_rows(self, name: str, predicate: Column | None = None) -> bool:
-        """Cheap probe: does the table exist and hold at least one (matching) row?"""
-        df = self.read(name)
-        if df is None:
+        """Cheap probe: does the table exist and hold at least one (matching) row?
+
+        Without a predicate the row count recorded with the version answers it without a job.
+        """
+        path = self.current_path(name)
+        if path is None:
             return False
+        if predicate is None:
+            recorded = self._read_text(f"{path}/{_ROWS}")
+            if recorded is not None:
+                return int(recorded) > 0
+        df = self.spark.read.parquet(path)
         if predicate is not None:
             df = df.where(predicate)
         return not df.limit(1).isEmpty()
 
-    def _committed_with_prefix(self, name: str, prefix: str) -> bool:
-        base = self.table_dir(name)
-        return any(self._exists(f"{base}/{c}/_SUCCESS") for c in self._children(name, prefix))
+    def _read_text(self, path: str) -> str | None:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
 
     def has_version(self, name: str, label: str) -> bool:
         """Whether a version written under `label` was committed."""
@@ -105,7 +129,9 @@ class Warehouse:
         writer_df = df
         if cluster_by:
             writer_df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        writer_df.write.mode("errorifexists").parquet(path)
+        observed = Observation()
+        writer_df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._write_text(f"{path}/{_ROWS}", str(observed.get["rows"]))
         return self.spark.read.parquet(path)
 
     def upsert(self, name: str, source: DataFrame, keys: list[str], label: str | None = None) -> DataFrame:
