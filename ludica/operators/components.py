@@ -42,6 +42,14 @@ def _small_star(adj: DataFrame) -> DataFrame:
     return _undirected(attached.unionByName(own))
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two sets of (u, v) edges are equal, with one join instead of two set differences."""
+    left = a.select("u", "v", F.lit(True).alias("_a"))
+    right = b.select("u", "v", F.lit(True).alias("_b"))
+    only_one = left.join(right, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return only_one.isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `nodes` (column `node`), given `edges` (src, dst).
 
@@ -53,8 +61,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for _ in range(MAX_ROUNDS):
         large = _large_star(adj).checkpoint()
         small = _small_star(large).checkpoint()
-        # Converged when a round leaves the edge set unchanged.
-        if small.exceptAll(adj).isEmpty() and adj.exceptAll(small).isEmpty():
+        # Converged when a round leaves the edge set unchanged: no edge is on one side only.
+        if _same_edges(adj, small):
             adj = small
             break
         adj = small
