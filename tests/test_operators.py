@@ -84,3 +84,29 @@ def test_delete_where_keeps_null_years(spark, scratch):
     kept, deleted = wh.delete_where("g", F.col("year") < 1000)
     assert deleted == 2
     assert sorted(r.id for r in kept.collect()) == [2, 4]
+
+
+def test_append_once_skips_committed_and_ignores_leftovers(spark, scratch):
+    import os
+
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1,), (2,)], "k long")
+    # A made-up leftover of a stopped attempt: a load folder without a commit marker.
+    leftover = os.path.join(scratch, "t", "load-batch-1-19990101000000000000-deadbeef")
+    os.makedirs(leftover)
+    with open(os.path.join(leftover, "part-0.parquet"), "wb") as fh:
+        fh.write(b"partial")
+    assert wh.read_appended("t") is None
+    assert wh.append_once("t", rows, "batch-1") is True
+    assert wh.append_once("t", rows, "batch-1") is False
+    assert sorted(r.k for r in wh.read_appended("t").collect()) == [1, 2]
+    assert os.path.exists(leftover)
+
+
+def test_row_count_recorded_with_each_version(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.overwrite("e", spark.createDataFrame([], "k long"))
+    assert wh.has_rows("e") is False
+    wh.overwrite("e", spark.createDataFrame([(5,)], "k long"))
+    assert wh.has_rows("e") is True
+    assert wh.has_rows("e", F.col("k") > 9) is False
