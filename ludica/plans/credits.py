@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica.functions.numbers import nonzero
-from ludica.functions.tags import UNCREDITED, clean_tags, nonempty_or
+from ludica.functions.tags import UNCREDITED, nonempty_or
 from ludica.functions.text import remove_ws, strip_ws
 from ludica.operators.components import connected_components
 from ludica.operators.latest import current_games

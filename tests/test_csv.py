@@ -4,7 +4,6 @@ import csv
 import os
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from ludica.plans.credits import flag_names, split_tokens
 from ludica.sources.csv import read_export_csv, read_lines_lenient, read_links_csv

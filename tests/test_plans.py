@@ -1,6 +1,5 @@
 """Physical plans: no Python in the hot path, no unbounded data funnelled into one task, filters at the scan."""
 
-import os
 import re
 
 import pytest
