@@ -199,3 +199,26 @@ def streaming_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     run_stream(rating_stream(spark, source_dir), wh, DAILY_COUNTS, on_batch)
     table = wh.overwrite(DAILY_COUNTS, daily_from_partials(wh.read_appended(runs)))
     return table.select("day", "ratings", "games", "meanRating")
+
+
+# Reference SQL (DuckDB dialect): once the whole log is read, each streaming table equals a batch result.
+def _valid_sql() -> str:
+    from ludica.plans.ratings import VALID_RATINGS_SQL
+
+    return VALID_RATINGS_SQL
+
+
+STREAMING_GAME_RATINGS_SQL = f"""
+SELECT BGGId, count(*) AS ratings, avg(Rating) AS meanRating, max(loggedAt) AS lastLoggedAt
+FROM ({_valid_sql()}) GROUP BY BGGId
+"""
+
+STREAMING_LATEST_RATINGS_SQL = f"""
+SELECT BGGId, "user", Rating, ratedAt FROM ({_valid_sql()})
+QUALIFY row_number() OVER (PARTITION BY BGGId, "user" ORDER BY ratedAt DESC, loggedAt DESC, Rating DESC) = 1
+"""
+
+STREAMING_DAILY_COUNTS_SQL = f"""
+SELECT CAST(ratedAt AS DATE) AS day, count(*) AS ratings, count(DISTINCT BGGId) AS games, avg(Rating) AS meanRating
+FROM ({_valid_sql()}) WHERE epoch_us(loggedAt) - epoch_us(ratedAt) <= 172800000000 GROUP BY 1
+"""
