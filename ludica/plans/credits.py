@@ -298,3 +298,21 @@ WITH l AS (SELECT 'designers' AS source, fileRow, CAST(BGGId AS VARCHAR) || ','
            SELECT 'publishers', fileRow, CAST(BGGId AS VARCHAR) || ',' || coalesce(Publisher, '') FROM publisher_links)
 SELECT source, fileRow, raw, list_filter(list_transform(string_split(raw, ','), lambda x: trim(x)), lambda x: x <> '') AS names FROM l
 """
+
+
+def _fold_matrix_sql(table: str, matrix: str) -> str:
+    return f"""
+SELECT '{matrix}' AS matrix, id, arg_max(names, fileRow) AS names FROM (
+  SELECT id, fileRow, list_filter(list_transform(generate_series(1, len(cells)),
+           lambda i: CASE WHEN trim(cells[i]) = '1' THEN hdr[i] END), lambda x: x IS NOT NULL) AS names
+  FROM (SELECT regexp_replace(id, '\\s', '', 'g') AS id, fileRow, list_value(*COLUMNS(* EXCLUDE (id, fileRow))) AS cells
+        FROM {table}),
+       (SELECT list(column_name) AS hdr FROM (DESCRIBE SELECT * FROM {table}) WHERE column_name NOT IN ('id', 'fileRow'))
+) WHERE id <> '' AND len(names) > 0 GROUP BY id
+"""
+
+
+# Reference SQL (DuckDB dialect) for folding the indicator matrices.
+READ_FLAG_MATRICES_SQL = (
+    _fold_matrix_sql("designer_flags", "designers") + "UNION ALL" + _fold_matrix_sql("publisher_flags", "publishers")
+)

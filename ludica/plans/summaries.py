@@ -418,3 +418,19 @@ SERVED_RANKS_SQL = f"""
 SELECT bggId, name, rankQuality, rankPopularity, pctGE8, CAST(NULL AS DOUBLE) AS bayesAvg
 FROM ({BUILD_RANK_CACHE_SQL}) ORDER BY rankQuality, bggId LIMIT 5
 """
+
+
+def _pair_counts_sql() -> str:
+    from ludica.plans.credits import _fold_matrix_sql
+
+    return f"""
+WITH d AS ({_fold_matrix_sql("designer_flags", "designers")}),
+p AS ({_fold_matrix_sql("publisher_flags", "publishers")}),
+x AS (SELECT unnest(d.names) AS designer, p.names AS pn FROM d JOIN p USING (id)),
+y AS (SELECT designer, unnest(pn) AS publisher FROM x)
+SELECT designer, publisher, count(*) AS gamesCount, CAST(NULL AS BIGINT) AS sumNumRatings, CAST(NULL AS DOUBLE) AS avgRating
+FROM y GROUP BY designer, publisher
+"""
+
+
+BUILD_PAIR_COUNTS_SQL = _pair_counts_sql()
