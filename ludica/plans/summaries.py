@@ -23,6 +23,7 @@ from ludica.operators.tables import Warehouse
 from ludica.plans import catalogue as cat
 from ludica.plans.credits import credit_entries, flag_names
 from ludica.plans.catalogue import pair_rows
+from ludica.plans.games import BUILD_GAMES_SQL, build_games_table
 from ludica.session import default_warehouse, ensure_checkpoint_dir
 from ludica.sources.inputs import read_input
 
@@ -31,7 +32,7 @@ THEME_COUNTS = "theme_count_rank"
 PAIR_STATS = "designer_publisher_stats"
 YEARLY_STATS = "yearly_stats"
 RANK_CACHE = "rank_cache"
-GAMES = "games"
+GAMES = "games"  # the normalised games table, written first by a full refresh
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -315,8 +316,6 @@ def refresh_all_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     Each table is swapped in only when its new version is complete, so a stopped refresh leaves the
     previous versions current and rerunning it produces the same tables.
     """
-    from ludica.plans.games import build_games_table
-
     wh = warehouse_for(spark, source_dir)
     games_tbl = wh.overwrite(GAMES, build_games_table(spark, source_dir))
     cols = ["name", "year", "avgRating", "bayesAvg", "stdDev", "popularity", "mechanics", "themes", "designers", "publishers"]
@@ -434,3 +433,21 @@ FROM y GROUP BY designer, publisher
 
 
 BUILD_PAIR_COUNTS_SQL = _pair_counts_sql()
+
+
+def _refresh_counts_sql() -> str:
+    tables = {
+        GAMES: BUILD_GAMES_SQL,
+        MECHANIC_STATS: BUILD_MECHANIC_STATS_SQL,
+        THEME_COUNTS: BUILD_THEME_COUNTS_SQL,
+        PAIR_STATS: BUILD_PAIR_STATS_SQL,
+        YEARLY_STATS: BUILD_YEARLY_STATS_SQL,
+        RANK_CACHE: BUILD_RANK_CACHE_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS \"table\", CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in tables.items()
+    )
+
+
+# Reference SQL (DuckDB dialect): row counts of every table a full refresh writes.
+REFRESH_ALL_SUMMARIES_SQL = _refresh_counts_sql()
