@@ -95,6 +95,19 @@ class Warehouse:
             df = df.where(predicate)
         return not df.limit(1).isEmpty()
 
+    def read_if_rows(self, name: str, predicate: Column | None = None) -> DataFrame | None:
+        """The current version when it holds at least one (matching) row, else None; one listing."""
+        path = self.current_path(name)
+        if path is None:
+            return None
+        df = self.spark.read.parquet(path)
+        if predicate is None:
+            recorded = self._read_text(f"{path}/{_ROWS}")
+            if recorded is not None:
+                return df if int(recorded) > 0 else None
+        probe = df.where(predicate) if predicate is not None else df
+        return None if probe.limit(1).isEmpty() else df
+
     def _read_text(self, path: str) -> str | None:
         fs, p = self._fs(path)
         if not fs.exists(p):

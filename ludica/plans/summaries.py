@@ -215,8 +215,9 @@ def served_mechanics(spark: SparkSession, source_dir: str, k: int = 5) -> DataFr
     """Top mechanics from the mechanic summary, or computed directly the same way when it is empty."""
     wh = warehouse_for(spark, source_dir)
     order = [F.desc("gamesCount"), F.asc("mechanic")]
-    if wh.has_rows(MECHANIC_STATS):
-        return wh.read(MECHANIC_STATS).orderBy(*order).limit(k).select(*MECHANIC_COLUMNS)
+    table = wh.read_if_rows(MECHANIC_STATS)
+    if table is not None:
+        return table.orderBy(*order).limit(k).select(*MECHANIC_COLUMNS)
     # Computed directly, the summary's own aggregates give the rows the table would hold.
     table = mechanic_stats_table(
         _games(spark, source_dir, ["avgRating", "bayesAvg", "stdDev", "popularity", "mechanics"])
@@ -229,8 +230,9 @@ def served_themes(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame
     wh = warehouse_for(spark, source_dir)
     order = [F.desc("themesCount"), F.desc_nulls_last("avgRating"), F.asc("bggId")]
     cols = ["bggId", "name", "themesCount", "avgRating", "numOwned"]
-    if wh.has_rows(THEME_COUNTS):
-        return wh.read(THEME_COUNTS).orderBy(*order).limit(k).select(*cols)
+    summary = wh.read_if_rows(THEME_COUNTS)
+    if summary is not None:
+        return summary.orderBy(*order).limit(k).select(*cols)
     table = theme_counts_table(_games(spark, source_dir, ["name", "themes", "avgRating", "popularity"]))
     return table.orderBy(*order).limit(k).select(*cols)
 
@@ -240,10 +242,10 @@ def served_pairs(spark: SparkSession, source_dir: str, k: int = 5, min_ratings:
     wh = warehouse_for(spark, source_dir)
     qualifies = F.col("sumNumRatings") >= min_ratings
     cols = ["designer", "publisher", "gamesCount", "sumNumRatings", "avgRating"]
-    if wh.has_rows(PAIR_STATS, qualifies):
+    summary = wh.read_if_rows(PAIR_STATS, qualifies)
+    if summary is not None:
         return (
-            wh.read(PAIR_STATS)
-            .where(qualifies)
+            summary.where(qualifies)
             .orderBy(F.desc("gamesCount"), "designer", "publisher")
             .limit(k)
             .select(*cols)
@@ -254,10 +256,10 @@ def served_pairs(spark: SparkSession, source_dir: str, k: int = 5, min_ratings:
 def served_years(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """First years of the yearly summary, or the best game of the first years when it is empty."""
     wh = warehouse_for(spark, source_dir)
-    if wh.has_rows(YEARLY_STATS):
+    summary = wh.read_if_rows(YEARLY_STATS)
+    if summary is not None:
         return (
-            wh.read(YEARLY_STATS)
-            .orderBy("year")
+            summary.orderBy("year")
             .limit(k)
             .select(
                 "year",
@@ -284,12 +286,12 @@ def served_years(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
 def served_ranks(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Top games of the rank cache by quality rank, or the top by shrunk average when it is empty."""
     wh = warehouse_for(spark, source_dir)
-    if wh.has_rows(RANK_CACHE):
+    summary = wh.read_if_rows(RANK_CACHE)
+    if summary is not None:
         # Dense ranks start at 1 and have no gaps, so the first k rows have rank <= k: a selective
         # filter (pruned by file statistics) ahead of the small sort.
         return (
-            wh.read(RANK_CACHE)
-            .where(F.col("rankQuality") <= k)
+            summary.where(F.col("rankQuality") <= k)
             .orderBy("rankQuality", "bggId")
             .limit(k)
             .select(
