@@ -224,7 +224,7 @@ def daily_rating_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 DAILY_RATING_VOLUME_SQL = f"""
 WITH v AS ({VALID_RATINGS_SQL})
-SELECT CAST(ratedAt AS DATE) AS day, count(*) AS ratings, count(DISTINCT "user") AS raters,
+SELECT CAST(ratedAt AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS ratings, count(DISTINCT "user") AS raters,
        count(DISTINCT BGGId) AS games, avg(Rating) AS meanRating FROM v GROUP BY 1
 """
 
@@ -271,7 +271,7 @@ def late_rating_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 LATE_RATING_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM user_ratings),
-d AS (SELECT CAST(ratedAt AS DATE) AS day, epoch_us(loggedAt) - epoch_us(ratedAt) AS delay FROM r)
+d AS (SELECT CAST(ratedAt AT TIME ZONE 'UTC' AS DATE) AS day, epoch_us(loggedAt) - epoch_us(ratedAt) AS delay FROM r)
 SELECT day, count(*) AS rows, count(*) FILTER (WHERE delay > 172800000000) AS lateRows,
        count(*) FILTER (WHERE delay > 172800000000) / count(*) AS lateShare, max(delay) / 3600000000.0 AS maxDelayHours
 FROM d GROUP BY day

@@ -147,6 +147,16 @@ def metrics_rows(runs: DataFrame) -> DataFrame:
     return numbered.select("line", *METRICS_CSV_COLUMNS)
 
 
+# Reference SQL (DuckDB dialect) for the exported rows, with the same tie-breaks after the time.
+EXPORT_METRICS_CSV_SQL = """
+WITH r AS (SELECT queryId, variant, coalesce(indexSet, '') AS indexSet,
+                  coalesce(regexp_replace(CAST(ms AS VARCHAR), '\\.0$', ''), '') AS ms,
+                  strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS tsText, pipelineHash, ts FROM run_log)
+SELECT CAST(row_number() OVER (ORDER BY ts, queryId, variant, pipelineHash, ms, indexSet) AS BIGINT) AS line,
+       queryId, variant, indexSet, ms, tsText AS ts, pipelineHash FROM r
+"""
+
+
 def write_metrics_csv(rows: DataFrame, path: str) -> None:
     """One CSV file with a header in a new folder `path`; fields holding a comma, quote or line break are
     quoted, quotes doubled. An existing folder is an error, never replaced.

@@ -219,6 +219,6 @@ QUALIFY row_number() OVER (PARTITION BY BGGId, "user" ORDER BY ratedAt DESC, log
 """
 
 STREAMING_DAILY_COUNTS_SQL = f"""
-SELECT CAST(ratedAt AS DATE) AS day, count(*) AS ratings, count(DISTINCT BGGId) AS games, avg(Rating) AS meanRating
+SELECT CAST(ratedAt AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS ratings, count(DISTINCT BGGId) AS games, avg(Rating) AS meanRating
 FROM ({_valid_sql()}) WHERE epoch_us(loggedAt) - epoch_us(ratedAt) <= 172800000000 GROUP BY 1
 """
