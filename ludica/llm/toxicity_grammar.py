@@ -161,7 +161,7 @@ class ToxicityGrammar:
         return 1 / (1 + np.exp(-np.clip(_inputs(np.array(rows)) @ self.weights, -30, 30))) if rows else np.zeros(0)
 
 
-def _family(text: str | None) -> int:
+def _family(text):
     """The smallest hash of three successive words: nearly always the same for edited copies of one text."""
     words = [w for piece in pieces(text) for w in re.findall(r"\w+", piece.lower())]
     return min((crc32(" ".join(three).encode("utf-8", "surrogatepass")) for three in zip(words, words[1:], words[2:])), default=0)
