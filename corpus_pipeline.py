@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludica.llm import parity_join, passage_attention, sequence_packing, toxicity_grammar
 from ludica.llm.byte_bpe import load_vocabulary
-from ludica.llm.common import Stages, read_table
+from ludica.llm.common import Stages, only_ids, read_table
 
 THRESHOLD = 0.3  # score from which a document counts as good, or as toxic
 
@@ -38,8 +38,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     groups = parity_join.similar_groups(docs, width=5, percent=80).where("doc_id is not null")
     chosen = groups.groupBy("doc_id").agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
     chosen = Stages(spark).keep("chosen", chosen.where("_first = doc_id").select("doc_id", "_rows"))
-    once = docs.join(chosen.where("_rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(chosen.where("_rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = only_ids(docs, chosen.where("_rows = 1"))
+    repeated = only_ids(docs, chosen.where("_rows > 1")).dropDuplicates(["doc_id"])
     return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ludica.session import ensure_checkpoint_dir
 
+BROADCAST_IDS = 1_000_000  # a list of at most so many ids is sent to every executor
 PIECE_CHARS = 1 << 20  # a longer text is worked on in slices of about this length
 
 
@@ -43,6 +44,11 @@ class Stages:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def only_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows whose key is in a staged list of ids; the list is broadcast only when it is short."""
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
+
+
 def pieces(text: str | None, size: int = PIECE_CHARS) -> Iterator[str]:
     """Slices of a text that together hold all of it, cut after a space or a line end where there is one."""
     text = text or ""

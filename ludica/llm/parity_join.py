@@ -9,7 +9,7 @@ D = size * (100 - percent) / percent for the smaller size. Two facts follow, and
   agree in at least e + 1 words. Each document leaves out its e weakest words (fewest shingles) and
   publishes the rest as join keys; the strongest word that two linked documents share is published by both.
   D grows with the size, so documents meet within bands of similar size, each with its own split.
-* A 256-bit parity sketch drops most false candidates, since its Hamming distance must not exceed D.
+* A 512-bit parity sketch drops most false candidates, since its Hamming distance must not exceed D.
   The rest are verified on the whole sets.
 
 Documents with equal sets are one node throughout. Large groups never turn into all their pairs: every
@@ -27,12 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludica.llm.common import Stages, read_table
+from ludica.llm.common import BROADCAST_IDS, Stages, only_ids, read_table
 from ludica.operators.components import connected_components
 
 BAND = 1.5  # largest over smallest set size within a band
 BATCH_BYTES = 1 << 20
-BROADCAST_IDS = 1_000_000  # a list of at most so many ids is sent to every executor
+PARITY_BITS = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,8 +121,8 @@ def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the shingles that hash to it, as four integers."""
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    """Bits that are each the parity of the shingles that hash to it, as integers of 64 bits."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -144,35 +144,35 @@ def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sketch, schema)
 
 
-def _only(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows whose key is in a staged list of ids; the list is broadcast only when it is short."""
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
-
-
 def _close(percent: int):
     """Whether the nodes `a` and `b` (n_shingles and bits) can reach the similarity."""
-    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(4))
+    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(PARITY_BITS // 64))
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     return (100 * small >= percent * large) & (percent * differing <= (100 - percent) * small)
 
 
 def verified(docs: DataFrame, pairs: DataFrame, stages: Stages, name: str, width: int, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose whole shingle sets reach the similarity."""
+    """The pairs (src, dst) whose whole shingle sets reach the similarity.
+
+    The sets travel as the upper 32 bits of their hashes with their exact sizes. Those bits coincide for
+    different shingles of one pair less than once in a million pairs of ordinary length.
+    """
 
     def sets(batches):
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                found = [s.view(np.int64) for s in shingle_sets(part["text"], width)]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": found})
+                found = [(len(s), np.unique((s >> np.uint64(32)).astype(np.uint32)).view(np.int32)) for s in shingle_sets(part["text"], width)]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n": [n for n, _ in found], "shingles": [s for _, s in found]})
 
     pairs = stages.keep(f"{name}-pairs", pairs)
     ids = stages.keep(f"{name}-ids", pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    held = stages.keep(f"{name}-sets", _only(docs.select("doc_id", "text"), ids).mapInPandas(sets, f"doc_id {kind}, shingles array<long>"))
-    joined = pairs.join(held.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b")), "dst")
-    joined = joined.join(held.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a")), "src")
-    common, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+    held = stages.keep(f"{name}-sets", only_ids(docs.select("doc_id", "text"), ids).mapInPandas(sets, f"doc_id {kind}, n long, shingles array<int>"))
+    few = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
+    joined = held.select(F.col("doc_id").alias("dst"), F.col("n").alias("n_b"), F.col("shingles").alias("b")).join(few, "dst")
+    joined = joined.join(held.select(F.col("doc_id").alias("src"), F.col("n").alias("n_a"), F.col("shingles").alias("a")), "src")
+    common, total = F.size(F.array_intersect("a", "b")), F.col("n_a") + F.col("n_b")
     links = stages.keep(f"{name}-links", joined.where(100 * common >= percent * (total - common)).select("src", "dst"))
     stages.release(f"{name}-sets")
     return links
@@ -191,17 +191,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     known = sketches.where("doc_id is not null and n_shingles > 0")
     nodes = stages.keep("nodes", known.groupBy("low", "high").agg(F.min("doc_id").alias("node")))
     reps = stages.keep("reps", nodes.select(F.col("node").alias("doc_id")).distinct())
-    own = _only(known, reps)
+    own = only_ids(known, reps)
     keyed = own.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
     by_key = Window.partitionBy("key").orderBy("id")
     keyed = keyed.select("key", "id", F.first("id").over(by_key).alias("head"), F.lead("id").over(by_key).alias("next"))
     shared = stages.keep("shared", keyed.where("head < id or next > id").drop("next"))
-    brief = stages.keep("brief", _only(own, shared.select(F.col("id").alias("doc_id")).distinct()).select("doc_id", "n_shingles", "bits"))
+    brief = stages.keep("brief", only_ids(own, shared.select(F.col("id").alias("doc_id")).distinct()).select("doc_id", "n_shingles", "bits"))
 
     # Every document against the smallest id that it shares a key with.
     heads = shared.groupBy("id").agg(F.min("head").alias("head")).where("head < id")
-    first = verified(docs, heads.select(F.col("head").alias("src"), F.col("id").alias("dst")), stages, "first", width, percent)
+    heads = heads.join(brief.withColumnRenamed("doc_id", "head"), "head").alias("a").join(brief.alias("b"), F.col("a.id") == F.col("b.doc_id"))
+    heads = heads.where(_close(percent)).select(F.col("a.head").alias("src"), F.col("a.id").alias("dst")).distinct()
+    first = verified(docs, heads, stages, "first", width, percent)
     ids = brief.select(F.col("doc_id").alias("node")).distinct()
+    stages.release("first-pairs")
     groups = stages.keep("groups", connected_components(ids, first))
 
     # All other pairs that share a key and are not yet in one group.

@@ -30,7 +30,7 @@ MAX_PIVOTS = 8192  # of all labels together, about; beyond it shards grow and ar
 BLOCK = 1500  # nodes of a shard in one block, about
 POOL, DEGREE, SPREAD = 48, 20, 1.2  # neighbours considered, neighbours kept, and the factor of robust pruning
 EQUAL = 1e-6  # vectors this close keep each other, so that copies of one vector stay connected
-BEAM = 24
+BEAM, WIDTH = 24, 40  # candidates of the greedy search, and neighbours it looks at
 SLACK = 0.03  # the search walks on through nodes that are this little out of range
 OVERLAPS = (4, 12)  # shards per node, in the first and the repeated search
 AUDITED = 200  # nodes that the audit compares with all others
@@ -67,11 +67,24 @@ def robust_neighbours(x: np.ndarray) -> np.ndarray:
     return kept
 
 
-def search_range(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (i < j) with a cosine of at least `least` that a graph search for every row finds."""
+def both_ways(owner: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edges and their reverses, once each, in order of the node that they start from."""
+    edges = np.unique(np.concatenate([owner * n + at, at * n + owner]))
+    return edges // n, edges % n
+
+
+def search_range(x: np.ndarray, edges: tuple[np.ndarray, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs (i < j) with a cosine of at least `least` that a search of the graph for every row finds.
+
+    The greedy phase looks at the first WIDTH neighbours of a node; expanding the range follows all edges.
+    """
     n = len(x)
     rows = np.arange(n)
-    safe = np.where(graph < 0, rows[:, None], graph)
+    owner, flat = edges
+    begin, degree = np.searchsorted(owner, rows), np.bincount(owner, minlength=n)
+    safe = np.repeat(rows[:, None], WIDTH, axis=1)
+    place = np.arange(len(owner)) - begin[owner]
+    safe[owner[place < WIDTH], place[place < WIDTH]] = flat[place < WIDTH]
     seen = np.eye(n, dtype=bool)
     medoid = int((x @ x.mean(0)).argmax())
     beam, sims = np.full((n, BEAM), medoid), np.full((n, BEAM), -2.0)
@@ -103,7 +116,10 @@ def search_range(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.nda
     while len(q):  # expand the range: neighbours of what is within it
         close = []
         for start in range(0, len(q), 20_000):
-            a, b = np.repeat(q[start : start + 20_000], safe.shape[1]), safe[at[start : start + 20_000]].ravel()
+            some = at[start : start + 20_000]
+            each = degree[some]
+            a = np.repeat(q[start : start + 20_000], each)
+            b = flat[np.repeat(begin[some] - np.cumsum(each) + each, each) + np.arange(each.sum())]
             new = np.unique((a * n + b)[~linked[a, b]])
             a, b = new // n, new % n
             linked[a, b] = True
@@ -178,13 +194,7 @@ def _search(nodes: DataFrame, least: float, overlap: int, stages: Stages) -> Dat
         owner, flat = np.repeat(np.arange(len(ids)), [len(v) for v in lists]), np.concatenate(lists)
         at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
         owner, at = owner[ids[at] == flat], at[ids[at] == flat]
-        both = np.unique(np.concatenate([owner * len(ids) + at, at * len(ids) + owner]))  # links work both ways
-        owner, at = both // len(ids), both % len(ids)
-        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        near = place < 4 * DEGREE
-        graph = np.full((len(ids), 4 * DEGREE), -1)
-        graph[owner[near], place[near]] = at[near]
-        i, j = search_range(_unit(task["vector"]), graph[:, : max(1, place.max(initial=0) + 1)], least)
+        i, j = search_range(_unit(task["vector"]), both_ways(owner, at, len(ids)), least)
         root = _roots(len(ids), i, j)
         block, homes, shard = task["block"].to_numpy(), np.stack(list(task["homes"])), task["shard"].iloc[0]
         same = homes[i][:, :, None] == homes[j][:, None, :]
