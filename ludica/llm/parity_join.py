@@ -33,6 +33,7 @@ from ludica.operators.components import connected_components
 BAND = 1.5  # largest over smallest set size within a band
 BATCH_BYTES = 1 << 20
 PARITY_BITS = 512
+WIDE_BITS = 4096  # of a second sketch, which still tells long texts apart
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,9 +121,9 @@ def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
+def parity_bits(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     """Bits that are each the parity of the shingles that hash to it, as integers of 64 bits."""
-    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -146,7 +147,7 @@ def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _close(percent: int):
     """Whether the nodes `a` and `b` (n_shingles and bits) can reach the similarity."""
-    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(PARITY_BITS // 64))
+    differing = F.aggregate(F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, d: n + d)
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     return (100 * small >= percent * large) & (percent * differing <= (100 - percent) * small)
 
@@ -162,17 +163,29 @@ def verified(docs: DataFrame, pairs: DataFrame, stages: Stages, name: str, width
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                found = [(len(s), np.unique((s >> np.uint64(32)).astype(np.uint32)).view(np.int32)) for s in shingle_sets(part["text"], width)]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n": [n for n, _ in found], "shingles": [s for _, s in found]})
+                rows = [
+                    (len(s), parity_bits(s, WIDE_BITS), np.unique((s >> np.uint64(32)).astype(np.uint32)).view(np.int32))
+                    for s in shingle_sets(part["text"], width)
+                ]
+                out = pd.DataFrame(rows, columns=["n_shingles", "bits", "shingles"])
+                out.insert(0, "doc_id", part["doc_id"].values)
+                yield out
 
     pairs = stages.keep(f"{name}-pairs", pairs)
     ids = stages.keep(f"{name}-ids", pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    held = stages.keep(f"{name}-sets", only_ids(docs.select("doc_id", "text"), ids).mapInPandas(sets, f"doc_id {kind}, n long, shingles array<int>"))
-    few = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
-    joined = held.select(F.col("doc_id").alias("dst"), F.col("n").alias("n_b"), F.col("shingles").alias("b")).join(few, "dst")
-    joined = joined.join(held.select(F.col("doc_id").alias("src"), F.col("n").alias("n_a"), F.col("shingles").alias("a")), "src")
-    common, total = F.size(F.array_intersect("a", "b")), F.col("n_a") + F.col("n_b")
+    held = only_ids(docs.select("doc_id", "text"), ids)
+    held = stages.keep(f"{name}-sets", held.mapInPandas(sets, f"doc_id {kind}, n_shingles long, bits array<long>, shingles array<int>"))
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        few = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
+        side = held.select("doc_id", "n_shingles", column)
+        right = side.alias("b").join(few, F.col("b.doc_id") == F.col("dst")).select("src", "dst", F.struct("b.*").alias("b"))
+        return right.join(side.alias("a"), F.col("a.doc_id") == F.col("src")).select("src", "dst", F.struct("a.*").alias("a"), "b")
+
+    close = stages.keep(f"{name}-close", with_both(pairs, "bits").where(_close(percent)).select("src", "dst"))
+    joined = with_both(close, "shingles")
+    common, total = F.size(F.array_intersect("a.shingles", "b.shingles")), F.col("a.n_shingles") + F.col("b.n_shingles")
     links = stages.keep(f"{name}-links", joined.where(100 * common >= percent * (total - common)).select("src", "dst"))
     stages.release(f"{name}-sets")
     return links
