@@ -27,6 +27,16 @@ def is_finite(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+DIGITS = "0123456789abcdef"
+
+
+def _prefixed_value(t: Column, base: Column) -> Column:
+    """Value of the digits after a two-letter prefix; any number of them, so nothing overflows."""
+    digits = F.split(F.lower(F.substr(t, F.lit(3))), "")
+    digit = lambda c: F.instr(F.lit(DIGITS), c) - 1
+    return F.aggregate(digits, F.lit(0.0), lambda n, c: F.when(c == "", n).otherwise(n * base + digit(c)))
+
+
 def trimmed_value(t: Column) -> Column:
     """Numeric value of already-trimmed text (may be infinite for huge exponents), else null."""
     marker = F.lower(F.substring(t, 2, 1))
@@ -34,7 +44,7 @@ def trimmed_value(t: Column) -> Column:
     return (
         F.when(t == "", F.lit(0.0))
         .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(t.rlike(PREFIXED_PATTERN), F.call_function("conv", F.substring(t, 3, 1 << 20), base, F.lit(10)).try_cast("double"))
+        .when(t.rlike(PREFIXED_PATTERN), _prefixed_value(t, base))
     )
 
 
@@ -48,10 +58,14 @@ def sql_text_number(expr: str) -> str:
     """SQL text of `text_number` applied to the SQL expression `expr` (for use inside SQL lambdas)."""
     t = sql_strip_ws(expr)
     base = f"CASE lower(substring({t}, 2, 1)) WHEN 'x' THEN 16 WHEN 'o' THEN 8 ELSE 2 END"
+    digits = (
+        f"aggregate(split(lower(substring({t}, 3)), ''), 0D, "
+        f"(n, c) -> CASE WHEN c = '' THEN n ELSE n * ({base}) + instr('{DIGITS}', c) - 1 END)"
+    )
     value = (
         f"CASE WHEN {t} = '' THEN 0D "
         f"WHEN {t} RLIKE {sql_literal(DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) "
-        f"WHEN {t} RLIKE {sql_literal(PREFIXED_PATTERN)} THEN try_cast(conv(substring({t}, 3), {base}, 10) AS DOUBLE) END"
+        f"WHEN {t} RLIKE {sql_literal(PREFIXED_PATTERN)} THEN {digits} END"
     )
     # NaN compares above infinity and null compares to nothing, so this keeps finite values only.
     return f"(CASE WHEN abs({value}) < double('infinity') THEN {value} END)"

@@ -209,8 +209,18 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/{_LOAD}{label}-{_stamp()}")
         return True
 
+    def has_load(self, name: str, label: str) -> bool:
+        """Whether the load named `label` is committed."""
+        return self._committed_with_prefix(name, f"{_LOAD}{label}-")
+
+    def read_load(self, name: str, label: str) -> DataFrame:
+        """The rows of the committed load named `label`."""
+        base = self.table_dir(name)
+        return self.spark.read.parquet(f"{base}/{self._committed(name, f'{_LOAD}{label}-')[0]}")
+
     def read_appended(self, name: str) -> DataFrame | None:
+        """All committed loads together, with every column that any of them has."""
         loads = self._committed(name, _LOAD)
         if not loads:
             return None
-        return self.spark.read.parquet(*[f"{self.table_dir(name)}/{d}" for d in loads])
+        return self.spark.read.option("mergeSchema", True).parquet(*[f"{self.table_dir(name)}/{d}" for d in loads])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludica.functions.numbers import nonzero
 from ludica.functions.tags import UNCREDITED, nonempty_or
-from ludica.functions.text import remove_ws, strip_ws
+from ludica.functions.text import strip_ws
 from ludica.operators.components import connected_components
 from ludica.operators.latest import current_games
 from ludica.sources.inputs import read_input
@@ -227,7 +227,7 @@ def flag_names(matrix: DataFrame, id_col: str = "id", line_col: str = "fileRow")
         F.array(*[F.when(strip_ws(F.col(c)) == "1", F.lit(c)) for c in name_cols]), lambda n: n.isNotNull()
     )
     rows = matrix.select(
-        remove_ws(F.col(id_col)).alias("id"),
+        strip_ws(F.col(id_col)).alias("id"),
         F.col(line_col).alias("_line"),
         ones.alias("names"),
     ).where((F.col("id") != "") & (F.size("names") > 0))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ludica.functions.histograms import histogram_total
 from ludica.functions.text import strip_ws, utc_day
 from ludica.operators.latest import latest_histograms
+from ludica.operators.salting import salted_join
 from ludica.sources.inputs import read_input
 
 RATING_COLUMNS = ["BGGId", "Username", "Rating", "ratedAt", "loggedAt"]
@@ -186,13 +187,12 @@ FROM c GROUP BY "user"
 def rater_harshness(spark: SparkSession, source_dir: str, min_games: int = 20) -> DataFrame:
     """Per user with at least `min_games` games: mean of (own rating - that game's mean rating).
 
-    The per-game means are joined back on the game id. The hot game makes that join skewed on the
-    ratings side; adaptive execution splits the oversized partition (skew join), so no task receives
-    all of its rows.
+    The per-game means are joined back on the game id. Each game's ratings are spread over several tasks
+    by user, so none receives all ratings of the most rated game.
     """
     current = current_ratings(read_ratings(spark, source_dir)).select("BGGId", "user", "Rating")
     means = current.groupBy("BGGId").agg(F.avg("Rating").alias("_gameMean"))
-    offsets = current.join(means, "BGGId").select("user", (F.col("Rating") - F.col("_gameMean")).alias("_off"))
+    offsets = salted_join(current, means, "BGGId", "user").select("user", (F.col("Rating") - F.col("_gameMean")).alias("_off"))
     per_user = offsets.groupBy("user").agg(F.count(F.lit(1)).alias("games"), F.avg("_off").alias("meanOffset"))
     return per_user.where(F.col("games") >= min_games)
 

@@ -161,17 +161,19 @@ def write_metrics_csv(rows: DataFrame, path: str) -> None:
     """One CSV file with a header in a new folder `path`; fields holding a comma, quote or line break are
     quoted, quotes doubled. An existing folder is an error, never replaced.
 
-    A single file has a single writer, so the numbered rows are range-sorted in parallel and then
-    concatenated in order by one task.
+    A single file has a single writer: one task receives the numbered rows and sorts them, spilling as needed.
+    White space around a field is part of it and is kept.
     """
     (
-        rows.orderBy("line")
+        rows.repartition(1)
+        .sortWithinPartitions("line")
         .select(*METRICS_CSV_COLUMNS)
-        .coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .option("nullValue", "")
         .csv(path)

@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the growing user rating log.
 
 The log lands as Parquet files in the catalogue folder; each job reads it with the file stream source
-in arrival order and removes repeated deliveries with watermarked state (a repeat is the same row, so
-it carries the same `loggedAt`, and its state expires once the watermark passes).
+in whatever order its files arrive. No row is too late to count. The counting jobs keep the distinct rows
+that they have counted; a repeat carries the same `loggedAt`, so a batch is compared only with the rows of
+the log days that it touches.
 
 Tables are merge-on-read: every micro-batch reduces its own rows by key and appends them as one run
 (a load folder labelled with the batch id), so a batch costs work in proportion to the batch, not to
@@ -26,20 +27,34 @@ from ludica.plans.ratings import LATE_AFTER_MICROS, RATING_COLUMNS, clean_user,
 from ludica.session import default_warehouse
 from ludica.sources.inputs import USER_RATINGS
 
-DUPLICATE_HORIZON = "1 hour"
+# The log and later parts of it, each a Parquet file or a folder of part files.
+LOG_FILES = "user_ratings{,_[0-9]*}.parquet"
 DAY_MICROS = 86_400_000_000
 
 
 def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The rating log as a stream of valid rows, repeated deliveries dropped."""
+    """The rating log as a stream of valid rows, repeated deliveries included."""
     stream = (
         spark.readStream.schema(USER_RATINGS)
-        .option("pathGlobFilter", "user_ratings*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{LOG_FILES}")
     )
-    valid = stream.where(has_user() & good_rating())
-    return valid.withWatermark("loggedAt", DUPLICATE_HORIZON).dropDuplicates(RATING_COLUMNS)
+    return stream.where(has_user() & good_rating())
+
+
+def new_rows(wh: Warehouse, name: str, batch: DataFrame, label: str) -> DataFrame:
+    """Distinct rows of a batch that no earlier batch held, kept as one load of the table `name`.
+
+    A replayed batch gets the rows that were kept for it the first time.
+    """
+    if not wh.has_load(name, label):
+        rows, known = batch.select(*RATING_COLUMNS).distinct(), wh.read_appended(name)
+        if known is not None:
+            days = [r.day for r in batch.select(utc_day("loggedAt").alias("day")).distinct().collect()]
+            touched = utc_day("loggedAt").isin([d for d in days if d is not None]) | F.col("loggedAt").isNull()
+            rows = rows.subtract(known.where(touched).select(*RATING_COLUMNS))
+        wh.append_once(name, rows, label)
+    return wh.read_load(name, label)
 
 
 def batch_label(batch_id: int) -> str:
@@ -88,7 +103,7 @@ def streaming_game_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = f"{GAME_RATINGS}_runs"
     run_stream(
         rating_stream(spark, source_dir), wh, GAME_RATINGS,
-        lambda batch, label: wh.append_once(runs, game_partials(batch), label),
+        lambda batch, label: wh.append_once(runs, game_partials(new_rows(wh, f"{GAME_RATINGS}_rows", batch, label)), label),
     )
     table = wh.overwrite(GAME_RATINGS, merge_game_partials(wh.read_appended(runs)))
     return table.select(
@@ -179,7 +194,7 @@ def streaming_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = f"{DAILY_COUNTS}_runs"
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        batch = batch.persist()
+        batch = new_rows(wh, f"{DAILY_COUNTS}_rows", batch, label).persist()
         try:
             wh.append_once(LATE_ROWS, batch.where(is_late()).select(*RATING_COLUMNS), label)
             wh.append_once(runs, day_partials(batch), label)

@@ -22,7 +22,7 @@ def _copy_dir(src: str) -> str:
     """A private copy of a catalogue folder, so each job gets its own warehouse."""
     out = tempfile.mkdtemp(prefix="ludica-cat-")
     for f in os.listdir(src):
-        shutil.copy(os.path.join(src, f), os.path.join(out, f))
+        shutil.copyfile(os.path.join(src, f), os.path.join(out, f))
     return out
 
 
