@@ -1,0 +1,190 @@
+"""Training-data operators against brute force, round trips and held-out accuracy, on small rows built here.
+
+All texts are made up for the tests.
+"""
+
+import os
+import random
+import re
+from zlib import crc32
+
+import numpy as np
+import pytest
+import tiktoken
+from pyspark.sql import functions as F
+
+import corpus_pipeline
+from ludica.llm import (
+    byte_bpe,
+    decision_list,
+    html_tree,
+    length_histogram,
+    parity_join,
+    passage_attention,
+    sequence_packing,
+    toxicity_grammar,
+    url_vocabulary,
+    vector_graph,
+)
+from ludica.llm.page_regions import example_pages
+
+WORDS = "the of and river stone light green walks under over quiet morning paper table seven north idea".split()
+INSULTS = ["idiot", "moron", "scum", "loser"]
+DOCS = "doc_id long, text string, score double, component_id long"  # the last two clash with result columns
+
+
+def prose(rng: random.Random, n: int) -> str:
+    return " ".join(rng.choice(WORDS) + str(rng.randint(0, 99)) * (rng.random() < 0.5) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    """Prose, junk, insults, copies and odd rows, with labels for all but the odd ones."""
+    rng, rows, labels = random.Random(4), [], []
+    for i in range(300):
+        text = prose(rng, rng.randint(20, 120))
+        good, toxic = i % 5 > 0, i % 7 == 0
+        if toxic:
+            text = text.replace(" ", f" {rng.choice(INSULTS)} ", 3)
+        if not good:
+            text = text.replace(" ", " ### ")
+        rows.append((i, text, 0.5, 1))
+        labels.append((i, int(good), int(toxic)))
+    rows += [(300 + i, rows[1][1] + " end" * (i % 2), None, None) for i in range(20)]
+    odd = [(400, None), (401, ""), (402, " \n\t "), (403, "word"), (None, prose(rng, 30)), (404, "x" * 50_000), (1, rows[1][1])]
+    rows += [(i, t, None, None) for i, t in odd]
+    return spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+
+
+def _set(text, width):
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+
+
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 50)])
+def test_similar_groups_match_brute_force(spark, width, percent):
+    rng, texts = random.Random(width), []
+    for _ in range(60):
+        words = prose(rng, rng.randint(1, 80)).split()
+        for _ in range(rng.randint(1, 4)):
+            texts.append(" ".join(words))
+            words[rng.randrange(len(words))] = "Changed"
+    texts += ["", None, " ", "A b", "a B"]
+    got = {r.doc_id: r for r in parity_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width, percent).collect()}
+    sets, group = [_set(t, width) for t in texts], list(range(len(texts)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
+    assert [got[i].component_id for i in range(len(texts))] == group
+
+
+def test_byte_bpe_equals_tiktoken_and_round_trips():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        bpe = byte_bpe.ByteBPE(file.read())
+    other = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    rng, letters = random.Random(1), list("aabe  \n\t's'llé!!.|#12\x1c\x85ß漢😀  ")
+    for text in ["", "a" * 30_000, "!?" * 9_000, *("".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(3000))]:
+        assert list(bpe.encode(text)) == other.encode_ordinary(text)
+        assert bpe.decode(bpe.encode(text)) == text.encode()
+    assert not bpe.encode(None)
+
+
+def test_length_histogram_answers_every_limit(spark):
+    lengths = [0, 0, 3, 3, 7, 1500, 2049, 2049]
+    rows = length_histogram.length_histogram(spark.createDataFrame([(n,) for n in lengths], "length long")).collect()
+    assert sorted(r.length for r in rows) == sorted(set(lengths))
+    for r in rows:
+        assert r.n_longer == sum(n > r.length for n in lengths)
+        assert r.truncated_tokens == sum(min(n, r.length) for n in lengths)
+        assert r.share_within == pytest.approx(sum(n <= r.length for n in lengths) / len(lengths))
+
+
+def test_packing_is_gapless_and_whole(spark, corpus):
+    vocabulary = byte_bpe.load_vocabulary(spark, "word_bpe_49k.json")
+    rows = sequence_packing.pack_documents(corpus[0], vocabulary, capacity=64).toPandas()
+    assert len(rows[rows.piece == 0]) == corpus[0].count()
+    for _, bin_ in rows.sort_values("offset").groupby("sequence_id"):
+        assert list(bin_.offset) == [0, *bin_.length.cumsum()[:-1]] and bin_.length.sum() <= 64
+    assert rows.sequence_id.nunique() <= 1.05 * rows.length.sum() / 64 + 1
+    empty = rows[rows.doc_id == 400].iloc[0]
+    assert empty.length == 1 and empty.ids_crc32 == crc32((1).to_bytes(4, "little"))
+    assert sequence_packing.pack_documents(corpus[0].limit(0), vocabulary).isEmpty()
+
+
+def test_text_statistics_match_brute_force(corpus):
+    docs = corpus[0].where("doc_id is not null").union(corpus[0].limit(1).selectExpr("999L", "'a b c d e\nx a b c d e\n\n a\n a'", "score", "component_id"))
+    for r in decision_list.text_statistics(docs).collect():
+        words, covered = re.findall(r"[^\x20\x09-\x0D]+", r.text or ""), set()
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        for i, w in enumerate(windows):
+            covered |= set(range(i, i + 5)) if windows.count(w) > 1 else set()
+        lines = [x for x in (r.text or "").split("\n") if x.strip()]
+        assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)))
+
+
+def test_learnt_rules_keep_good_and_reject_bad(corpus):
+    rules = decision_list.train(*corpus)
+    judged = decision_list.judge_documents(corpus[0], rules).join(corpus[1], "doc_id").where("not base_failed")
+    assert rules and judged.where("kept != (quality = 1)").count() <= 3
+
+
+@pytest.mark.parametrize("module, label", [(passage_attention, "quality"), (toxicity_grammar, "toxic")])
+def test_scores_hold_on_unseen_documents(corpus, module, label):
+    docs, labels = corpus
+    model = module.train(docs, labels.where("doc_id % 3 > 0"))
+    seen = docs.select("doc_id", module.scorer(model)("text").alias("p")).cache()
+    assert seen.where("p is null or p < 0 or p > 1").isEmpty() and seen.count() == docs.count()
+    unseen = seen.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    assert unseen.where((F.col("p") >= 0.3) != (F.col(label) == 1)).count() <= 0.05 * unseen.count()
+    assert module.train(docs, labels.limit(0)).score([None, "", "a"]).shape == (3,)
+
+
+def test_vector_links_match_brute_force(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(150, 16))
+    x = np.concatenate([base, base[:60] + 0.15 * rng.normal(size=(60, 16)), base[:9], np.repeat(base[:1], 70, 0) + 0.05 * rng.normal(size=(70, 16))]).astype("f4")
+    rows = [(i, v.tolist(), i % 2 if i < 150 else (i - 150) % 2) for i, v in enumerate(x)]
+    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16]
+    rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, x[0].tolist(), None)]
+    got = {r.vec_id: r for r in vector_graph.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    labels = np.array([r[2] for r in rows[: len(x)]])
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
+    assert [got[i].n_links for i in range(len(x))] == list(linked.sum(1) - 1)
+    assert all(got[i].n_links == 0 and got[i].kept for i in (1000, 1001, 1002, 1003, 1004, 2000))
+
+
+def test_url_rules_and_vocabulary(spark):
+    cases = {
+        "http://a.ORG/x": ("org/", "allow"), "https://m.example.org/es/4?q": ("example.org/es/", "block"), "http://x.com/de/": ("com/de/", "block"),
+        "http://casino-win.net/a": (None, "block"), "http://casinova.net/a": (None, "allow"), "http://free.net/": (None, "allow"),
+        "http://free-bets.net/": (None, "block"), "a.org/x": (None, "allow"), None: (None, "allow"), "http://b.org": (None, "allow"),
+    }
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_vocabulary.judge_urls(pages).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_main_text_on_unseen_pages():
+    model, wrong, blocks = html_tree.train(example_pages()), 0, 0
+    for html in example_pages(40, seed=9):
+        page = html_tree.parse(html)
+        for text, label, odds in zip(page.texts, page.labels, model.messages(page)[0]):
+            blocks += text is not None
+            wrong += text is not None and (odds >= 0) != label
+    assert wrong <= 0.04 * blocks
+    page = "<nav><a href=x>Home</a></nav><article><h1>A &amp; b</h1><p>One\n two<br>three<p>Ok.</article><footer>c</footer>"
+    assert model.main_text(page) == "A & b\n\nOne two three\n\nOk." and model.main_text(None) == ""
+
+
+def test_pipeline_keeps_clean_documents_once(spark, corpus, scratch):
+    docs, labels = corpus
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, scratch).select("doc_id").collect()}
+    clean = {r.doc_id for r in labels.where("quality = 1 and toxic = 0").collect()}
+    assert len(clean - packed) <= 5 and len(packed & set(range(300, 320))) == 0
+    assert len(packed & {r.doc_id for r in labels.where("quality = 0 or toxic = 1").collect()}) <= 5
