@@ -1,19 +1,29 @@
 """Token ids from a `tokenizers` vocabulary, remembering the chunks between white space that repeat.
 
 The split patterns of these vocabularies never let a token cross the end of a chunk, so the ids of a text
-are the ids of its chunks in a row. Each worker keeps the ids of the chunks it has seen as bytes.
+are the ids of its chunks in a row. Each worker keeps the ids of the first chunks it sees, which the frequent
+ones are among, as bytes. Where the vocabulary ignores case and white space, a new chunk of Latin letters is
+put together from its words and marks, which repeat more often than whole chunks.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import sys
+from array import array
 from functools import lru_cache
 
+import regex
+
 from ludica.llm.byte_bpe import CHUNKS, SPACE
 from ludica.llm.common import pieces
 
 WORDS = re.compile(rf"[^{SPACE}]+")  # for vocabularies that drop white space
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 300_000
+CACHED_WORDS = 400_000
+PLAIN = "\u0130"  # letters below it have no second form and one lower case, wherever they stand
+LITTLE = sys.byteorder == "little"
 WORD_BYTES = 4  # every id is a little-endian unsigned 32-bit integer
 
 
@@ -27,13 +37,28 @@ class LibraryTokens(dict):
         self.library = Tokenizer.from_buffer(vocabulary)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         self.chunks = CHUNKS if keeps_space else WORDS
+        self.words: dict[str, bytes] = {}
+        split = json.loads(vocabulary)["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        self.split = None if keeps_space else regex.compile(split["pattern"]["Regex"])
+
+    def _library(self, text: str) -> bytes:
+        ids = self.library.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes() if LITTLE else b"".join([i.to_bytes(WORD_BYTES, "little") for i in ids])
+
+    def _word(self, word: str) -> bytes:
+        out = self.words.get(word)
+        if out is None:
+            out = self._library(word)
+            if len(self.words) < CACHED_WORDS and len(word) <= 64:
+                self.words[word] = out
+        return out
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.library.encode(chunk, add_special_tokens=False).ids
-        out = b"".join([i.to_bytes(WORD_BYTES, "little") for i in ids])
-        if len(chunk) <= 64:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
+        if self.split and max(chunk) < PLAIN:
+            out = b"".join(map(self._word, self.split.findall(chunk.lower())))
+        else:
+            out = self._library(chunk)
+        if len(self) < CACHED_CHUNKS and len(chunk) <= 64:
             self[chunk] = out
         return out
 
