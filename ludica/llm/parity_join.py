@@ -31,7 +31,7 @@ from ludica.llm.common import BROADCAST_IDS, Stages, only_ids, read_table
 from ludica.operators.components import connected_components
 
 BAND = 1.5  # largest over smallest set size within a band
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 PARITY_BITS = 512
 WIDE_BITS = 4096  # of a second sketch, which still tells long texts apart
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -66,7 +66,7 @@ def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     starts = np.flatnonzero(inside == 1)
     if not len(starts):
         return [np.zeros(0, np.uint64)] * len(texts)
-    powers, inverse = (p[: len(values)] for p in _powers(1 << max(21, (len(values) - 1).bit_length())))
+    powers, inverse = (p[: len(values)] for p in _powers(1 << max(19, (len(values) - 1).bit_length())))
     hashes = _mix(np.add.reduceat(values * powers, starts) * inverse[starts])
     ends = np.cumsum([len(t) + 1 for t in texts])
     return np.split(hashes, np.searchsorted(starts, ends[:-1]))
@@ -132,13 +132,14 @@ def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sketch(batches):
         for batch in batches:
-            rows = []
-            for s in shingle_sets(batch["text"], width):
-                low, high = np.frombuffer(blake2b(s.tobytes(), digest_size=16).digest(), np.int64)
-                rows.append((len(s), low, high, parity_bits(s), join_keys(s, percent)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "low", "high", "bits", "keys"])
-            out.insert(0, "doc_id", batch["doc_id"].values)
-            yield out
+            for at in range(0, len(batch), 500):
+                part, rows = batch.iloc[at : at + 500], []
+                for s in shingle_sets(part["text"], width):
+                    low, high = np.frombuffer(blake2b(s.tobytes(), digest_size=16).digest(), np.int64)
+                    rows.append((len(s), low, high, parity_bits(s), join_keys(s, percent)))
+                out = pd.DataFrame(rows, columns=["n_shingles", "low", "high", "bits", "keys"])
+                out.insert(0, "doc_id", part["doc_id"].values)
+                yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_shingles long, low long, high long, bits array<long>, keys array<long>"

@@ -26,7 +26,7 @@ from ludica.llm.common import held_out, labelled_sample, pieces, prior_shift, re
 PASSAGE_WORDS = 64
 SAMPLE_ROWS = 2000  # labelled documents of each class that the model is fitted on, at most
 SAMPLE_PASSAGES = 200  # longer documents are left out of the fitting sample
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 _SPACE, _UPPER, _LOWER, _DIGIT, _STOP, _LOUD, _BAR, _SYMBOL = range(8)
 
