@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from ludica.plans import catalogue, credits, games, ratings, runlog, summaries
+from ludica.plans import catalogue, credits, games, ratings, runlog, summaries, vintages
 from ludica.sources import export, loads
 from ludica.streaming import ratings as streaming
 
-_MODULES = (catalogue, credits, games, ratings, runlog, summaries, export, loads, streaming)
+_MODULES = (catalogue, credits, games, ratings, runlog, summaries, export, loads, streaming, vintages)
 
 JOB_NAMES = {
     catalogue: ["top_mechanics", "most_themed", "theme_buckets", "top_pairs", "yearly_averages", "best_per_year",
@@ -17,7 +17,7 @@ JOB_NAMES = {
               "tokenize_credit_lines", "read_flag_matrices"],
     ratings: ["latest_user_ratings", "game_stats_from_ratings", "histogram_from_ratings", "histogram_drift",
               "user_activity", "rater_harshness", "daily_rating_volume", "bayes_average_from_ratings",
-              "late_rating_report", "approx_distinct_raters", "approx_rating_quantiles"],
+              "late_rating_report", "approx_distinct_raters", "approx_rating_quantiles", "game_rating_trend"],
     runlog: ["compare_variants", "overall_max_latency", "latency_min_max_pivot", "median_latency_per_query",
              "export_metrics_csv"],
     export: ["resolve_export_aliases", "detect_export_mechanics", "duplicate_game_report", "export_docs_disagreement"],
@@ -27,6 +27,7 @@ JOB_NAMES = {
                 "build_yearly_stats", "build_rank_cache", "refresh_all_summaries", "served_mechanics",
                 "served_themes", "served_pairs", "served_years", "served_ranks"],
     streaming: ["streaming_game_ratings", "streaming_latest_ratings", "streaming_daily_counts"],
+    vintages: ["resolve_dump_aliases", "combine_dumps"],
 }
 
 JOBS = {name: getattr(module, name) for module, names in JOB_NAMES.items() for name in names}

@@ -4,7 +4,7 @@ The log is skewed: one game holds about a tenth of all rows and popularity falls
 Every job here therefore groups on keys that include the user where it can, relies on partial
 (map-side) aggregation before each shuffle, and never gathers one game's rows into a single task:
 per-game statistics are sums and counts, merged partially; quantiles use the mergeable
-`percentile_approx` sketch; distinct raters use HyperLogLog++.
+`percentile_approx` sketch; distinct raters are counted after removing repeats of (game, user).
 
 Cleaning rules shared by all jobs:
 
@@ -18,7 +18,7 @@ Cleaning rules shared by all jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludica.functions.histograms import histogram_total
@@ -278,14 +278,53 @@ FROM d GROUP BY day
 """
 
 
-def approx_distinct_raters(spark: SparkSession, source_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct raters per game with HyperLogLog++ sketches merged across tasks."""
+def approx_distinct_raters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raters per game, exactly: pairs of game and user are made distinct, then counted.
+
+    Both steps aggregate partially, so neither a popular game nor a great number of games with few
+    raters needs more memory than its rows.
+    """
     valid = read_ratings(spark, source_dir).where(has_user() & good_rating())
-    return valid.groupBy("BGGId").agg(
-        F.approx_count_distinct(clean_user(), rsd=relative_error).alias("raters")
+    return valid.select("BGGId", clean_user().alias("user")).distinct().groupBy("BGGId").agg(F.count("*").alias("raters"))
+
+
+APPROX_DISTINCT_RATERS_SQL = f"""
+SELECT BGGId, count(DISTINCT "user") AS raters FROM ({VALID_RATINGS_SQL}) GROUP BY BGGId
+"""
+
+
+def game_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game and month: ratings and their mean, the month before, and the running total and mean.
+
+    Ratings are summed per month first, so the running figures need only a game's months in one place.
+    """
+    month = F.trunc(utc_day("ratedAt"), "month")
+    months = valid_rows(read_ratings(spark, source_dir)).groupBy("BGGId", month.alias("month")).agg(
+        F.count("*").alias("ratings"), F.sum("Rating").alias("_sum")
+    )
+    order = Window.partitionBy("BGGId").orderBy("month")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    mean, total = F.col("_sum") / F.col("ratings"), F.sum("ratings").over(so_far)
+    return months.select(
+        "BGGId",
+        "month",
+        "ratings",
+        mean.alias("meanRating"),
+        F.lag(mean).over(order).alias("previousMean"),
+        total.alias("totalRatings"),
+        (F.sum("_sum").over(so_far) / total).alias("runningMean"),
     )
 
 
+GAME_RATING_TREND_SQL = f"""
+WITH m AS (SELECT BGGId, CAST(date_trunc('month', ratedAt AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS ratings,
+                  avg(Rating) AS meanRating, sum(Rating) AS s FROM ({VALID_RATINGS_SQL}) GROUP BY ALL)
+SELECT BGGId, month, ratings, meanRating, lag(meanRating) OVER w AS previousMean,
+       CAST(sum(ratings) OVER w AS BIGINT) AS totalRatings, sum(s) OVER w / sum(ratings) OVER w AS runningMean
+FROM m WINDOW w AS (PARTITION BY BGGId ORDER BY month)
+"""
+
+
 def approx_rating_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Exact rater count and approximate quartiles of each game's current ratings.
 

@@ -117,11 +117,19 @@ FROM run_log GROUP BY queryId, datasetVersion
 
 
 def median_latency_per_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per (query, variant): runs with a time and the exact median time (mean of the middle two when even)."""
-    runs = read_runs(spark, source_dir)
-    return runs.groupBy("queryId", "variant").agg(
-        F.count("ms").alias("runs"), F.median("ms").alias("medianMs")
-    )
+    """Per (query, variant): runs with a time and the exact median time (mean of the middle two when even).
+
+    Times are numbered in one parallel sort and the middle lines of each group looked up, so no task holds
+    a group's times.
+    """
+    runs = read_runs(spark, source_dir).select("queryId", "variant", "ms")
+    keys = [F.col("queryId"), F.col("variant")]
+    lines = number_rows(runs, [*keys, F.col("ms").asc_nulls_last()], "line")
+    groups = lines.groupBy(*keys).agg(F.count("ms").alias("runs"), F.min("line").alias("_first"))
+    middle = F.expr("array(_first + greatest(runs - 1, 0) div 2, _first + runs div 2)")
+    wanted = groups.select(*keys, "runs", F.explode(middle).alias("line"))
+    found = wanted.join(lines.select("line", "ms"), "line", "left")
+    return found.groupBy(*keys, "runs").agg(F.avg(F.when(F.col("runs") > 0, F.col("ms"))).alias("medianMs"))
 
 
 MEDIAN_LATENCY_PER_QUERY_SQL = """

@@ -10,6 +10,8 @@ import duckdb
 
 TABLES = [
     "game_docs",
+    "game_docs_old",
+    "game_docs_new",
     "game_export",
     "rating_histograms",
     "designer_links",
@@ -37,12 +39,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):  # a struct, which DuckDB returns as a dictionary
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if hasattr(v, "is_finite") and not isinstance(v, float):  # Decimal

@@ -50,6 +50,8 @@ def odd_dir():
 # copy keeps one row of each tie, so both engines pick the same current copy.
 _TIE_FREE = {
     "game_docs": "QUALIFY row_number() OVER (PARTITION BY bggId, exportedAt, numRatings ORDER BY name) = 1",
+    "game_docs_old": "QUALIFY row_number() OVER (PARTITION BY bggId, exportedAt, usersRated ORDER BY name) = 1",
+    "game_docs_new": "QUALIFY row_number() OVER (PARTITION BY bggId, exportedAt, numRatings ORDER BY name) = 1",
     "rating_histograms": "QUALIFY row_number() OVER (PARTITION BY gameId, exportedAt, "
     "list_sum(map_values(distribution)) ORDER BY cardinality(distribution)) = 1",
 }
