@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from ludica.llm.byte_bpe import load_vocabulary
 from ludica.llm.common import read_table
-from ludica.llm.library_tokens import library_tokens
+from ludica.llm.library_tokens import rank_tokens
 
 BLOCK = 1024  # neighbouring lengths summed in one task
 
 
-def encoded_lengths(docs: DataFrame, vocabulary, keeps_space: bool = True) -> DataFrame:
+def encoded_lengths(docs: DataFrame, vocabulary) -> DataFrame:
     """`length` of every document in tokens; null and empty texts have length 0."""
 
     def measure(batches):
-        tokens = library_tokens(vocabulary.value, keeps_space)
+        tokens = rank_tokens(vocabulary.value)
         for batch in batches:
             yield pd.DataFrame({"length": [tokens.count(t) for t in batch["text"]]})
 
@@ -64,5 +64,5 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length histogram of all documents under the 50k byte-level vocabulary."""
-    vocabulary = load_vocabulary(spark, "byte_bpe_50k.json")
+    vocabulary = load_vocabulary(spark, "byte_bpe_50k.tiktoken")
     return length_histogram(encoded_lengths(read_table(spark, source_dir, "documents"), vocabulary))

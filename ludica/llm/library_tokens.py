@@ -1,80 +1,137 @@
-"""Token ids from a `tokenizers` vocabulary, remembering the chunks between white space that repeat.
+"""Token ids of whole texts by two kinds of public vocabulary files, encoded by the libraries' merging code.
 
-The split patterns of these vocabularies never let a token cross the end of a chunk, so the ids of a text
-are the ids of its chunks in a row. Each worker keeps the ids of the first chunks it sees, which the frequent
-ones are among, as bytes. Where the vocabulary ignores case and white space, a new chunk of Latin letters is
-put together from its words and marks, which repeat more often than whole chunks.
+`RankTokens` reads a byte-level rank file. `WordTokens` reads a `tokenizers` file of the kind that ignores
+case and white space and marks the ends of words. Merging its words through the `tokenizers` library takes
+most of the time, so words of Latin letters are merged by `tiktoken` instead, with the same merges: a capital
+letter, which lower-cased text never holds, stands for the end of a word.
 """
 
 from __future__ import annotations
 
+import base64
 import json
 import re
-import sys
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
-import regex
+import numpy as np
 
-from ludica.llm.byte_bpe import CHUNKS, SPACE
-from ludica.llm.common import pieces
+from ludica.llm.byte_bpe import PATTERN, SPACE, codec
+from ludica.llm.common import PIECE_CHARS
 
-WORDS = re.compile(rf"[^{SPACE}]+")  # for vocabularies that drop white space
-CACHED_CHUNKS = 300_000
-CACHED_WORDS = 400_000
+WORDS = re.compile(rf"[^{SPACE}]+")
+GAP = re.compile(rf"[{SPACE}]")
+LONG_GAP = re.compile(rf"[{SPACE}]{{10000}}")  # the split pattern cannot look ahead over much longer ones
 PLAIN = "\u0130"  # letters below it have no second form and one lower case, wherever they stand
-LITTLE = sys.byteorder == "little"
+CACHED_CHARS = 4_000_000  # total length of the chunks that a worker remembers
+WORD_END = "</w>"
+END = "Z"
 WORD_BYTES = 4  # every id is a little-endian unsigned 32-bit integer
 
 
-class LibraryTokens(dict):
-    """Chunk -> bytes of its ids; a chunk not seen before is encoded by the library."""
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
-    def __init__(self, vocabulary: bytes, keeps_space: bool):
-        super().__init__()
+
+def plain_pattern(pattern: str) -> re.Pattern:
+    """A split pattern whose classes of letters, digits and white space are spelled out below `PLAIN`."""
+    letters = "".join(c for c in map(chr, range(ord(PLAIN))) if c.isalpha())
+    digits = "".join(c for c in map(chr, range(ord(PLAIN))) if c.isnumeric())
+    return re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", digits).replace(r"\s", r"\t-\r \x85\xa0"))
+
+
+def whole_words(text: str) -> Iterator[str]:
+    """Slices of a long text that end at white space, so that no word is cut."""
+    start = 0
+    while len(text) - start > PIECE_CHARS and (gap := GAP.search(text, start + PIECE_CHARS)):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
+
+
+class WordTokens:
+    """Encoder of a vocabulary that ignores case and white space.
+
+    The ids of a text are those of its chunks between white space in a row. Chunks that repeat are remembered;
+    the new ones of a text are encoded together, with a space between them, whose id then tells them apart.
+    """
+
+    def __init__(self, vocabulary: bytes):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(vocabulary)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.chunks = CHUNKS if keeps_space else WORDS
-        self.words: dict[str, bytes] = {}
-        split = json.loads(vocabulary)["pre_tokenizer"].get("pretokenizers", [{}])[0]
-        self.split = None if keeps_space else regex.compile(split["pattern"]["Regex"])
-
-    def _library(self, text: str) -> bytes:
-        ids = self.library.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes() if LITTLE else b"".join([i.to_bytes(WORD_BYTES, "little") for i in ids])
-
-    def _word(self, word: str) -> bytes:
-        out = self.words.get(word)
-        if out is None:
-            out = self._library(word)
-            if len(self.words) < CACHED_WORDS and len(word) <= 64:
-                self.words[word] = out
-        return out
-
-    def __missing__(self, chunk: str) -> bytes:
-        if self.split and max(chunk) < PLAIN:
-            out = b"".join(map(self._word, self.split.findall(chunk.lower())))
-        else:
-            out = self._library(chunk)
-        if len(self) < CACHED_CHUNKS and len(chunk) <= 64:
-            self[chunk] = out
-        return out
+        rules = json.loads(vocabulary)
+        self.split = plain_pattern(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
+        letters, ranks = byte_letters(), {}
+        for token, rank in rules["model"]["vocab"].items():
+            closed = len(token) > len(WORD_END) and token.endswith(WORD_END)
+            body = token.removesuffix(WORD_END) if closed else token
+            ranks[bytes(map(letters.__getitem__, body)) + END.encode() * closed] = rank
+        self.merge = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
+        self.space = ranks[b" " + END.encode()]
+        self.seen: dict[str, bytes] = {}
+        self.room = CACHED_CHARS
+
+    def _learn(self, chunks: list[str]) -> None:
+        plain = [chunk for chunk in chunks if max(chunk) < PLAIN]
+        if plain:
+            words = self.split.findall(" ".join(plain).lower())
+            ids = np.array(self.merge.encode_ordinary(END.join(words) + END), dtype="<u4")
+            ends = [*(np.flatnonzero(ids == self.space) * WORD_BYTES).tolist(), len(ids) * WORD_BYTES]
+            data, start = ids.tobytes(), 0
+            for chunk, end in zip(plain, ends, strict=True):
+                self.seen[chunk] = data[start:end]
+                start = end + WORD_BYTES
+        for chunk in chunks if len(plain) < len(chunks) else ():
+            if chunk not in self.seen:
+                self.seen[chunk] = np.array(self.library.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as bytes; a null text has none."""
-        return b"".join([b"".join(map(self.__getitem__, self.chunks.findall(p))) for p in self.parts(text)])
+        out = []
+        for part in whole_words(text or ""):
+            if self.room < 0:
+                self.seen.clear()
+                self.room = CACHED_CHARS
+            chunks = WORDS.findall(part)
+            ids = list(map(self.seen.get, chunks))
+            if None in ids:
+                new = list(dict.fromkeys(chunk for chunk, known in zip(chunks, ids) if known is None))
+                self._learn(new)
+                self.room -= sum(map(len, new))
+                ids = [self.seen[chunk] if known is None else known for chunk, known in zip(chunks, ids)]
+            out.extend(ids)
+        return b"".join(out)
+
+
+class RankTokens:
+    """Counter of tokens under a byte-level rank file."""
+
+    def __init__(self, vocabulary: bytes):
+        import tiktoken
+
+        self.vocabulary = vocabulary
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.merge = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def count(self, text: str | None) -> int:
-        return sum(sum(map(len, map(self.__getitem__, self.chunks.findall(p)))) for p in self.parts(text)) // WORD_BYTES
+        if LONG_GAP.search(text or ""):
+            return len(codec(self.vocabulary).encode(text))
+        return len(self.merge.encode_ordinary(text or ""))
 
-    def parts(self, text: str | None):
-        """Slices that end in a word where white space is dropped; else the text, whose white space binds to what follows."""
-        return pieces(text) if self.chunks is WORDS and " " in (text or "") else [text or ""]
+
+@lru_cache(maxsize=2)
+def word_tokens(vocabulary: bytes) -> WordTokens:
+    """One encoder per worker and vocabulary."""
+    return WordTokens(vocabulary)
 
 
 @lru_cache(maxsize=2)
-def library_tokens(vocabulary: bytes, keeps_space: bool) -> LibraryTokens:
-    """One tokenizer per worker and vocabulary, with all that it remembers."""
-    return LibraryTokens(vocabulary, keeps_space)
+def rank_tokens(vocabulary: bytes) -> RankTokens:
+    """One counter per worker and vocabulary."""
+    return RankTokens(vocabulary)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ludica.llm.byte_bpe import load_vocabulary
 from ludica.llm.common import Stages, read_table
-from ludica.llm.library_tokens import WORD_BYTES, library_tokens
+from ludica.llm.library_tokens import WORD_BYTES, word_tokens
 
 CAPACITY = 4096
 END = (1).to_bytes(WORD_BYTES, "little")  # closes every document
@@ -103,7 +103,7 @@ def document_pieces(docs: DataFrame, vocabulary, capacity: int = CAPACITY) -> Da
     step = capacity * WORD_BYTES
 
     def cut(batches):
-        tokens = library_tokens(vocabulary.value, False)
+        tokens = word_tokens(vocabulary.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

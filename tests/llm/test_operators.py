@@ -11,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -19,6 +20,7 @@ from ludica.llm import (
     decision_list,
     html_tree,
     length_histogram,
+    library_tokens,
     parity_join,
     passage_attention,
     sequence_packing,
@@ -92,6 +94,27 @@ def test_byte_bpe_equals_tiktoken_and_round_trips():
     assert not bpe.encode(None)
 
 
+def test_word_tokens_equal_the_library(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        vocabulary = file.read()
+    library, tokens = Tokenizer.from_buffer(vocabulary), library_tokens.WordTokens(vocabulary)
+    library.encode_special_tokens = True
+    rng, letters = random.Random(1), list("aabeZz  \n\t's'llÉ!!.|#12\x1c\x1f\x85\xa0ßµªº²¼漢İΣς\u0301😀  ")
+    known = [token.replace("</w>", "") for token in library.get_vocab()]
+    texts = ["", " ", "a" * 30_000, "<|endoftext|> Z", " ".join(known), *("".join(rng.choices(known, k=3)) for _ in range(3000))]
+    monkeypatch.setattr(library_tokens, "PIECE_CHARS", 30)
+    for text in [*texts, *("".join(rng.choices(letters, k=rng.randint(1, 90))) for _ in range(3000))]:
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:99]
+    assert not tokens.encode(None)
+
+
+def test_token_counts_equal_the_encoding():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        tokens = library_tokens.RankTokens(file.read())
+    for text, n in {"": 0, None: 0, "a b": 2, "a" + " " * 1_000_000 + "b": None}.items():
+        assert tokens.count(text) == (len(byte_bpe.codec(tokens.vocabulary).encode(text)) if n is None else n)
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 0, 3, 3, 7, 1500, 2049, 2049]
     rows = length_histogram.length_histogram(spark.createDataFrame([(n,) for n in lengths], "length long")).collect()
