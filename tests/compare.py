@@ -14,6 +14,7 @@ TABLES = [
     "game_docs_new",
     "game_export",
     "rating_histograms",
+    "histogram_wide",
     "designer_links",
     "publisher_links",
     "designer_flags",

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from ludica.plans.vintages import latest_of_dumps, resolve_games
+from ludica.plans.vintages import latest_of_dumps, resolve_games, versions_of_games
+from ludica.plans.wide_histograms import COUNTS, fold_histograms
 
 T0, T1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
 
@@ -32,3 +33,25 @@ def test_latest_copy_then_later_dump_then_more_ratings(spark):
     new = spark.createDataFrame([(1, 3, "a", T0), (2, 99, "b", T0)], "bggId long, numRatings long, extra string, exportedAt timestamp")
     got = {r.bggId: (r.dump, r.usersRated, r.numRatings, r.extra) for r in latest_of_dumps({"old": old, "new": new}).collect()}
     assert got == {1: ("new", None, 3, "a"), 2: ("old", 50, None, None), 3: ("old", 2, None, None)}
+
+
+def test_versions_start_where_figures_change(spark):
+    schema = "bggId long, exportedAt timestamp, avgRating double, bayesAvg double, numOwned long, numRatings long"
+    days = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    old = [(1, days[0], 7.0, None, 5, 9), (1, days[0], 7.0, None, 5, 9), (1, days[1], 7.0, None, 5, 9), (1, days[2], 8.0, None, 5, 9)]
+    new = [(1, days[3], 7.0, None, 5, 9), (1, days[2], 6.0, None, 5, None), (2, days[4], None, None, None, None)]
+    rows = versions_of_games([spark.createDataFrame(part, schema) for part in (old, new)]).collect()
+    assert sorted((r.bggId, r.version, r.validFrom, r.validTo, r.avgRating) for r in rows) == [
+        (1, 1, days[0], days[2], 7.0),
+        (1, 2, days[2], days[3], 8.0),
+        (1, 3, days[3], None, 7.0),
+        (2, 1, days[4], None, None),
+    ]
+
+
+def test_wide_histograms_keep_zeros_and_skip_text(spark):
+    schema = "BGGId long, " + ", ".join(f"{c} string" for c in COUNTS) + ", total_ratings string, fileRow long"
+    blank = [None] * 9
+    rows = [(1, "5", *blank, "5", 1), (1, " 0", "n/a", "", *[None] * 4, "12.0", None, "0x4", "99", 2), (2, "n/a", *blank, None, 1), (3, "0", *blank, "0", 1)]
+    got = {r.BGGId: (r.distribution, r.votes, r.pctGE8, r.ratingsTotal) for r in fold_histograms(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: ({"1": 0.0, "8": 12.0, "10": 4.0}, 16.0, 100.0, 116.0), 2: ({}, None, None, 2.0), 3: ({"1": 0.0}, 0.0, None, 3.0)}
