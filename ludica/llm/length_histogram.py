@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludica.llm.byte_bpe import load_vocabulary
-from ludica.llm.common import read_table
+from ludica.llm.common import Stages, read_table
 from ludica.llm.library_tokens import rank_tokens
 
-BLOCK = 1024  # neighbouring lengths summed in one task
+BLOCK = 128  # neighbouring lengths summed in one task
 
 
 def encoded_lengths(docs: DataFrame, vocabulary) -> DataFrame:
@@ -35,9 +35,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     n_longer: documents above the limit; truncated_tokens: tokens kept when they are cut to the limit;
     share_within: documents at or below it, so the quantile q is the smallest length with share_within >= q.
-    An empty corpus gives no rows.
+    An empty corpus gives no rows. The counts are written once and reread, so no text is encoded twice.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("n_docs"))
+    counts = Stages(lengths.sparkSession).keep("lengths", lengths.groupBy("length").agg(F.count("*").alias("n_docs")))
     counts = counts.withColumns({"block": F.floor(F.col("length") / BLOCK), "n_tokens": F.col("length") * F.col("n_docs")})
     sums = [F.sum("n_docs").alias("block_docs"), F.sum("n_tokens").alias("block_tokens")]
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
