@@ -5,7 +5,8 @@ overlap. Each shard builds a flat graph: every node keeps a few diverse near nei
 pruning. The adjacency lists of a node from all its shards are united. Each shard then searches the united
 graph for all its nodes at once: greedily from the medoid, then expanding through everything within range.
 Found pairs are verified in double precision, and a brute-force audit on some nodes measures the recall; if
-it is too low, the search is repeated with more overlap.
+it is too low, the search is repeated with more overlap. Groups of many thousand near-equal vectors have more
+pivots than any overlap covers. If the audit still misses links, all nodes that can link are compared.
 
 A task holds at most two blocks of one shard. It returns one row per node, not its pairs: the number of
 links and the smallest node reachable. A pair that several shards see is counted in the first of them.
@@ -35,6 +36,9 @@ SLACK = 0.03  # the search walks on through nodes that are this little out of ra
 OVERLAPS = (4, 12)  # shards per node, in the first and the repeated search
 AUDITED = 200  # nodes that the audit compares with all others
 LEAST_RECALL = 0.99
+PART = 1 << 20  # vector components on either side of a task that compares all, about
+MAX_CELLS = 512  # of a label, when all are compared; beyond it cells grow and are worked on in parts
+ROUNDING = 1e-5  # more than single precision adds to or takes from a cosine
 
 
 def _unit(vectors) -> np.ndarray:
@@ -146,17 +150,21 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _pivots(nodes: DataFrame, rates: DataFrame) -> dict[str, np.ndarray]:
+    """Unit vectors of a random share of the nodes of each space in `rates` (space, rate)."""
+    draw = F.pmod(F.xxhash64("node", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
+    pivots: dict[str, list] = {}
+    for r in nodes.join(rates, "space").where(draw < F.col("rate")).select("space", "node", "vector").orderBy("node").collect():
+        pivots.setdefault(r["space"], []).append(r["vector"])
+    return {space: _unit(v).astype(np.float32) for space, v in pivots.items()}
+
+
 def _dealt(nodes: DataFrame, overlap: int, stages: Stages) -> DataFrame:
     """Rows of the tasks: every node once for each block pair of each of its shards."""
     sizes = nodes.groupBy("space").agg(F.count("*").alias("n"))
     total = nodes.count()
     wanted = F.least(F.col("n") / SHARD, F.col("n") * MAX_PIVOTS / F.lit(max(total, 1)))
-    draw = F.pmod(F.xxhash64("node", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
-    large = sizes.where(f"n > {2 * SHARD}").select("space", (wanted / F.col("n")).alias("rate"))
-    pivots: dict[str, list] = {}
-    for r in nodes.join(large, "space").where(draw < F.col("rate")).select("space", "node", "vector").orderBy("node").collect():
-        pivots.setdefault(r["space"], []).append(r["vector"])
-    centres = {space: _unit(v).astype(np.float32) for space, v in pivots.items()}
+    centres = _pivots(nodes, sizes.where(f"n > {2 * SHARD}").select("space", (wanted / F.col("n")).alias("rate")))
 
     def assign(batches):
         for batch in batches:
@@ -209,6 +217,82 @@ def _search(nodes: DataFrame, least: float, overlap: int, stages: Stages) -> Dat
     return tasks.join(united, "node").groupBy(*keys).applyInPandas(search, "node long, links long, root long")
 
 
+def link_all(x: np.ndarray, y: np.ndarray, ids: tuple, weights: tuple, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every row of x and then of y with the other side, and the smallest index that they reach.
+
+    Rows with the same id are one node and do not link. Pairs are counted in slices and never listed as a whole.
+    """
+    n, total = len(x), len(x) + len(y)
+    links, root = np.zeros(total), np.arange(total)
+    step = max(1, (1 << 22) // len(y))
+    for at in range(0, n, step):
+        rows = slice(at, min(at + step, n))
+        hit = (x[rows] @ y.T >= least) & (ids[0][rows, None] != ids[1])
+        count = hit.astype(np.float64)
+        links[rows] = count @ weights[1]
+        links[n:] += weights[0][rows] @ count
+        # One link of every row and column joins most of a group; only links between what is still apart are listed.
+        i, j = np.flatnonzero(links[rows]), np.flatnonzero(hit.any(0))
+        a, b = np.append(i, hit.argmax(0)[j]), np.append(hit.argmax(1)[i], j)
+        for _ in range(2):
+            root = _roots(total, np.concatenate([np.arange(total), at + a]), np.concatenate([root, n + b]))
+            a, b = np.nonzero(hit & (root[rows, None] != root[n:]))
+    return links.astype(np.int64), root
+
+
+def compare_all(nodes: DataFrame, least: float, stages: Stages) -> DataFrame:
+    """(node, links, root) as from a search of the graph, by comparing all nodes that can link.
+
+    Every node lives in the cell of its nearest pivot. The plane between two pivots parts their cells, so a
+    node links into another cell only if that plane is within reach; it then visits the cell, of two cells
+    the later one. The nodes of a cell are compared with each other and with the visitors, in parts.
+    """
+    sizes = nodes.groupBy("space").agg(F.count("*").alias("n"), F.sum(F.size("vector") / PART).alias("parts"))
+    centres = _pivots(nodes, sizes.where("parts > 1").select("space", (F.least("parts", F.lit(MAX_CELLS)) / F.col("n")).alias("rate")))
+    reach = np.sqrt(max(0.0, 2 - 2 * least))
+
+    def assign(batches):
+        for batch in batches:
+            cells = [[0]] * len(batch)
+            for space, at in batch.groupby("space").indices.items():
+                if space in centres:
+                    pivots = centres[space]
+                    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0) + ROUNDING)
+                    sims = _unit(batch["vector"].iloc[at]).astype(np.float32) @ pivots.T
+                    home = sims.argmax(1)
+                    near = sims.max(1, keepdims=True) - sims <= reach * apart[home] + ROUNDING
+                    near &= np.arange(len(pivots)) > home[:, None]
+                    for i, h, others in zip(at, home, near):
+                        cells[i] = np.append(h, np.flatnonzero(others))
+            yield batch.assign(cells=cells)
+
+    placed = nodes.mapInPandas(assign, "node long, space string, weight long, vector array<float>, cells array<int>")
+    placed = stages.keep("cells", placed.withColumn("share", F.size("vector") / PART))
+    counts = placed.select("space", "share", F.posexplode("cells").alias("visit", "cell")).groupBy("space", "cell")
+    counts = counts.agg(F.ceil(F.sum(F.when(F.col("visit") == 0, F.col("share")))).alias("own"), F.ceil(F.sum("share")).alias("all"))
+    each = placed.select("node", "space", "weight", "vector", F.posexplode("cells").alias("visit", "cell"))
+    each = each.join(counts.where("own > 0"), ["space", "cell"])
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    part = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts))
+    asking = each.where("visit = 0").withColumn("low", part("own")).withColumn("high", every("all")).withColumn("asks", F.lit(True))
+    others = each.withColumn("high", part("all")).withColumn("low", every("own")).withColumn("asks", F.lit(False))
+
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        left, right = task[task["asks"]], task[~task["asks"]]
+        if not len(left) or not len(right):
+            return pd.DataFrame({"node": [], "links": [], "root": []}, dtype=np.int64)
+        ids, weights = ([side[c].to_numpy() for side in (left, right)] for c in ("node", "weight"))
+        links, root = link_all(_unit(left["vector"]), _unit(right["vector"]), ids, weights, least)
+        links[len(left) :][right["visit"].to_numpy() == 0] = 0  # nodes at home count their links when they ask
+        node = np.concatenate(ids)
+        found = pd.DataFrame({"node": node, "links": links, "root": node[root]})
+        return found[(found["links"] > 0) | (found["root"] != found["node"])]
+
+    keys = ["space", "cell", "low", "high"]
+    tasks = asking.unionByName(others).drop("own", "all")
+    return tasks.groupBy(*keys).applyInPandas(compare, "node long, links long, root long")
+
+
 def audit_recall(nodes: DataFrame, links: DataFrame, least: float) -> float:
     """Share of all links of AUDITED nodes, by comparing them with every node, that `links` (node, links) has."""
     asked = nodes.orderBy(F.xxhash64("node", F.lit(5)), "node").limit(AUDITED).collect()
@@ -245,14 +329,17 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     rows = stages.keep("rows", rows)
     nodes = rows.where("space is not null").groupBy("space", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
     nodes = stages.keep("nodes", nodes.select("node", "space", "weight", "vector"))
-    for overlap in OVERLAPS:
-        found = stages.keep(f"found-{overlap}", _search(nodes, least, overlap, stages))
+    for overlap in (*OVERLAPS, None):
+        search = _search(nodes, least, overlap, stages) if overlap else compare_all(nodes, least, stages)
+        found = stages.keep(f"found-{overlap or 'all'}", search)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         recall = audit_recall(nodes, links, least)
-        log.info("recall %.4f with %d shards per vector", recall, overlap)
+        log.info("recall %.4f with %s shards per vector", recall, overlap or "all")
         if recall >= LEAST_RECALL:
             break
-    edges = found.where("root < node").select(F.col("root").alias("src"), F.col("node").alias("dst")).distinct()
+    else:
+        raise RuntimeError(f"only {recall:.4f} of the audited links were found")
+    edges = found.where("root <> node").select(F.col("root").alias("src"), F.col("node").alias("dst")).distinct()
     groups = connected_components(nodes.select("node"), edges)
     known = nodes.join(links, "node", "left").join(groups, "node")
     known = stages.keep("known", known.select("space", "vector", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n"), "component"))

@@ -180,6 +180,25 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (1000, 1001, 1002, 1003, 1004, 2000))
 
 
+def test_links_of_a_large_dense_group_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD", 8)  # as many pivots as a group a hundred times as large has
+    monkeypatch.setattr(vector_graph, "PART", 32 * 150)
+    rng = np.random.default_rng(3)
+    centres = np.repeat(rng.normal(size=(3, 32)), [1200, 200, 100], 0)
+    x = np.concatenate([centres + 0.25 * rng.normal(size=centres.shape), rng.normal(size=(100, 32))]).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r for r in vector_graph.linked_vectors(table).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    assert [got[i].n_links for i in range(len(x))] == list(linked.sum(1) - 1)
+    least = np.arange(len(x))
+    for _ in range(len(x)):
+        least, before = np.where(linked, least, len(x)).min(1), least
+        if (least == before).all():
+            break
+    assert [got[i].component_id for i in range(len(x))] == list(least)
+
+
 def test_url_rules_and_vocabulary(spark):
     cases = {
         "http://a.ORG/x": ("org/", "allow"), "https://m.example.org/es/4?q": ("example.org/es/", "block"), "http://x.com/de/": ("com/de/", "block"),
