@@ -33,14 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word passages.
 
-    Of rows that repeat an id one stays. Rows without an id cannot be told apart and all stay.
+    Rows are judged by their own text, so different texts under one id all count. Of rows without words one
+    stays for each id. Rows without an id cannot be told apart and all stay.
     """
-    groups = parity_join.similar_groups(docs, width=5, percent=80).where("doc_id is not null")
-    chosen = groups.groupBy("doc_id").agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
-    chosen = Stages(spark).keep("chosen", chosen.where("_first = doc_id").select("doc_id", "_rows"))
-    once = only_ids(docs, chosen.where("_rows = 1"))
-    repeated = only_ids(docs, chosen.where("_rows > 1")).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    stages = Stages(spark)
+    rows = stages.keep("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+    known = rows.where("doc_id is not null")
+    groups = parity_join.similar_groups(known.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group"))
+    placed = known.select("_row", "doc_id").join(groups, "_row")
+    wordless = F.when(F.col("_group").isNull(), F.col("doc_id"))
+    first = placed.groupBy("_group", wordless.alias("_id")).agg(F.min(F.struct("doc_id", "_row")).alias("_first"))
+    chosen = stages.keep("chosen", first.select("_first._row"))
+    return only_ids(known, chosen, "_row").unionByName(rows.where("doc_id is null")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

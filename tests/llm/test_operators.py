@@ -222,6 +222,17 @@ def test_main_text_on_unseen_pages():
     assert model.main_text(page) == "A & b\n\nOne two three\n\nOk." and model.main_text(None) == ""
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (2, b), (2, a + " end"), (3, c), (3, b), (3, c), (4, ""), (4, None), (5, " "), (None, a), (None, a)]
+    rows += [(6, prose(rng, 40)), (6, prose(rng, 40))]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    words = [(r.doc_id, r.text) for r in kept if (r.text or "").strip()]
+    assert sorted(words, key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (None, a), *rows[-2:]], key=str)
+    assert sorted(r.doc_id for r in kept if not (r.text or "").strip()) == [4, 5]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus, scratch):
     docs, labels = corpus
     docs.write.parquet(f"{scratch}/documents.parquet")
