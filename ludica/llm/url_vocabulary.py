@@ -3,12 +3,15 @@
 Rules come first: a rule fits its host and all subdomains when the path starts with the rule's path, and
 the longest fitting rule decides. Other addresses are searched for vocabulary terms with one Aho-Corasick
 automaton. A term counts only between boundaries, characters that are neither letters nor digits. One
-strict term rejects an address; soft terms reject it only when several different ones occur.
+strict term anywhere rejects an address; soft terms reject it only when several different ones occur outside
+its query, where short words such as `ref=x` are names and values of parameters.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +27,7 @@ SOFT = (
     "ads ad track tracker tracking click clicks popup farm seo download crack cracked torrent replica nude dating x"
 )
 LEAST_SOFT = 2  # different soft terms that reject an address
+QUERY = re.compile(r"^([^?#]*)\?[^#]*")
 
 
 @lru_cache(maxsize=4)
@@ -39,15 +43,19 @@ def automaton(strict: str, soft: str):
 
 
 def vocabulary_hits(address: str, strict: str = STRICT, soft: str = SOFT) -> tuple[int, int]:
-    """How many different strict and soft terms occur between boundaries in an address."""
-    address = address.lower()
-    hits = set()
-    for end, (word, is_strict) in automaton(strict, soft).iter(address):
-        start = end + 1 - len(word)
-        if not (start and address[start - 1].isalnum()) and not address[end + 1 : end + 2].isalnum():
-            hits.add((word, is_strict))
-    n_strict = sum(is_strict for _, is_strict in hits)
-    return n_strict, len(hits) - n_strict
+    """How many different strict terms occur between boundaries in an address, and soft terms outside its query."""
+
+    def terms(part: str) -> set[tuple[str, bool]]:
+        part, hits = unquote(part).lower(), set()  # an escaped space is a boundary, too
+        for end, (word, is_strict) in automaton(strict, soft).iter(part):
+            start = end + 1 - len(word)
+            if not (start and part[start - 1].isalnum()) and not part[end + 1 : end + 2].isalnum():
+                hits.add((word, is_strict))
+        return hits
+
+    hits, bare = terms(address), QUERY.sub(r"\1?", address)
+    outside = hits if bare == address else terms(bare)
+    return sum(is_strict for _, is_strict in hits), sum(not is_strict for _, is_strict in outside)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -76,8 +84,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, strict: str = ST
         return pd.DataFrame([vocabulary_hits(a, strict, soft) for a in address], columns=["n_strict", "n_soft"])
 
     host, path = split_url(F.col("url"))
-    parts = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
-    found = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("hits", hits(F.concat("host", "path")))
+    parts = pages.select("page_id", "url").select("page_id", "url", host.alias("host"), path.alias("path"))
+    address = F.coalesce("url", F.lit(""))
+    found = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("hits", hits(address))
     ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     rejected = (F.col("hits.n_strict") > 0) | (F.col("hits.n_soft") >= LEAST_SOFT)
     verdict = F.coalesce(ruled, F.when(rejected, "block").otherwise("allow"))

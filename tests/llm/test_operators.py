@@ -204,6 +204,8 @@ def test_url_rules_and_vocabulary(spark):
         "http://a.ORG/x": ("org/", "allow"), "https://m.example.org/es/4?q": ("example.org/es/", "block"), "http://x.com/de/": ("com/de/", "block"),
         "http://casino-win.net/a": (None, "block"), "http://casinova.net/a": (None, "allow"), "http://free.net/": (None, "allow"),
         "http://free-bets.net/": (None, "block"), "a.org/x": (None, "allow"), None: (None, "allow"), "http://b.org": (None, "allow"),
+        "http://a.example.net/go?to=casino": (None, "block"), "http://a.net/?q=my%20casino": (None, "block"), "http://a.net/b#casino": (None, "block"),
+        "casino-win.net/a": (None, "block"), "http://a.net/b?ref=x&ad=free": (None, "allow"), "http://a.net/b?c#free-bets": (None, "block"),
     }
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
     got = {r.page_id: (r.rule, r.verdict) for r in url_vocabulary.judge_urls(pages).collect()}
