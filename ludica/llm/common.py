@@ -37,6 +37,11 @@ class Stages:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_only(self, *names: str) -> None:
+        """Deletes all results written so far but those named, which a caller still reads."""
+        for name in self.written - set(names):
+            self.release(name)
+
     def release(self, name: str) -> None:
         if name in self.written:
             self.written.remove(name)
@@ -49,12 +54,13 @@ def only_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
 
 
-def pieces(text: str | None, size: int = PIECE_CHARS) -> Iterator[str]:
-    """Slices of a text that together hold all of it, cut after a space or a line end where there is one."""
+def pieces(text: str | None, size: int = PIECE_CHARS, marks: str = " \n") -> Iterator[str]:
+    """Slices of a text that together hold all of it, cut after one of `marks`, or else a space, where there is one."""
     text = text or ""
     start = 0
     while len(text) - start > size:
-        cut = max(text.rfind(" ", start, start + size), text.rfind("\n", start, start + size)) + 1
+        last = lambda among: max(text.rfind(mark, start, start + size) for mark in among) + 1
+        cut = last(marks) or last(" \n")
         cut = cut if cut > start else start + size
         yield text[start:cut]
         start = cut
@@ -65,14 +71,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """(doc_id, text, label as double) of at most `rows` labelled documents for each of the values 0 and 1.
 
     The documents with the lowest hash of their id are taken, so the sample is the same on every run.
-    Ids or labels that are null or have conflicting labels are left out; an id that repeats counts once.
+    Ids or labels that are null or have conflicting labels are left out; of an id that repeats the first text
+    counts. The sample is written once, so all jobs that read it learn from the same rows.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("y")).where("doc_id is not null and y in (0, 1)")
     known = known.groupBy("doc_id").agg(F.min("y").alias("y"), F.max("y").alias("_most")).where("y = _most").drop("_most")
     order = F.xxhash64("doc_id", F.lit(7)), F.col("doc_id")
     picked = [known.where(F.col("y") == v).orderBy(*order).limit(rows) for v in (0.0, 1.0)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # at most 2 * rows small rows
-    return docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "y").agg(F.min("text").alias("text"))
+    return Stages(docs.sparkSession).keep("labelled", sample.select("doc_id", "text", "y"))
 
 
 def prior_shift(labels: DataFrame, label: str, ones: int, zeros: int) -> float:

@@ -10,6 +10,7 @@ pivots than any overlap covers. If the audit still misses links, all nodes that
 
 A task holds at most two blocks of one shard. It returns one row per node, not its pairs: the number of
 links and the smallest node reachable. A pair that several shards see is counted in the first of them.
+Without vectors the result is empty.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from ludica.operators.components import connected_components
 
 log = logging.getLogger(__name__)
 
-SHARD = 800  # nodes for each pivot, about
-MAX_PIVOTS = 8192  # of all labels together, about; beyond it shards grow and are worked on in blocks
+SHARD = 250  # nodes for each pivot, about; a shard holds as many times more as a node has shards
+MAX_PIVOTS = 16384  # of all labels together, about; beyond it shards grow and are worked on in blocks
 BLOCK = 1500  # nodes of a shard in one block, about
 POOL, DEGREE, SPREAD = 48, 20, 1.2  # neighbours considered, neighbours kept, and the factor of robust pruning
 EQUAL = 1e-6  # vectors this close keep each other, so that copies of one vector stay connected
@@ -248,7 +249,8 @@ def compare_all(nodes: DataFrame, least: float, stages: Stages) -> DataFrame:
     the later one. The nodes of a cell are compared with each other and with the visitors, in parts.
     """
     sizes = nodes.groupBy("space").agg(F.count("*").alias("n"), F.sum(F.size("vector") / PART).alias("parts"))
-    centres = _pivots(nodes, sizes.where("parts > 1").select("space", (F.least("parts", F.lit(MAX_CELLS)) / F.col("n")).alias("rate")))
+    wanted = F.least("parts", F.lit(MAX_CELLS), F.col("n") * MAX_PIVOTS / F.lit(max(nodes.count(), 1)))
+    centres = _pivots(nodes, sizes.where("parts > 1").select("space", (wanted / F.col("n")).alias("rate")))
     reach = np.sqrt(max(0.0, 2 - 2 * least))
 
     def assign(batches):
@@ -343,6 +345,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     groups = connected_components(nodes.select("node"), edges)
     known = nodes.join(links, "node", "left").join(groups, "node")
     known = stages.keep("known", known.select("space", "vector", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n"), "component"))
+    stages.keep_only("rows", "known")
     joined = rows.join(known, ["space", "vector"], "left")
     component = F.coalesce("component", "vec_id")
     return joined.select(
