@@ -9,8 +9,10 @@ D = size * (100 - percent) / percent for the smaller size. Two facts follow, and
   agree in at least e + 1 words. Each document leaves out its e weakest words (fewest shingles) and
   publishes the rest as join keys; the strongest word that two linked documents share is published by both.
   D grows with the size, so documents meet within bands of similar size, each with its own split.
-* A 512-bit parity sketch drops most false candidates, since its Hamming distance must not exceed D.
-  The rest are verified on the whole sets.
+* A 512-bit parity sketch drops most false candidates, since its Hamming distance must not exceed D. It cannot
+  tell long texts apart. They have more words instead, of which each document also leaves out the most frequent
+  ones, such as those of a passage that many texts share; what two linked documents have in common is again
+  ranked alike by both. The rest are verified on the whole sets.
 
 Documents with equal sets are one node throughout. Large groups never turn into all their pairs: every
 document is first compared with the smallest id it shares a key with; only pairs that are still in
@@ -32,8 +34,8 @@ from ludica.operators.components import connected_components
 
 BAND = 1.5  # largest over smallest set size within a band
 BATCH_BYTES = 1 << 18
-PARITY_BITS = 512
-WIDE_BITS = 4096  # of a second sketch, which still tells long texts apart
+PARITY_WORDS = 8  # of 64 bits, in a parity sketch
+LONG = 100  # from this difference on a text counts as long
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,22 +96,27 @@ def shingle_sets(texts, width: int):
         yield from (shingle_set(w, width) for w in word_hashes(batch))
 
 
-def _split(band: int, percent: int) -> tuple[int, int]:
-    """Published and left-out words of the sketches in a size band."""
-    difference = int(BAND ** (band + 1) * (100 - percent) / percent + 1e-9)
-    return difference + 1, (difference + 1) // 6 + (difference > 0)
+def _split(band: int, percent: int) -> tuple[int, int, int]:
+    """Words in a size band: all, those left out for having few shingles, and those left out for being frequent."""
+    needed = int(BAND ** (band + 1) * (100 - percent) / percent + 1e-9) + 1
+    weak = needed // 6 + (needed > 1)
+    frequent = needed // 4 if needed > LONG else 0
+    return needed + weak + frequent, weak, frequent
 
 
-def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets that reach the similarity share at least one."""
+def join_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Keys for each size band that may hold partners, and how many of those of even and of odd bands can be left out.
+
+    Two sets that reach the similarity share a key in some band, whichever of its keys each of them leaves out
+    by a common order. The lowest bit of a key tells whether its band leaves keys out, the next whether it is odd.
+    """
     if not len(shingles):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), [0, 0]
     own = int(np.log(len(shingles)) / np.log(BAND) + 1e-9)
-    keys = []
+    keys, spare = [], [0, 0]
     # The next band holds partners too, if a set this small can be similar to one of its smallest.
     for band in (own, own + 1) if 100 * len(shingles) >= percent * BAND ** (own + 1) - 100 else (own,):
-        published, left_out = _split(band, percent)
-        parts = published + left_out
+        parts, weak, frequent = _split(band, percent)
         edges = np.array([i * 2**64 // parts for i in range(parts)], dtype=np.uint64)
         at = np.append(np.searchsorted(shingles, edges), len(shingles))
         counts = np.diff(at)
@@ -117,76 +124,64 @@ def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         words = np.zeros(parts, np.uint64)
         words[filled] = np.bitwise_xor.reduceat(shingles, at[:-1][filled])
         words = _mix(words ^ _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        keys.append(words[np.lexsort((words, counts))[left_out:]])
-    return np.concatenate(keys).view(np.int64)
+        words = words & ~np.uint64(3) | np.uint64(2 * (band % 2) + (frequent > 0))
+        keys.append(words[np.lexsort((words, counts))[weak:]].view(np.int64))
+        spare[band % 2] = frequent
+    return np.concatenate(keys), spare
 
 
-def parity_bits(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """Bits that are each the parity of the shingles that hash to it, as integers of 64 bits."""
+    bits = 64 * PARITY_WORDS
     odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, low, high, bits, keys): set size, 128-bit digest of the set, sketch and join keys."""
+    """(doc_id, n_shingles, low, high, bits, keys, spare): set size, 128-bit digest of the set, sketch and join keys."""
 
     def sketch(batches):
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows = batch.iloc[at : at + 500], []
+            for at in range(0, len(batch), 200):
+                part, rows = batch.iloc[at : at + 200], []
                 for s in shingle_sets(part["text"], width):
                     low, high = np.frombuffer(blake2b(s.tobytes(), digest_size=16).digest(), np.int64)
-                    rows.append((len(s), low, high, parity_bits(s), join_keys(s, percent)))
-                out = pd.DataFrame(rows, columns=["n_shingles", "low", "high", "bits", "keys"])
+                    rows.append((len(s), low, high, parity_bits(s), *join_keys(s, percent)))
+                out = pd.DataFrame(rows, columns=["n_shingles", "low", "high", "bits", "keys", "spare"])
                 out.insert(0, "doc_id", part["doc_id"].values)
                 yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, low long, high long, bits array<long>, keys array<long>"
+    schema = f"doc_id {kind}, n_shingles long, low long, high long, bits array<long>, keys array<long>, spare array<int>"
     return docs.select("doc_id", "text").mapInPandas(sketch, schema)
 
 
 def _close(percent: int):
     """Whether the nodes `a` and `b` (n_shingles and bits) can reach the similarity."""
-    differing = F.aggregate(F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, d: n + d)
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    word = lambda side, i: F.get(f"{side}.bits", F.lit(i))
+    differing = sum(F.bit_count(word("a", i).bitwiseXOR(word("b", i))) for i in range(PARITY_WORDS))
     return (100 * small >= percent * large) & (percent * differing <= (100 - percent) * small)
 
 
 def verified(docs: DataFrame, pairs: DataFrame, stages: Stages, name: str, width: int, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose whole shingle sets reach the similarity.
-
-    The sets travel as the upper 32 bits of their hashes with their exact sizes. Those bits coincide for
-    different shingles of one pair less than once in a million pairs of ordinary length.
-    """
+    """The pairs (src, dst) whose whole shingle sets reach the similarity."""
 
     def sets(batches):
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                rows = [
-                    (len(s), parity_bits(s, WIDE_BITS), np.unique((s >> np.uint64(32)).astype(np.uint32)).view(np.int32))
-                    for s in shingle_sets(part["text"], width)
-                ]
-                out = pd.DataFrame(rows, columns=["n_shingles", "bits", "shingles"])
-                out.insert(0, "doc_id", part["doc_id"].values)
-                yield out
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at : at + 200]
+                yield pd.DataFrame({"doc_id": part["doc_id"].values, "shingles": [s.view(np.int64) for s in shingle_sets(part["text"], width)]})
 
     pairs = stages.keep(f"{name}-pairs", pairs)
     ids = stages.keep(f"{name}-ids", pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
     kind = docs.schema["doc_id"].dataType.simpleString()
     held = only_ids(docs.select("doc_id", "text"), ids)
-    held = stages.keep(f"{name}-sets", held.mapInPandas(sets, f"doc_id {kind}, n_shingles long, bits array<long>, shingles array<int>"))
-
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        few = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
-        side = held.select("doc_id", "n_shingles", column)
-        right = side.alias("b").join(few, F.col("b.doc_id") == F.col("dst")).select("src", "dst", F.struct("b.*").alias("b"))
-        return right.join(side.alias("a"), F.col("a.doc_id") == F.col("src")).select("src", "dst", F.struct("a.*").alias("a"), "b")
-
-    close = stages.keep(f"{name}-close", with_both(pairs, "bits").where(_close(percent)).select("src", "dst"))
-    joined = with_both(close, "shingles")
-    common, total = F.size(F.array_intersect("a.shingles", "b.shingles")), F.col("a.n_shingles") + F.col("b.n_shingles")
+    held = stages.keep(f"{name}-sets", held.mapInPandas(sets, f"doc_id {kind}, shingles array<long>"))
+    few = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
+    right = held.join(few, F.col("doc_id") == F.col("dst")).select("src", "dst", F.col("shingles").alias("b"))
+    joined = right.join(held, F.col("doc_id") == F.col("src")).select("src", "dst", F.col("shingles").alias("a"), "b")
+    common, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
     links = stages.keep(f"{name}-links", joined.where(100 * common >= percent * (total - common)).select("src", "dst"))
     stages.release(f"{name}-sets")
     return links
@@ -198,7 +193,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Two documents link when their sets of `width`-word shingles have a Jaccard similarity of at least
     `percent` in a hundred. A text without words has an empty set and no links. A row without an id keeps
     a null component. Rows that repeat an id with another text are judged by their own text, and the id
-    links to documents like either.
+    links to documents like either; exact repeats stay, each as a row. Without documents the result is empty.
     """
     stages = Stages(docs.sparkSession)
     sketches = stages.keep("sketches", sketch_documents(docs, width, percent))
@@ -207,13 +202,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     reps = stages.keep("reps", nodes.select(F.col("node").alias("doc_id")).distinct())
     own = only_ids(known, reps)
     keyed = own.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    by_key = Window.partitionBy("key").orderBy("id")
-    keyed = keyed.select("key", "id", F.first("id").over(by_key).alias("head"), F.lead("id").over(by_key).alias("next"))
-    shared = stages.keep("shared", keyed.where("head < id or next > id").drop("next"))
-    brief = stages.keep("brief", only_ids(own, shared.select(F.col("id").alias("doc_id")).distinct()).select("doc_id", "n_shingles", "bits"))
+    by_key = Window.partitionBy("key")
+    keyed = keyed.withColumns({"head": F.min("id").over(by_key), "n": F.count("*").over(by_key)})
+    shared = stages.keep("shared", keyed.where("n > 1"))
+    commonest = Window.partitionBy("id", F.expr("key & 2")).orderBy(F.desc("n"), "key")
+    rare = shared.where("key & 1 = 1").join(own.select(F.col("doc_id").alias("id"), "spare"), "id")
+    rare = rare.withColumn("nth", F.row_number().over(commonest)).where("nth > spare[int((key & 2) / 2)]")
+    rare = stages.keep("rare", rare.select("key", "id", "head").unionByName(shared.where("key & 1 = 0").select("key", "id", "head")))
+    stages.release("shared")
+    brief = stages.keep("brief", only_ids(own, rare.select(F.col("id").alias("doc_id")).distinct()).select("doc_id", "n_shingles", "bits"))
 
     # Every document against the smallest id that it shares a key with.
-    heads = shared.groupBy("id").agg(F.min("head").alias("head")).where("head < id")
+    heads = rare.groupBy("id").agg(F.min("head").alias("head")).where("head < id")
     heads = heads.join(brief.withColumnRenamed("doc_id", "head"), "head").alias("a").join(brief.alias("b"), F.col("a.id") == F.col("b.doc_id"))
     heads = heads.where(_close(percent)).select(F.col("a.head").alias("src"), F.col("a.id").alias("dst")).distinct()
     first = verified(docs, heads, stages, "first", width, percent)
@@ -222,7 +222,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     groups = stages.keep("groups", connected_components(ids, first))
 
     # All other pairs that share a key and are not yet in one group.
-    parted = shared.select("key", "id").distinct().join(groups.withColumnRenamed("node", "id"), "id")
+    parted = rare.select("key", "id").distinct().join(groups.withColumnRenamed("node", "id"), "id")
     whole = Window.partitionBy("key")
     parted = parted.withColumns({"least": F.min("component").over(whole), "most": F.max("component").over(whole)})
     parted = parted.where("least < most").join(brief.withColumnRenamed("doc_id", "id"), "id")
@@ -236,6 +236,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     placed = nodes.join(final, "node", "left").select("low", "high", F.coalesce("component", "node").alias("component_id"))
     placed = stages.keep("placed", placed)
+    stages.keep_only("sketches", "placed")
     rows = sketches.select("doc_id", "n_shingles", "low", "high").join(placed, ["low", "high"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"))
