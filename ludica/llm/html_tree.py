@@ -6,13 +6,14 @@ Potentials between parent and child say how states pass down. Because the graph
 sum-product messages up and one down gives each node's exact probability; the same passes give the
 gradient that trains the model on labelled pages.
 
-So a two-word paragraph of an article is kept because of what surrounds it, and a long advert is not.
+So a two-word paragraph of an article is kept because of what surrounds it, and a long advert is not. Every row
+is read by itself: repeated pages give repeated rows, and a table without pages gives none.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -78,7 +79,9 @@ def parse(html: str | None) -> Page:
     html = html or ""
     stack: list[tuple[str, int]] = [("", 0)]
     run: list[str] = []
+    open_tags: Counter = Counter()
     linked, in_link, at = 0, False, 0
+    last = html.rfind(">") + 1  # no tag ends after it, so none is looked for
 
     def add(features, text: str | None, label: int) -> int:
         page.parents.append(stack[-1][1])
@@ -95,20 +98,25 @@ def parse(html: str | None) -> Page:
         linked = 0
 
     def close(tags, scopes=frozenset()) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in tags:
                 flush()
+                open_tags.subtract(tag for tag, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in scopes:
                 return
 
-    for m in MARKUP.finditer(html):
+    for m in MARKUP.finditer(html, 0, last):
         if m.start() > at:
             run.append(html[at : m.start()])
             linked += (m.start() - at) * in_link
         at = m.end()
         if not (tag := m[3]):
+            if at == last and (m[1] and not re.search(rf"</{m[1]}[^>]*>$", m[0], re.I) or m[0].startswith("<!--") and not m[0].endswith("-->")):
+                at = len(html)  # a comment or script that never ends
             continue
         tag = tag.lower()
         if tag in INLINE:
@@ -128,8 +136,9 @@ def parse(html: str | None) -> Page:
             mark = LABEL.search(m[4]) if "data-main" in m[4] else None
             label = int(mark[1]) if mark else page.labels[stack[-1][1]]
             stack.append((tag, add(_element_features(tag, m[4]), None, label)))
+            open_tags[tag] += 1
             in_link = False
-    run.append(html[at:])
+    run.append(html[at:].partition("<!--")[0])
     flush()
     return page
 
