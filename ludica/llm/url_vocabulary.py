@@ -2,9 +2,10 @@
 
 Rules come first: a rule fits its host and all subdomains when the path starts with the rule's path, and
 the longest fitting rule decides. Other addresses are searched for vocabulary terms with one Aho-Corasick
-automaton. A term counts only between boundaries, characters that are neither letters nor digits. One
-strict term anywhere rejects an address; soft terms reject it only when several different ones occur outside
-its query, where short words such as `ref=x` are names and values of parameters.
+automaton. A term counts only between boundaries, characters that are neither letters nor digits, or where a
+part of the host name consists of known words alone. One strict term anywhere rejects an address; soft terms reject it only when several different ones occur outside
+its query, where short words such as `ref=x` are names and values of parameters. Every row is judged by itself:
+repeated rows stay, and a table without pages gives no rows.
 """
 
 from __future__ import annotations
@@ -21,41 +22,80 @@ from ludica.llm.common import read_table
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-STRICT = "casino porn xxx viagra escort malware phishing spam warez jackpot"
+# Terms in English, German, French and Spanish. A plural in -s, -es or -n is found, too.
+STRICT = (
+    "casino porn porno xxx viagra cialis escort malware phishing spam warez jackpot hookup camgirl "
+    "glücksspiel spielbank pornofilm casinospiel ruleta tragaperras tragamonedas pornografía pornographie"
+)
 SOFT = (
-    "adult sex bet bets betting gambling poker slots lottery win bonus free cheap pills pharmacy loan loans credit "
-    "ads ad track tracker tracking click clicks popup farm seo download crack cracked torrent replica nude dating x"
+    "adult sex bet betting gambling poker slot lottery win winner bonus free cheap pill pharmacy loan credit "
+    "ad track tracker tracking click popup farm seo download crack cracked torrent replica nude dating x prize "
+    "wette wetten gratis kostenlos billig kredit gewinn lotterie nackt pari gratuit loterie crédit rencontre gagner nue "
+    "apuesta lotería premio préstamo barato desnuda citas ganar"
+)
+# Words that host names join with terms, as in onlinecasino; they count for nothing themselves.
+FILLERS = (
+    "online best my the top live play real vip new club world king royal super mega web site shop store zone hub pro "
+    "app game games spiel spiele beste jeu jeux en ligne meilleur juego juegos mejor en linea de la el le les der die das"
 )
 LEAST_SOFT = 2  # different soft terms that reject an address
 QUERY = re.compile(r"^([^?#]*)\?[^#]*")
+HOST = re.compile(r"^[^?#]*?://([^/?#]*)|^([^/?#\s]*)")
+PLURAL = "", "s", "es", "n"
 
 
 @lru_cache(maxsize=4)
 def automaton(strict: str, soft: str):
+    """Finds every term and filler: the word as written, and whether it is strict (None: a filler)."""
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for words, is_strict in ((soft, False), (strict, True)):
+    for words, kind in ((FILLERS, None), (soft, False), (strict, True)):
         for word in words.lower().split():
-            found.add_word(word, (word, is_strict))
+            for ending in PLURAL if kind is not None else ("",):
+                if not ending or not found.exists(word + ending):
+                    found.add_word(word + ending, (word + ending, word, kind))
     found.make_automaton()
     return found
 
 
+def joined_terms(label: str, matches: list[tuple[int, int, str, bool | None]]) -> set[tuple[str, bool]]:
+    """Terms of a host label that consists of known words and digits without gaps, such as best-casino24 or freebets."""
+    n = len(label)
+    steps = [(start, end) for start, end, _, _ in matches] + [(i, i + 1) for i, c in enumerate(label) if c.isdigit()]
+    ahead, behind = {0}, {n}
+    for start, end in sorted(steps, key=lambda s: s[1]):
+        if start in ahead:
+            ahead.add(end)
+    for start, end in sorted(steps, reverse=True):
+        if end in behind:
+            behind.add(start)
+    return {(term, kind) for start, end, term, kind in matches if kind is not None and start in ahead and end in behind}
+
+
 def vocabulary_hits(address: str, strict: str = STRICT, soft: str = SOFT) -> tuple[int, int]:
-    """How many different strict terms occur between boundaries in an address, and soft terms outside its query."""
+    """How many different strict terms occur between boundaries in an address, and soft terms outside its query.
+
+    In a host name a term may also be joined with other known words.
+    """
+
+    def matches(part: str):
+        for end, (word, term, kind) in automaton(strict, soft).iter(part):
+            yield end + 1 - len(word), end + 1, term, kind
 
     def terms(part: str) -> set[tuple[str, bool]]:
-        part, hits = unquote(part).lower(), set()  # an escaped space is a boundary, too
-        for end, (word, is_strict) in automaton(strict, soft).iter(part):
-            start = end + 1 - len(word)
-            if not (start and part[start - 1].isalnum()) and not part[end + 1 : end + 2].isalnum():
-                hits.add((word, is_strict))
-        return hits
+        part = unquote(part).lower()  # an escaped space is a boundary, too
+        return {
+            (term, kind)
+            for start, end, term, kind in matches(part)
+            if kind is not None and not (start and part[start - 1].isalnum()) and not part[end : end + 1].isalnum()
+        }
 
     hits, bare = terms(address), QUERY.sub(r"\1?", address)
     outside = hits if bare == address else terms(bare)
-    return sum(is_strict for _, is_strict in hits), sum(not is_strict for _, is_strict in outside)
+    host = HOST.match(address)
+    joined = set().union(*(joined_terms(label, list(matches(label))) for label in re.split(r"[^\w]+", (host[1] or host[2] or "").lower())))
+    return sum(is_strict for _, is_strict in hits | joined), sum(not is_strict for _, is_strict in outside | joined)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
