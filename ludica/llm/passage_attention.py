@@ -1,18 +1,21 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages of 64 words. Every passage is encoded from statistics of its characters
-and words (letter case, symbols, punctuation, repetition). A gated attention network, trained on document
+A document is a bag of passages of 64 words. Every passage is encoded from the words it uses, hashed into
+buckets, and from statistics of its characters and words (letter case, symbols, punctuation, repetition). A gated attention network, trained on document
 labels alone, learns how much each passage counts; the document's score is a logistic function of the
 weighted mean of its passage encodings. So one page of junk inside a long document can decide the verdict
 although no passage was ever labelled.
 
-The model is a few hundred numbers, fitted on a bounded sample of labelled documents; scoring reads every
-whole text. Null and empty texts are one empty passage and get a score like any other text.
+The model is a few thousand numbers, fitted on a bounded sample of labelled documents; scoring reads every
+whole text. Null and empty texts are one empty passage and get a score like any other text. Rows are scored one
+by one, so repeated rows and ids get a score each, and a table without documents gives no rows. Without labels
+every score is 0.5, which accepts all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludica.llm.common import held_out, labelled_sample, pieces, prior_shift, read_table, scored
+from ludica.llm.common import held_out, labelled_sample, prior_shift, read_table, scored
 
 PASSAGE_WORDS = 64
 SAMPLE_ROWS = 2000  # labelled documents of each class that the model is fitted on, at most
-SAMPLE_PASSAGES = 200  # longer documents are left out of the fitting sample
+SAMPLE_PASSAGES = 50  # of a document that the model is fitted on, evenly spread over it, at most
+WORD_BUCKETS = 64
 BATCH_CHARS = 1 << 18
 
 _SPACE, _UPPER, _LOWER, _DIGIT, _STOP, _LOUD, _BAR, _SYMBOL = range(8)
@@ -53,7 +57,22 @@ def _character_kinds() -> np.ndarray:
 
 
 KINDS = _character_kinds()
-N_FEATURES = 14
+_BLANKS = "".join(chr(c) for c in range(0x250) if chr(c).isspace())
+_PASSAGE = re.compile(f"(?:[^{_BLANKS}]+[{_BLANKS}]+){{{PASSAGE_WORDS}}}")
+N_STATISTICS = 14
+N_FEATURES = N_STATISTICS + WORD_BUCKETS
+
+
+def _slices(text: str) -> Iterator[str]:
+    """The text in slices of about BATCH_CHARS that end where a passage ends."""
+    start = 0
+    if len(text) > BATCH_CHARS:
+        for passage in _PASSAGE.finditer(text):
+            if passage.end() - start >= BATCH_CHARS:
+                yield text[start : passage.end()]
+                start = passage.end()
+    if start < len(text) or not text:
+        yield text[start:]
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +110,13 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     spans = starts[heads]
     share = lambda k: np.add.reduceat(kind == k, spans, dtype=float) / chars
     letters = np.maximum(share(_UPPER) + share(_LOWER), 1e-9)
-    out[filled] = np.stack(
+    # How often the words of each bucket occur; one bit of the hash is the sign, so that chance words cancel out.
+    mixed = hashed ^ (hashed >> np.uint64(31))
+    sign = 1.0 - 2 * (mixed >> np.uint64(20) & np.uint64(1)).astype(float)
+    cell = passage * WORD_BUCKETS + (mixed % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    used = np.bincount(cell, sign, len(owner) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+    out[filled, N_STATISTICS:] = np.clip(used[filled] / np.sqrt(words)[:, None], -4, 4)
+    out[filled, :N_STATISTICS] = np.stack(
         [
             np.minimum(words / PASSAGE_WORDS, 1), chars / words / 8, share(_UPPER) / letters, share(_LOWER),
             share(_DIGIT), 4 * share(_STOP), 4 * share(_LOUD), 4 * share(_BAR), 4 * share(_SYMBOL),
@@ -114,7 +139,7 @@ def passage_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         owners.append(np.array(index)[owner])
 
     for i, text in enumerate(texts):
-        for piece in pieces(text, BATCH_CHARS):
+        for piece in _slices(text or ""):
             batch.append(piece)
             index.append(i)
             size += len(piece)
@@ -193,8 +218,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Passag
             x, owner = passage_features(list(batch["text"]))
             counts = np.bincount(owner, minlength=len(batch))
             cells = np.split(x, np.cumsum(counts)[:-1])
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "x": [c.ravel() for c in cells]})
-            yield out[counts <= SAMPLE_PASSAGES]
+            spread = lambda n: np.unique(np.linspace(0, n - 1, SAMPLE_PASSAGES).astype(int))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "x": [c[spread(len(c))].ravel() for c in cells]})
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("y", T.DoubleType()), T.StructField("x", T.ArrayType(T.FloatType()))])
     got = labelled_sample(docs, labels, "quality", rows).mapInPandas(encode, schema).collect()

@@ -9,9 +9,11 @@ Three layers:
   within three words after a negation, `reported` after a verb of speech, `aimed` near a target. They are
   composed into one automaton that reads each clause once and writes the reading of every hit.
 * A logistic function of the clause scores, one sum for each reading, gives the score. Its weights are
-  learnt, so a negated or reported insult counts as much as the labels say it does.
+  learnt, so a negated or reported insult counts as much as the labels say it does. Without labels of both
+  kinds, for one with an empty table, the hand-written stems count with fixed weights.
 
-Scoring reads every whole text. Null, empty and hit-free texts get the score of a text without hits.
+Scoring reads every whole text. Null, empty and hit-free texts get the score of a text without hits. Rows are
+scored one by one, so repeated rows and ids get a score each, and a table without documents gives no rows.
 """
 
 from __future__ import annotations
@@ -30,20 +32,29 @@ from pyspark.sql import functions as F
 from ludica.llm.common import held_out, labelled_sample, pieces, prior_shift, read_table, scored
 
 SAMPLE_ROWS = 4000  # labelled documents of each class that stems and weights are learnt from, at most
-MAX_STEMS = 5000  # learnt stems kept, at most
 LEAST_EVIDENCE = 24.0  # log-likelihood ratio from which a stem is taken for toxic
-CACHED_WORDS = 400_000  # words whose class a worker remembers
+CACHED_WORDS = 100_000  # words whose class a worker remembers
 
 OTHER, TARGET, NEGATION, REPORT, INSULT, THREAT, BREAK = range(7)
 
-# Whole words of each class, in English.
+# Whole words of each class, in English, German, French and Spanish.
 WORDS = {
-    TARGET: "you your yours he him his she her they them their these those people everyone",
-    NEGATION: "not no never neither nor without cannot isn aren wasn don doesn didn won",
-    REPORT: "said says say saying called calls wrote writes claimed claims reported quoted according",
-    INSULT: "idiot moron stupid scum trash loser clown pathetic worthless disgusting dumb vermin filth",
-    THREAT: "kill hurt destroy beat burn stab shoot hang strangle",
+    TARGET: "you your yours he him his she her they them their these those people everyone "
+    "du dich dir dein deine euch ihr ihnen sie er ihn leute alle "
+    "tu toi te ton ta vous votre vos il elle ils elles leur gens "
+    "tú ti usted ustedes vosotros él ella ellos ellas gente",
+    NEGATION: "not no never neither nor without cannot isn aren wasn don doesn didn won "
+    "nicht kein keine keinen nie niemals ohne weder ne pas jamais aucun sans ni nunca jamás sin tampoco",
+    REPORT: "said says say saying called calls wrote writes claimed claims reported quoted according "
+    "sagte sagt nannte schrieb behauptete laut dit disait appelé écrit affirme selon dijo dice llamó escribió afirma según",
+    INSULT: "idiot moron stupid scum trash loser clown pathetic worthless disgusting dumb vermin filth "
+    "idioten dumm abschaum versager trottel wertlos ekelhaft idiote crétin imbécile ordure minable débile "
+    "idiota imbécil estúpido estúpida basura escoria inútil asqueroso",
+    THREAT: "kill hurt destroy beat burn stab shoot hang strangle "
+    "töten umbringen verprügeln erschießen tuer frapper brûler étrangler matar golpear quemar estrangular",
 }
+FIXED = TARGET, NEGATION, REPORT  # classes that a learnt stem doesn't change
+CLAUSE_ENDS = ".,;:!?\n"
 TOKEN = re.compile(r"\w+|[.,;:!?\n]")
 HIT = re.compile(rb"[\x04\x05]")
 
@@ -90,13 +101,23 @@ def compose(parts: list[Transducer]) -> tuple[np.ndarray, np.ndarray]:
 MOVES, WRITES = (t.tolist() for t in compose(GRAMMAR))
 
 
+def fixed_weights() -> np.ndarray:
+    """Weights of the inputs when no labels teach them: an insult counts more when aimed, and not if negated or reported."""
+    weights = np.zeros(READINGS + 4)
+    for reading in range(READINGS):
+        threat, negated, reported, aimed = (reading >> i & 1 for i in range(4))
+        weights[reading] = 0 if negated or reported else 5 if aimed else 1 if threat else 3
+    weights[-1] = -3
+    return weights
+
+
 class Lexicon(dict):
     """The lexical transducer with a memory: word -> class. Longest known stem wins; a stem ending in $ is a whole word."""
 
     def __init__(self, stems: dict[str, float]):
         super().__init__()
-        self.stems = {f"{w}$": (kind, 1.0) for kind, words in WORDS.items() for w in words.split()}
-        self.stems |= {s: (INSULT, w) for s, w in stems.items()}
+        known = {f"{w}$": (kind, 1.0) for kind, words in WORDS.items() for w in words.split()}
+        self.stems = known | {s: (INSULT, w) for s, w in stems.items()} | {s: k for s, k in known.items() if k[0] in FIXED}
         self.longest = max(map(len, self.stems))
 
     def look(self, word: str) -> tuple[int, float]:
@@ -109,14 +130,14 @@ class Lexicon(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        kind = self[word] = BREAK if word in ".,;:!?\n" else self.look(word)[0]
+        kind = self[word] = BREAK if word in CLAUSE_ENDS else self.look(word)[0]
         return kind
 
 
 def clause_scores(text: str | None, lexicon: Lexicon) -> np.ndarray:
     """For a text: the summed clause score of each reading, the highest clause score and the number of words."""
     out = np.zeros(READINGS + 2)
-    for piece in pieces(text):
+    for piece in pieces(text, marks=CLAUSE_ENDS):
         words = TOKEN.findall(piece.lower())
         kinds = bytes(map(lexicon.__getitem__, words))
         out[-1] += len(words)
@@ -148,7 +169,7 @@ def _inputs(scores: np.ndarray) -> np.ndarray:
 @dataclass
 class ToxicityGrammar:
     stems: dict[str, float] = field(default_factory=dict)
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(READINGS + 4))
+    weights: np.ndarray = field(default_factory=fixed_weights)
 
     def __post_init__(self):
         self.lexicon = Lexicon(self.stems)
@@ -195,7 +216,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     part = lambda k, p: F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) / (both * p))).otherwise(0.0)
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
     best = counts.select("stem", odds.alias("odds"), (2 * (part("t", share) + part("c", 1 - share))).alias("evidence"))
-    best = best.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS)
+    best = best.where(F.col("evidence") >= LEAST_EVIDENCE)
     return {r["stem"]: r["odds"] / 4 for r in best.collect()}
 
 
@@ -211,6 +232,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityGrammar:
     """Learn stems and reading weights from at most `rows` labelled documents of each class."""
     sample = labelled_sample(docs, labels, "toxic", rows)
+    if sample.select("y").distinct().count() < 2:
+        return ToxicityGrammar()
     stems = learn_stems(sample)
 
     def read(batches):
