@@ -196,6 +196,7 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
     totals = held.groupBy(*NODE).agg(F.sum("leaf").alias("n_leaves"), F.sum("saved").alias("saved_tokens"))
 
     above = nodes.select((F.col("depth") + 1).alias("depth"), F.col("a").alias("up_a"), F.col("b").alias("up_b"), F.col("conv_id").alias("parent_conv_id"))
+    stages.keep_only("turns", "nodes")
     whole = nodes.join(totals, NODE).join(above, ["depth", "up_a", "up_b"], "left")
     none = hashlib.sha256().hexdigest()
     return whole.select(

@@ -139,7 +139,7 @@ def nearest_rows(q: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple
 
 
 def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
-    """(node, size, vector, ids) of each distinct usable vector: its smallest id and its `k` + 1 smallest ids.
+    """(node, size, vector, ids) of each distinct usable vector: a number and the `k` + 1 smallest ids that have it.
 
     An id that repeats with several vectors belongs to each of them.
     """
@@ -150,7 +150,7 @@ def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
     first = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     rows = rows.withColumn("nth", first).where(F.col("nth") <= k + 1)
     nodes = rows.groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
-    return nodes.select(F.col("ids")[0].alias("node"), F.size("vector").alias("size"), "vector", "ids")
+    return nodes.select(F.monotonically_increasing_id().alias("node"), F.size("vector").alias("size"), "vector", "ids")
 
 
 def grow_trees(nodes: DataFrame) -> dict[int, Tree]:
@@ -160,7 +160,7 @@ def grow_trees(nodes: DataFrame) -> dict[int, Tree]:
     share = min(1.0, SAMPLE / max(total, 1))
     draw = F.pmod(F.xxhash64("vector", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
     sample: dict[int, list] = {}
-    for r in nodes.where(draw < share).orderBy("node").select("size", "vector").toLocalIterator():
+    for r in nodes.where(draw < share).orderBy(draw, "vector").select("size", "vector").toLocalIterator():
         sample.setdefault(r["size"], []).append(r["vector"])
     return {size: grow_tree(_direction(_matrix(rows)), max(LEAST_SAMPLE, LEAF * share)) for size, rows in sample.items()}
 
@@ -259,7 +259,7 @@ def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 10) -> DataFrame
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query": [], "ids": [], "score": []})
-        i, j, far = nearest_rows(_matrix(left["vector"]), _matrix(right["vector"]), right["node"].to_numpy(), k + 1)
+        i, j, far = nearest_rows(_matrix(left["vector"]), _matrix(right["vector"]), right["ids"].str[0].to_numpy(), k + 1)
         return pd.DataFrame({"query": left["node"].to_numpy()[i], "ids": right["ids"].to_numpy()[j], "score": far})
 
     keys = ["size", "leaf", "row_part", "query_part"]
@@ -271,6 +271,7 @@ def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 10) -> DataFrame
     found = found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
     lists = found.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("score", "vec_id"))).alias("near"))
     lists = stages.keep("lists", lists)
+    stages.keep_only("lists", "placed")
 
     ids = asking.join(known, "vector").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     each = salted_join(ids, lists, "query", "query_id").select("query_id", F.explode("near").alias("near")).where("near.vec_id <> query_id")

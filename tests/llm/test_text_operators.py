@@ -3,9 +3,11 @@
 All texts are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +30,7 @@ from ludica.llm import (
     url_vocabulary,
     vector_graph,
 )
+from ludica.llm.common import pieces
 from ludica.llm.page_regions import example_pages
 
 WORDS = "the of and river stone light green walks under over quiet morning paper table seven north idea".split()
@@ -205,11 +208,18 @@ def test_url_rules_and_vocabulary(spark):
         "http://casino-win.net/a": (None, "block"), "http://casinova.net/a": (None, "allow"), "http://free.net/": (None, "allow"),
         "http://free-bets.net/": (None, "block"), "a.org/x": (None, "allow"), None: (None, "allow"), "http://b.org": (None, "allow"),
         "http://a.example.net/go?to=casino": (None, "block"), "http://a.net/?q=my%20casino": (None, "block"), "http://a.net/b#casino": (None, "block"),
+        "http://casinos.net/": (None, "block"), "http://onlinecasino24.net/": (None, "block"), "http://apuestas-gratis.es/": (None, "block"),
+        "http://freebets.net/": (None, "block"), "http://essex.net/sextant": (None, "allow"), "http://thewinery.net/": (None, "allow"),
         "casino-win.net/a": (None, "block"), "http://a.net/b?ref=x&ad=free": (None, "allow"), "http://a.net/b?c#free-bets": (None, "block"),
     }
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
-    got = {r.page_id: (r.rule, r.verdict) for r in url_vocabulary.judge_urls(pages).collect()}
-    assert [got[i] for i in range(len(cases))] == list(cases.values())
+    got = {r.page_id: r for r in url_vocabulary.judge_urls(pages).collect()}
+    assert {url: (got[i].rule, got[i].verdict) for i, url in enumerate(cases)} == cases
+    for i, url in enumerate(cases):  # host and path by plain string operations
+        rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+        host, slash, path = rest.partition("/")
+        assert (got[i].host, got[i].path) == (host.lower(), slash + path)
+    assert url_vocabulary.judge_urls(pages.limit(0)).isEmpty()
 
 
 def test_main_text_on_unseen_pages():
@@ -224,6 +234,66 @@ def test_main_text_on_unseen_pages():
     assert model.main_text(page) == "A & b\n\nOne two three\n\nOk." and model.main_text(None) == ""
 
 
+def test_odd_markup_takes_no_longer_than_plain_text():
+    started = time.monotonic()
+    assert len(html_tree.parse("<p>x</p>" + "a<b " * 250_000).texts) == 4
+    assert len(html_tree.parse("<div>" * 200_000 + "x").texts) == 200_002
+    assert len(html_tree.parse("<ul>" + "<li><b>x" * 100_000).texts) == 200_002
+    assert time.monotonic() - started < 20
+    texts = lambda html: [t for t in html_tree.parse(html).texts if t]
+    assert texts("<p>a</p> b <!-- c > d") == ["a", "b"] and texts("<p>a</p> b <!-- c") == ["a", "b"]
+    assert texts("<p>a</p><script>if (1 > 0) x") == ["a"] and texts("<p>a</p> 1 < 2") == ["a", "1 < 2"]
+
+
+def test_marginals_match_enumeration():
+    page = html_tree.parse("<nav class=menu><a href=x>Home</a></nav><article>One, two.<p>Three</p></article>")
+    model = html_tree.train(example_pages(12), steps=10)
+    own = [sum(model.weights.get(f, 0.0) for f in features) for features in page.features]
+    mass = np.zeros((len(own), 2))
+    for states in itertools.product((0, 1), repeat=len(own)):
+        energy = sum(o * s for o, s in zip(own, states)) + sum(model.pairs[states[p]][s] for p, s in zip(page.parents[1:], states[1:]))
+        for i, s in enumerate(states):
+            mass[i, s] += np.exp(energy)
+    assert model.messages(page)[0] == pytest.approx(list(np.log(mass[:, 1] / mass[:, 0])))
+
+
+def test_grammar_without_labels_keeps_clean_texts(corpus):
+    docs, labels = corpus
+    grammar = toxicity_grammar.train(docs, labels.limit(0))
+    rng = random.Random(6)
+    assert max(grammar.score([None, "", *(prose(rng, 60) for _ in range(20))])) < 0.3
+    insult, negated = grammar.score(["you are an idiot", "you are not an idiot"])
+    assert insult >= 0.3 > negated
+
+
+def test_grammar_words_keep_their_class_and_clauses_stay_whole(monkeypatch):
+    lexicon = toxicity_grammar.Lexicon({"not$": 3.0, "your$": 3.0, "zorg": 2.0})
+    assert [lexicon.look(w)[0] for w in ("not", "your", "zorgs")] == [toxicity_grammar.NEGATION, toxicity_grammar.TARGET, toxicity_grammar.INSULT]
+    text = "quiet morning, " * 20 + "this is not an idiot. " + "river stone; " * 20
+    whole = toxicity_grammar.clause_scores(text, lexicon)
+    monkeypatch.setattr(toxicity_grammar, "pieces", lambda text, marks: pieces(text, 40, marks))
+    assert (toxicity_grammar.clause_scores(text, lexicon) == whole).all()
+
+
+def test_passages_of_long_texts_do_not_restart(monkeypatch):
+    text = prose(random.Random(7), 3000)
+    whole, _ = passage_attention.passage_features([text, None])
+    monkeypatch.setattr(passage_attention, "BATCH_CHARS", 1000)
+    sliced, owner = passage_attention.passage_features([text, None])
+    assert np.allclose(whole, sliced) and list(np.bincount(owner)) == [47, 1]
+
+
+def test_empty_tables_give_empty_results(corpus, spark):
+    docs, labels = corpus
+    none = docs.limit(0)
+    assert parity_join.similar_groups(none).isEmpty()
+    assert vector_graph.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).isEmpty()
+    for module in (passage_attention, toxicity_grammar):
+        assert none.select(module.scorer(module.train(none, labels))("text")).isEmpty()
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_tree.extract_main_text(pages, html_tree.TreeModel()).isEmpty()
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     rng = random.Random(8)
     a, b, c = (prose(rng, 60) for _ in range(3))
