@@ -7,21 +7,29 @@ so a table is swapped in only when complete, and a job stopped half way leaves t
 current; rerunning it produces the same table. Append-only tables (raw imports, logs) instead add one
 committed `load-...` folder per load and are read as the union of their committed loads.
 
+A keyed table is split into partitions by a hash of its key. Merging changes into it writes only the
+partitions that hold a changed key; the new version is a list of partitions, most of which stay where an
+earlier version wrote them. `_SUCCESS` is added last, so the list is complete whenever a reader sees it.
+
 Old versions are kept (they are the table's history); removing them is an operations decision.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION = "v-"
 _LOAD = "load-"
 _ROWS = "_ROWS"  # row count of a committed version, observed while it was written
+_PARTS = "_PARTS"  # key, schema and partitions of a keyed version
+_BUCKET = "_bucket"
 
 
 def _stamp() -> str:
@@ -76,7 +84,16 @@ class Warehouse:
     def read(self, name: str) -> DataFrame | None:
         """The newest committed version of a table, or None when it was never written."""
         path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        return self._scan(path) if path else None
+
+    def _scan(self, path: str) -> DataFrame:
+        listed = self._read_text(f"{path}/{_PARTS}")
+        return self._read_parts(json.loads(listed)) if listed else self.spark.read.parquet(path)
+
+    def _read_parts(self, version: dict, only: set[int] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(version["schema"])
+        paths = [f"{self.root.rstrip('/')}/{p}" for b, p in version["parts"].items() if only is None or int(b) in only]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def has_rows(self, name: str, predicate: Column | None = None) -> bool:
         """Cheap probe: does the table exist and hold at least one (matching) row?
@@ -90,7 +107,7 @@ class Warehouse:
             recorded = self._read_text(f"{path}/{_ROWS}")
             if recorded is not None:
                 return int(recorded) > 0
-        df = self.spark.read.parquet(path)
+        df = self._scan(path)
         if predicate is not None:
             df = df.where(predicate)
         return not df.limit(1).isEmpty()
@@ -100,7 +117,7 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             return None
-        df = self.spark.read.parquet(path)
+        df = self._scan(path)
         if predicate is None:
             recorded = self._read_text(f"{path}/{_ROWS}")
             if recorded is not None:
@@ -166,6 +183,62 @@ class Warehouse:
                                    *[c for c in merged.columns if c not in current.columns])
         return self.overwrite(name, merged, label)
 
+    def overwrite_keyed(self, name: str, df: DataFrame, keys: list[str], buckets: int | None = None, label: str | None = None) -> DataFrame:
+        """Replace the whole table by one that `merge_keyed` can change in parts; `df` has one row per key.
+
+        `buckets` is the number of partitions for good; by default as many as a shuffle has.
+        """
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        version = {"keys": keys, "buckets": buckets, "schema": df.schema.jsonValue(), "parts": {}}
+        rows = df.withColumn(_BUCKET, self._bucket(version)).repartition(_BUCKET)
+        return self._commit_parts(name, version, self._write_parts(name, rows), label)
+
+    def overwrite_in_cells(self, name: str, df: DataFrame, cell: Column, order: list[str]) -> DataFrame:
+        """Replace the whole table; no file holds rows of two cells, and the rows of a file are in order.
+
+        A cell with very many rows is split into several files.
+        """
+        version = {"keys": [], "schema": df.schema.jsonValue(), "parts": {}}
+        rows = df.withColumn(_BUCKET, cell).repartitionByRange(_BUCKET, *order).sortWithinPartitions(_BUCKET, *order)
+        return self._commit_parts(name, version, self._write_parts(name, rows), None)
+
+    def merge_keyed(self, name: str, changed: DataFrame, gone: DataFrame | None = None, label: str | None = None) -> DataFrame:
+        """Replace or insert the whole rows `changed`, delete the keys `gone`, and rewrite no partition without either.
+
+        Both are read more than once, so they should be stored or cheap. Without any change no version is written.
+        """
+        path = self.current_path(name)
+        version = json.loads(self._read_text(f"{path}/{_PARTS}"))
+        keys, columns = version["keys"], T.StructType.fromJson(version["schema"]).names
+        touched = changed.select(*keys) if gone is None else changed.select(*keys).unionByName(gone.select(*keys))
+        buckets = {r[0] for r in touched.select(self._bucket(version)).distinct().collect()}
+        if not buckets:
+            return self._read_parts(version)
+        match = [F.col(f"kept.{k}").eqNullSafe(F.col(f"touched.{k}")) for k in keys]
+        kept = self._read_parts(version, buckets).alias("kept").join(touched.alias("touched"), match, "left_anti")
+        merged = kept.select(*columns).unionByName(changed.select(*columns))
+        written = self._write_parts(name, merged.withColumn(_BUCKET, self._bucket(version)).repartition(_BUCKET))
+        version["parts"] = {b: p for b, p in version["parts"].items() if int(b) not in buckets}
+        return self._commit_parts(name, version, written, label)
+
+    def _bucket(self, version: dict) -> Column:
+        return F.pmod(F.xxhash64(*version["keys"]), F.lit(version["buckets"])).cast("int")
+
+    def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """Writes rows by partition, not yet visible to readers; returns the folder of each partition."""
+        folder = f"parts-{_stamp()}"
+        rows.write.mode("errorifexists").partitionBy(_BUCKET).parquet(f"{self.table_dir(name)}/{folder}")
+        fs, p = self._fs(f"{self.table_dir(name)}/{folder}")
+        found = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        return {f.partition("=")[2]: f"{name}/{folder}/{f}" for f in found if f.startswith(f"{_BUCKET}=")}
+
+    def _commit_parts(self, name: str, version: dict, written: dict[str, str], label: str | None) -> DataFrame:
+        version["parts"] |= written
+        path = f"{self.table_dir(name)}/{_VERSION}{_stamp()}{'-' + label if label else ''}"
+        self._write_text(f"{path}/{_PARTS}", json.dumps(version))
+        self._write_text(f"{path}/_SUCCESS", "")
+        return self._read_parts(version)
+
     def update_matched(self, name: str, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
         """Set `columns` from `source` on rows whose key matches; never inserts."""
         current = self.read(name)

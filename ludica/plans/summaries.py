@@ -24,7 +24,7 @@ from ludica.plans import catalogue as cat
 from ludica.plans.credits import credit_entries, flag_names
 from ludica.plans.catalogue import pair_rows
 from ludica.plans.games import BUILD_GAMES_SQL, build_games_table
-from ludica.session import default_warehouse, ensure_checkpoint_dir
+from ludica.session import computed_once, default_warehouse
 from ludica.sources.inputs import read_input
 
 MECHANIC_STATS = "mechanic_stats"
@@ -132,10 +132,15 @@ def rank_cache_table(games: DataFrame, histograms: DataFrame) -> DataFrame:
         F.coalesce(F.col("popularity.numOwned"), F.lit(0)).cast("double").alias("_p"),
     )
     ranked = dense_rank_desc(dense_rank_desc(base, "_q", "rankQuality"), "_p", "rankPopularity")
+    return with_share_of_high_votes(ranked, histograms).select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8")
+
+
+def with_share_of_high_votes(games: DataFrame, histograms: DataFrame) -> DataFrame:
+    """Adds `pctGE8`, the share of votes at 8 or above in each game's latest histogram."""
     pct = latest_histograms(histograms).select(
         F.col("gameId").alias("bggId"), pct_at_least("distribution").alias("pctGE8")
     )
-    return ranked.join(pct, "bggId", "left").select("bggId", "name", "rankQuality", "rankPopularity", "pctGE8")
+    return games.join(pct, "bggId", "left")
 
 
 # --------------------------------------------------------------------------------------------
@@ -151,7 +156,7 @@ def build_mechanic_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_theme_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per current game with its theme count, rating and owners, upserted by game id."""
-    table = theme_counts_table(_games(spark, source_dir, ["name", "themes", "avgRating", "popularity"]))
+    table = computed_once(theme_counts_table(_games(spark, source_dir, ["name", "themes", "avgRating", "popularity"])))
     warehouse_for(spark, source_dir).upsert(THEME_COUNTS, table, ["bggId"])
     return table
 
@@ -159,21 +164,21 @@ def build_theme_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_pair_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per designer-publisher pair (credits filled from the link files), upserted by the pair."""
     games = _games(spark, source_dir, ["designers", "publishers", "avgRating", "bayesAvg"])
-    table = pair_stats_of(spark, source_dir, games)
+    table = computed_once(pair_stats_of(spark, source_dir, games))
     warehouse_for(spark, source_dir).upsert(PAIR_STATS, table, ["designer", "publisher"])
     return table
 
 
 def build_yearly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year: mean rating with fallback, game count and owners, upserted by year."""
-    table = yearly_stats_table(_games(spark, source_dir, ["year", "avgRating", "bayesAvg", "popularity"]))
+    table = computed_once(yearly_stats_table(_games(spark, source_dir, ["year", "avgRating", "bayesAvg", "popularity"])))
     warehouse_for(spark, source_dir).upsert(YEARLY_STATS, table, ["year"])
     return table
 
 
 def build_rank_cache(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense quality and popularity ranks and the share of 8+ votes for every game, written in one pass."""
-    games = _games(spark, source_dir, ["name", "bayesAvg", "popularity"])
+    games = computed_once(_games(spark, source_dir, ["name", "bayesAvg", "popularity"]))  # ranked twice
     table = rank_cache_table(games, read_input(spark, source_dir, "rating_histograms"))
     return warehouse_for(spark, source_dir).overwrite(RANK_CACHE, table)
 
@@ -197,9 +202,8 @@ def build_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Matrix rows carry no ratings, so the upserted rows have null rating columns.
     """
-    table = pair_counts_table(
-        read_input(spark, source_dir, "designer_flags"), read_input(spark, source_dir, "publisher_flags")
-    )
+    matrices = (read_input(spark, source_dir, name) for name in ("designer_flags", "publisher_flags"))
+    table = computed_once(pair_counts_table(*matrices))
     written = table.withColumn("pair", F.concat("designer", F.lit("||"), "publisher"))
     warehouse_for(spark, source_dir).upsert(PAIR_STATS, written, ["designer", "publisher"])
     return table
@@ -321,9 +325,7 @@ def refresh_all_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     games_tbl = wh.overwrite(GAMES, build_games_table(spark, source_dir))
     cols = ["name", "year", "avgRating", "bayesAvg", "stdDev", "popularity", "mechanics", "themes", "designers", "publishers"]
-    # The current games feed all five summaries: computed once and cut from the lineage.
-    ensure_checkpoint_dir(spark)
-    games = _games(spark, source_dir, cols).checkpoint()
+    games = computed_once(_games(spark, source_dir, cols))  # they feed all five summaries
     written = {
         GAMES: games_tbl,
         MECHANIC_STATS: wh.overwrite(MECHANIC_STATS, mechanic_stats_table(games)),

@@ -18,6 +18,13 @@ COUNTS = [f"rating_{r}" for r in RATINGS]
 STATED_TOTAL = "total_ratings"
 
 
+def line_histograms(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Every line with its counts as the map `distribution`, and the column with the number in each cell."""
+    typed, number = with_cell_numbers(lines, [*COUNTS, STATED_TOTAL])
+    entries = F.array(*[F.struct(F.lit(str(r)).alias("key"), F.col(number[c]).alias("value")) for r, c in zip(RATINGS, COUNTS)])
+    return typed.withColumn("distribution", F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))), number
+
+
 def fold_histograms(lines: DataFrame) -> DataFrame:
     """One row per game, from its last line: the map, its votes, and the share of votes at 8 or above.
 
@@ -26,11 +33,10 @@ def fold_histograms(lines: DataFrame) -> DataFrame:
     """
     cells = [*COUNTS, STATED_TOTAL]
     latest = latest_by(lines.where("BGGId is not null"), ["BGGId"], ["fileRow"], cells)
-    typed, number = with_cell_numbers(latest, cells)
-    entries = F.array(*[F.struct(F.lit(str(r)).alias("key"), F.col(number[c]).alias("value")) for r, c in zip(RATINGS, COUNTS)])
+    typed, number = line_histograms(latest)
     folded = typed.select(
         "BGGId",
-        F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull())).alias("distribution"),
+        "distribution",
         sum((F.coalesce(number[c], F.lit(0.0)) for c in cells), F.col("BGGId").cast("double")).alias("ratingsTotal"),
     )
     votes, share = histogram_total("distribution"), pct_at_least("distribution")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.ludica.warehouse"
 
@@ -36,6 +36,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows from a reliable checkpoint, for a table that is both written and returned."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:

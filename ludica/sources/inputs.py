@@ -91,6 +91,9 @@ RUN_LOG = T.StructType(
 # columns are discovered from the file (the matrices carry one column per credited name).
 DECLARED = {
     "game_docs": GAME_DOCS,
+    "game_docs_new": GAME_DOCS,  # it lacks some of the columns, which are null then
+    "game_json": T.StructType([T.StructField("fileRow", _L), T.StructField("line", _S)]),
+    "credit_names": T.StructType([T.StructField("role", _S), T.StructField("header", _S), T.StructField("name", _S)]),
     "rating_histograms": RATING_HISTOGRAMS,
     "designer_links": DESIGNER_LINKS,
     "publisher_links": PUBLISHER_LINKS,

@@ -25,7 +25,7 @@ def test_dense_rank_matches_plain_window(spark):
     # Many ties and a null value.
     rows = [(i, float(rng.randint(0, 30)) if i % 17 else None) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, v double").repartition(4)
-    got = {r.id: r.rank for r in dense_rank_desc(df, "v", "rank", buckets=6).collect()}
+    got = {r.id: r.rank for r in dense_rank_desc(df, "v", "rank").collect()}
     distinct = sorted({v for _, v in rows if v is not None}, reverse=True)
     expected = {i: (distinct.index(v) + 1 if v is not None else None) for i, v in rows}
     assert got == expected

@@ -17,9 +17,9 @@ values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float)), min_size=
 
 @SETTINGS
 @given(values, st.integers(1, 6))
-def test_dense_rank_is_plain_dense_rank(spark, vs, buckets):
-    df = spark.createDataFrame(list(enumerate(vs)), "id long, v double")
-    got = {r.id: r.rank for r in dense_rank_desc(df, "v", "rank", buckets=buckets).collect()}
+def test_dense_rank_is_plain_dense_rank(spark, vs, parts):
+    df = spark.createDataFrame(list(enumerate(vs)), "id long, v double").repartition(parts)
+    got = {r.id: r.rank for r in dense_rank_desc(df, "v", "rank").collect()}
     distinct = sorted({v for v in vs if v is not None}, reverse=True)
     assert got == {i: (distinct.index(v) + 1 if v is not None else None) for i, v in enumerate(vs)}
 
