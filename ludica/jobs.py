@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from ludica.plans import catalogue, credits, games, ratings, runlog, summaries, vintages
+from ludica.plans import (
+    catalogue,
+    credits,
+    filter_layout,
+    games,
+    histogram_lookup,
+    incremental,
+    matrix_credits,
+    rank_refresh,
+    ratings,
+    runlog,
+    summaries,
+    taste,
+    vintages,
+    wide_histograms,
+)
 from ludica.sources import export, loads
 from ludica.streaming import ratings as streaming
-
-_MODULES = (catalogue, credits, games, ratings, runlog, summaries, export, loads, streaming, vintages)
+from ludica.streaming import sessions
 
 JOB_NAMES = {
     catalogue: ["top_mechanics", "most_themed", "theme_buckets", "top_pairs", "yearly_averages", "best_per_year",
@@ -21,13 +35,23 @@ JOB_NAMES = {
     runlog: ["compare_variants", "overall_max_latency", "latency_min_max_pivot", "median_latency_per_query",
              "export_metrics_csv"],
     export: ["resolve_export_aliases", "detect_export_mechanics", "duplicate_game_report", "export_docs_disagreement"],
-    loads: ["import_game_export", "load_game_docs", "import_manifest", "ingest_user_ratings", "profile_tables"],
+    loads: ["import_game_export", "load_game_docs", "import_manifest", "ingest_user_ratings", "profile_tables",
+            "read_json_dump"],
     games: ["build_games", "merge_export_into_games", "clean_invalid_years", "write_clustered_games"],
     summaries: ["build_mechanic_stats", "build_theme_counts", "build_pair_stats", "build_pair_counts",
                 "build_yearly_stats", "build_rank_cache", "refresh_all_summaries", "served_mechanics",
                 "served_themes", "served_pairs", "served_years", "served_ranks"],
     streaming: ["streaming_game_ratings", "streaming_latest_ratings", "streaming_daily_counts"],
-    vintages: ["resolve_dump_aliases", "combine_dumps"],
+    sessions: ["streaming_rating_sessions"],
+    vintages: ["resolve_dump_aliases", "game_history"],
+    wide_histograms: ["rating_histogram_wide"],
+    incremental: ["apply_partial_dump"],
+    rank_refresh: ["rank_cache_refresh"],
+    matrix_credits: ["pair_stats_from_matrices"],
+    histogram_lookup: ["attach_histograms"],
+    filter_layout: ["layout_games_for_filters"],
+    taste: ["liked_together", "recommend_games"],
 }
 
 JOBS = {name: getattr(module, name) for module, names in JOB_NAMES.items() for name in names}
+JOBS["union_dumps"] = vintages.combine_dumps

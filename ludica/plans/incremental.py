@@ -26,8 +26,23 @@ from pyspark.sql import functions as F
 
 from ludica.operators.latest import current_games, latest_by
 from ludica.operators.tables import Warehouse
+from ludica.plans.catalogue import CURRENT_GAMES_SQL
 from ludica.plans.credits import credit_entries
-from ludica.plans.summaries import MECHANIC_STATS, PAIR_STATS, RANK_CACHE, THEME_COUNTS, YEARLY_STATS, rank_cache_table, theme_counts_table
+from ludica.plans.rank_refresh import LATEST_OF_BOTH_SQL
+from ludica.plans.summaries import (
+    BUILD_MECHANIC_STATS_SQL,
+    BUILD_PAIR_STATS_SQL,
+    BUILD_RANK_CACHE_SQL,
+    BUILD_THEME_COUNTS_SQL,
+    BUILD_YEARLY_STATS_SQL,
+    MECHANIC_STATS,
+    PAIR_STATS,
+    RANK_CACHE,
+    THEME_COUNTS,
+    YEARLY_STATS,
+    rank_cache_table,
+    theme_counts_table,
+)
 from ludica.session import default_warehouse
 from ludica.sources.inputs import read_input
 
@@ -207,3 +222,28 @@ def apply_partial_dump(spark: SparkSession, source_dir: str) -> DataFrame:
     summaries = MaintainedSummaries(spark, source_dir)
     summaries.start(current_games(read_input(spark, source_dir, "game_docs"), COLUMNS))
     return summaries.apply(read_input(spark, source_dir, "game_docs_new"))
+
+
+def _changes_sql() -> str:
+    doubles = {MECHANIC_STATS: "avgAvgRating avgBayes avgStdDev", PAIR_STATS: "avgRating", YEARLY_STATS: "avgRating", THEME_COUNTS: "avgRating", RANK_CACHE: "pctGE8"}
+    others = {MECHANIC_STATS: "gamesCount sumNumRatings sumNumOwned", PAIR_STATS: "pair gamesCount sumNumRatings", YEARLY_STATS: "gamesCount sumOwned",
+              THEME_COUNTS: "name themesCount numOwned", RANK_CACHE: "name rankQuality rankPopularity"}
+    full = {MECHANIC_STATS: BUILD_MECHANIC_STATS_SQL, PAIR_STATS: BUILD_PAIR_STATS_SQL, YEARLY_STATS: BUILD_YEARLY_STATS_SQL,
+            THEME_COUNTS: BUILD_THEME_COUNTS_SQL, RANK_CACHE: BUILD_RANK_CACHE_SQL}
+    keys = {s.name: s.keys for s in SUMMARIES}
+    reports = []
+    for name, before in full.items():
+        key = keys.get(name, ["bggId"])
+        match = " AND ".join(f"a.{k} = b.{k}" for k in key)
+        same = [f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in others[name].split()]
+        same += [f"(a.{c} IS NOT DISTINCT FROM b.{c} OR coalesce(abs(a.{c} - b.{c}) <= {TOLERANCE} * greatest(abs(a.{c}), abs(b.{c})), false))" for c in doubles[name].split()]
+        reports.append(f"""
+SELECT '{name}' AS "table", count(*) FILTER (WHERE b.{key[0]} IS NULL) AS inserted,
+       count(*) FILTER (WHERE a.{key[0]} IS NOT NULL AND b.{key[0]} IS NOT NULL AND NOT ({" AND ".join(same)})) AS updated,
+       count(*) FILTER (WHERE a.{key[0]} IS NULL) AS deleted, count(*) FILTER (WHERE {" AND ".join(same)} AND {match}) AS unchanged
+FROM ({before.replace(CURRENT_GAMES_SQL, LATEST_OF_BOTH_SQL)}) a FULL JOIN ({before}) b ON {match}""")
+    return "\nUNION ALL".join(reports)
+
+
+# Reference SQL (DuckDB dialect): each summary made from both dumps against the one made from the first.
+APPLY_PARTIAL_DUMP_SQL = _changes_sql()

@@ -32,12 +32,22 @@ LOG_FILES = "user_ratings{,_[0-9]*}.parquet"
 DAY_MICROS = 86_400_000_000
 
 
-def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def empty_log(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], USER_RATINGS)
+
+
+def all_runs(wh: Warehouse, name: str, none: DataFrame) -> DataFrame:
+    """The runs of a table so far, or `none` while no valid row has arrived."""
+    runs = wh.read_appended(name)
+    return none if runs is None else runs
+
+
+def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, files: str = LOG_FILES) -> DataFrame:
     """The rating log as a stream of valid rows, repeated deliveries included."""
     stream = (
         spark.readStream.schema(USER_RATINGS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{source_dir.rstrip('/')}/{LOG_FILES}")
+        .parquet(f"{source_dir.rstrip('/')}/{files}")
     )
     return stream.where(has_user() & good_rating())
 
@@ -105,7 +115,7 @@ def streaming_game_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
         rating_stream(spark, source_dir), wh, GAME_RATINGS,
         lambda batch, label: wh.append_once(runs, game_partials(new_rows(wh, f"{GAME_RATINGS}_rows", batch, label)), label),
     )
-    table = wh.overwrite(GAME_RATINGS, merge_game_partials(wh.read_appended(runs)))
+    table = wh.overwrite(GAME_RATINGS, merge_game_partials(all_runs(wh, runs, game_partials(empty_log(spark)))))
     return table.select(
         "BGGId", "ratings", (F.col("ratingSum") / F.col("ratings")).alias("meanRating"), "lastLoggedAt"
     )
@@ -142,7 +152,8 @@ def streaming_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.append_once(runs, latest_by_key(rows), label)
 
     run_stream(rating_stream(spark, source_dir), wh, LATEST_RATINGS, on_batch)
-    table = wh.overwrite(LATEST_RATINGS, latest_by_key(wh.read_appended(runs)))
+    none = empty_log(spark).withColumn("user", clean_user())
+    table = wh.overwrite(LATEST_RATINGS, latest_by_key(all_runs(wh, runs, none)))
     return table.select("BGGId", "user", "Rating", "ratedAt")
 
 
@@ -212,7 +223,7 @@ def streaming_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             batch.unpersist()
 
     run_stream(rating_stream(spark, source_dir), wh, DAILY_COUNTS, on_batch)
-    table = wh.overwrite(DAILY_COUNTS, daily_from_partials(wh.read_appended(runs)))
+    table = wh.overwrite(DAILY_COUNTS, daily_from_partials(all_runs(wh, runs, day_partials(empty_log(spark)))))
     return table.select("day", "ratings", "games", "meanRating")
 
 

@@ -15,6 +15,9 @@ TABLES = [
     "game_export",
     "rating_histograms",
     "histogram_wide",
+    "game_json",
+    "credit_names",
+    "user_ratings_late",
     "designer_links",
     "publisher_links",
     "designer_flags",

@@ -40,5 +40,5 @@ def test_declared_schema_is_enforced(spark, sf001, scratch):
         read_checked(spark, path, GAME_DOCS)
 
 
-def test_every_job_is_named():
-    assert len(JOBS) == 68
+def test_every_job_is_described():
+    assert all(name.isidentifier() and job.__doc__ for name, job in JOBS.items())
