@@ -33,7 +33,7 @@ def clean_tags(col: Column | str, drop: tuple[str, ...] = ()) -> Column:
 def nonempty_or(col: Column | str, other: Column | str) -> Column:
     """The array when it has elements, else the fallback array (or [])."""
     c = _col(col)
-    return F.when(F.coalesce(F.size(c), F.lit(0)) > 0, c).otherwise(
+    return F.when(array_count(c) > 0, c).otherwise(
         F.coalesce(_col(other), F.array().cast("array<string>"))
     )
 

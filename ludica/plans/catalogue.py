@@ -84,7 +84,7 @@ FROM m GROUP BY mechanic
 # --------------------------------------------------------------------------------------------
 def _theme_rows(games: DataFrame) -> DataFrame:
     return games.selectExpr(
-        "bggId", "name", "coalesce(size(themes), 0) AS themesCount", "avgRating", "popularity.numOwned AS numOwned"
+        "bggId", "name", "coalesce(array_size(themes), 0) AS themesCount", "avgRating", "popularity.numOwned AS numOwned"
     )
 
 
@@ -532,7 +532,8 @@ SELECT * FROM r WHERE position <= 3
 def rank_list_positions_of(games: DataFrame) -> DataFrame:
     entries = games.select("bggId", F.explode("ranks").alias("list", "value"))
     numeric = F.col("value").rlike(r"^[0-9]+\z")
-    position = F.when(numeric, F.col("value").try_cast("decimal(38,0)"))
+    digits = F.regexp_replace("value", "^0+(?=[0-9])", "")  # of equal length, digits sort like numbers of any size
+    position = F.when(numeric, F.struct(F.length(digits), digits))
     return entries.groupBy("list").agg(
         F.count_if(numeric).alias("ranked"),
         F.count_if(~numeric | F.col("value").isNull()).alias("unranked"),

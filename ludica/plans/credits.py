@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica.functions.numbers import nonzero
-from ludica.functions.tags import UNCREDITED, nonempty_or
+from ludica.functions.tags import UNCREDITED, array_count, nonempty_or
 from ludica.functions.text import strip_ws
 from ludica.operators.components import connected_components
 from ludica.operators.latest import current_games
@@ -52,7 +52,7 @@ def credit_entries(spark: SparkSession, source_dir: str, games: DataFrame, role:
         .groupBy("bggId", "name")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    without = games.where(F.coalesce(F.size(role), F.lit(0)) == 0).select("bggId")
+    without = games.where(array_count(role) == 0).select("bggId")
     links = (
         read_input(spark, source_dir, table)
         .where(F.col(name_col).isNotNull() & (F.col(name_col) != ""))
@@ -123,8 +123,8 @@ def credit_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
             .distinct()
         )
         games = games.join(linked, games["bggId"] == linked[f"_{role}Id"], "left")
-    has_d = F.coalesce(F.size("designers"), F.lit(0)) > 0
-    has_p = F.coalesce(F.size("publishers"), F.lit(0)) > 0
+    has_d = array_count("designers") > 0
+    has_p = array_count("publishers") > 0
     fill_d = has_d | F.col("_designersId").isNotNull()
     fill_p = has_p | F.col("_publishersId").isNotNull()
     one = games.agg(
@@ -217,7 +217,7 @@ MATRICES = {"designers": "designer_flags", "publishers": "publisher_flags"}
 def flag_names(matrix: DataFrame, id_col: str = "id", line_col: str = "fileRow") -> DataFrame:
     """Fold a 0/1 matrix into (id, names): headers of cells whose trimmed text is exactly '1'.
 
-    Ids lose all white space; empty ids and rows without names are dropped; per id the latest line wins.
+    Ids are trimmed of white space; empty ids and rows without names are dropped; per id the latest line wins.
     Short source rows arrive as null cells, which count as absent.
     """
     name_cols = [c for c in matrix.columns if c not in (id_col, line_col)]

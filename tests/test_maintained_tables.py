@@ -9,6 +9,7 @@ from ludica.operators.tables import Warehouse
 from ludica.plans import filter_layout, histogram_lookup, incremental, rank_refresh, summaries, taste
 from ludica.plans.vintages import latest_of_dumps
 from ludica.session import default_warehouse
+from ludica.sources import loads
 from ludica.sources.dumps import typed_documents
 from ludica.sources.export import resolve_export
 from ludica.sources.inputs import read_input
@@ -177,3 +178,21 @@ def test_recommendations_are_unrated_and_ordered(spark, sf0001):
     assert found.select("user").distinct().count() == rated.select("user").distinct().count()
     errors = Warehouse(spark, default_warehouse(spark, sf0001)).read(taste.QUALITY).first()
     assert errors.modelError <= 1.05 * errors.meanError
+
+
+def test_quarantined_ratings_leave_once_their_game_arrives(spark, scratch):
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(g, "ann", r, at, at) for g, r in [(1, 7.0), (2, 8.0), (2, 11.0)]], streaming.USER_RATINGS)
+    later = log.where("BGGId = 1").withColumn("loggedAt", F.expr("loggedAt + interval 3 days"))
+    games = spark.createDataFrame([(1,), (2,)], "bggId long")
+    log.write.parquet(f"{scratch}/user_ratings.parquet")
+    games.limit(1).write.parquet(f"{scratch}/game_docs.parquet")
+    loads.ingest_user_ratings(spark, scratch)
+    tables = Warehouse(spark, default_warehouse(spark, scratch))
+    reasons = lambda: sorted(r.reason for r in tables.read(loads.QUARANTINE).collect())
+    assert reasons() == ["bad_rating", "unknown_game"]
+    games.write.mode("overwrite").parquet(f"{scratch}/game_docs.parquet")
+    later.write.mode("overwrite").parquet(f"{scratch}/user_ratings.parquet")
+    spark.catalog.refreshByPath(scratch)
+    loads.ingest_user_ratings(spark, scratch)
+    assert reasons() == ["bad_rating"] and tables.read(loads.CLEAN_RATINGS).count() == 3
