@@ -31,6 +31,7 @@ SAMPLE_ROWS = 2000  # labelled documents of each class that the model is fitted
 SAMPLE_PASSAGES = 50  # of a document that the model is fitted on, evenly spread over it, at most
 WORD_BUCKETS = 64
 BATCH_CHARS = 1 << 18
+BATCH_TEXTS = 400  # whose passages are in memory together
 
 _SPACE, _UPPER, _LOWER, _DIGIT, _STOP, _LOUD, _BAR, _SYMBOL = range(8)
 
@@ -178,8 +179,11 @@ class PassageAttention:
         return hidden, a, b, weight, pooled, _sigmoid(pooled @ self.out[:-1] + self.out[-1])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        x, owner = passage_features(texts)
-        return self.forward(x, owner, np.flatnonzero(np.diff(owner, prepend=-1)))[-1] if len(texts) else np.zeros(0)
+        scores = [np.zeros(0)]
+        for at in range(0, len(texts), BATCH_TEXTS):
+            x, owner = passage_features(texts[at : at + BATCH_TEXTS])
+            scores.append(self.forward(x, owner, np.flatnonzero(np.diff(owner, prepend=-1)))[-1])
+        return np.concatenate(scores)
 
 
 def fit(x: np.ndarray, owner: np.ndarray, y: np.ndarray, hidden: int = 16, gates: int = 8, steps: int = 400) -> PassageAttention:
@@ -214,7 +218,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Passag
     """Fit on at most `rows` labelled documents of each class; passages are encoded on the executors."""
 
     def encode(batches):
-        for batch in batches:
+        for batch in (b.iloc[at : at + BATCH_TEXTS] for b in batches for at in range(0, len(b), BATCH_TEXTS)):
             x, owner = passage_features(list(batch["text"]))
             counts = np.bincount(owner, minlength=len(batch))
             cells = np.split(x, np.cumsum(counts)[:-1])
