@@ -14,9 +14,9 @@ D = size * (100 - percent) / percent for the smaller size. Two facts follow, and
   ones, such as those of a passage that many texts share; what two linked documents have in common is again
   ranked alike by both. The rest are verified on the whole sets.
 
-Documents with equal sets are one node throughout. Large groups never turn into all their pairs: every
-document is first compared with the smallest id it shares a key with; only pairs that are still in
-different groups after that are looked at one by one.
+Documents with equal sets are one node throughout. The sets of a large group are never compared in all pairs:
+every document is first compared with the smallest id it shares a key with, then with the one of another group
+whose sketch is nearest. Only pairs that are still in different groups after that are looked at one by one.
 """
 
 from __future__ import annotations
@@ -156,12 +156,16 @@ def sketch_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sketch, schema)
 
 
+def _differing():
+    """The Hamming distance of the sketches of the nodes `a` and `b`."""
+    word = lambda side, i: F.get(f"{side}.bits", F.lit(i))
+    return sum(F.bit_count(word("a", i).bitwiseXOR(word("b", i))) for i in range(PARITY_WORDS))
+
+
 def _close(percent: int):
     """Whether the nodes `a` and `b` (n_shingles and bits) can reach the similarity."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    word = lambda side, i: F.get(f"{side}.bits", F.lit(i))
-    differing = sum(F.bit_count(word("a", i).bitwiseXOR(word("b", i))) for i in range(PARITY_WORDS))
-    return (100 * small >= percent * large) & (percent * differing <= (100 - percent) * small)
+    return (100 * small >= percent * large) & (percent * _differing() <= (100 - percent) * small)
 
 
 def verified(docs: DataFrame, pairs: DataFrame, stages: Stages, name: str, width: int, percent: int) -> DataFrame:
@@ -221,18 +225,29 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     stages.release("first-pairs")
     groups = stages.keep("groups", connected_components(ids, first))
 
-    # All other pairs that share a key and are not yet in one group.
+    # Documents that share a key and are not yet in one group.
     parted = rare.select("key", "id").distinct().join(groups.withColumnRenamed("node", "id"), "id")
     whole = Window.partitionBy("key")
     parted = parted.withColumns({"least": F.min("component").over(whole), "most": F.max("component").over(whole)})
     parted = parted.where("least < most").join(brief.withColumnRenamed("doc_id", "id"), "id")
     parted = stages.keep("parted", parted.select("key", "id", "component", "n_shingles", "bits"))
-    a, b = parted.alias("a"), parted.alias("b")
-    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    rest = a.join(b, across & _close(percent)).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct()
-    second = verified(docs, rest, stages, "second", width, percent)
+
+    def across(parted: DataFrame) -> DataFrame:
+        """Their pairs, once for each key, with the distance of the sketches."""
+        a, b = parted.alias("a"), parted.alias("b")
+        apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+        return a.join(b, apart & _close(percent)).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"), _differing().alias("far"))
+
+    nearest = across(parted).groupBy("dst").agg(F.min(F.struct("far", "src")).alias("near")).select("near.src", "dst")
+    second = verified(docs, nearest, stages, "second", width, percent)
     links = groups.select(F.col("component").alias("src"), F.col("node").alias("dst")).unionByName(second)
-    final = connected_components(ids, links) if not second.isEmpty() else groups
+    merged = stages.keep("merged", connected_components(ids, links))
+    moved = merged.withColumnRenamed("component", "now").join(groups, "node").where("now <> component")
+    moved = stages.keep("moved", moved.select(F.col("node").alias("id"), "now"))
+    moved = F.broadcast(moved) if moved.count() <= BROADCAST_IDS else moved
+    parted = parted.join(moved, "id", "left").withColumn("component", F.coalesce("now", "component"))
+    third = verified(docs, across(parted).select("src", "dst").distinct(), stages, "third", width, percent)
+    final = merged if third.isEmpty() else connected_components(ids, links.unionByName(third))
 
     placed = nodes.join(final, "node", "left").select("low", "high", F.coalesce("component", "node").alias("component_id"))
     placed = stages.keep("placed", placed)
