@@ -15,8 +15,9 @@ D = size * (100 - percent) / percent for the smaller size. Two facts follow, and
   ranked alike by both. The rest are verified on the whole sets.
 
 Documents with equal sets are one node throughout. The sets of a large group are never compared in all pairs:
-every document is first compared with the smallest id it shares a key with, then with the one of another group
-whose sketch is nearest. Only pairs that are still in different groups after that are looked at one by one.
+every document is first compared with the smallest id it shares a key with. Then every key draws one of its
+documents as a head, anew in each turn, and a document is compared with the head of another group whose sketch is
+nearest. Only pairs that are still in different groups after that are looked at one by one.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ BAND = 1.5  # largest over smallest set size within a band
 BATCH_BYTES = 1 << 18
 PARITY_WORDS = 8  # of 64 bits, in a parity sketch
 LONG = 100  # from this difference on a text counts as long
+TURNS = 2  # in which documents meet heads of other groups, before what is still apart is compared pair by pair
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -191,6 +193,38 @@ def verified(docs: DataFrame, pairs: DataFrame, stages: Stages, name: str, width
     return links
 
 
+def still_apart(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows (key, id, ...) whose key is shared by several groups, with the `component` of each id."""
+    keyed = keyed.join(groups.withColumnRenamed("node", "id"), "id")
+    spans = keyed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return keyed.join(spans.where("least < most").select("key"), "key", "left_semi")
+
+
+def nearest_heads(parted: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each document with one of another group: the nearest, by its sketch, of those that its keys have drawn."""
+    drawn = F.min_by(F.struct("id", "component", "n_shingles", "bits"), F.xxhash64("key", "id", F.lit(turn)))
+    met = parted.alias("b").join(parted.groupBy("key").agg(drawn.alias("a")), "key")
+    met = met.where((F.col("a.component") != F.col("b.component")) & _close(percent))
+    near = met.groupBy(F.col("b.id").alias("dst")).agg(F.min(F.struct(_differing().alias("far"), F.col("a.id").alias("src"))).alias("near"))
+    return near.select("near.src", "dst")
+
+
+def pairs_apart(parted: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents that share a key, are in different groups and whose sketches allow a link."""
+    a, b = parted.alias("a"), parted.alias("b")
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, apart & _close(percent)).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct()
+
+
+def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after the links (src, dst) between their nodes have joined some of them."""
+    at = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+    edges = links.join(at("src"), "src").join(at("dst"), "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    moved = connected_components(ends, edges).select(F.col("node").alias("component"), F.col("component").alias("now"))
+    return groups.join(moved, "component", "left").select("node", F.coalesce("now", "component").alias("component"))
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row: the smallest id reachable by links.
 
@@ -225,29 +259,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     stages.release("first-pairs")
     groups = stages.keep("groups", connected_components(ids, first))
 
-    # Documents that share a key and are not yet in one group.
-    parted = rare.select("key", "id").distinct().join(groups.withColumnRenamed("node", "id"), "id")
-    whole = Window.partitionBy("key")
-    parted = parted.withColumns({"least": F.min("component").over(whole), "most": F.max("component").over(whole)})
-    parted = parted.where("least < most").join(brief.withColumnRenamed("doc_id", "id"), "id")
-    parted = stages.keep("parted", parted.select("key", "id", "component", "n_shingles", "bits"))
-
-    def across(parted: DataFrame) -> DataFrame:
-        """Their pairs, once for each key, with the distance of the sketches."""
-        a, b = parted.alias("a"), parted.alias("b")
-        apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-        return a.join(b, apart & _close(percent)).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"), _differing().alias("far"))
-
-    nearest = across(parted).groupBy("dst").agg(F.min(F.struct("far", "src")).alias("near")).select("near.src", "dst")
-    second = verified(docs, nearest, stages, "second", width, percent)
-    links = groups.select(F.col("component").alias("src"), F.col("node").alias("dst")).unionByName(second)
-    merged = stages.keep("merged", connected_components(ids, links))
-    moved = merged.withColumnRenamed("component", "now").join(groups, "node").where("now <> component")
-    moved = stages.keep("moved", moved.select(F.col("node").alias("id"), "now"))
-    moved = F.broadcast(moved) if moved.count() <= BROADCAST_IDS else moved
-    parted = parted.join(moved, "id", "left").withColumn("component", F.coalesce("now", "component"))
-    third = verified(docs, across(parted).select("src", "dst").distinct(), stages, "third", width, percent)
-    final = merged if third.isEmpty() else connected_components(ids, links.unionByName(third))
+    # Documents that share a key and are not yet in one group, against heads that their keys draw anew each turn.
+    parted = rare.select("key", "id").distinct().join(brief.withColumnRenamed("doc_id", "id"), "id")
+    parted = stages.keep("parted", still_apart(parted, groups))
+    for turn in range(TURNS):
+        near = verified(docs, nearest_heads(parted, turn, percent), stages, f"turn-{turn}", width, percent)
+        if near.isEmpty():
+            break
+        groups = stages.keep(f"groups-{turn}", merge_groups(groups, near))
+        parted = stages.keep(f"parted-{turn}", still_apart(parted.drop("component"), groups))
+    rest = verified(docs, pairs_apart(parted, percent), stages, "rest", width, percent)
+    final = groups if rest.isEmpty() else merge_groups(groups, rest)
 
     placed = nodes.join(final, "node", "left").select("low", "high", F.coalesce("component", "node").alias("component_id"))
     placed = stages.keep("placed", placed)
