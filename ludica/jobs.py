@@ -5,14 +5,17 @@ from __future__ import annotations
 from ludica.plans import (
     catalogue,
     credits,
+    cube,
     filter_layout,
     games,
     histogram_lookup,
     incremental,
+    master,
     matrix_credits,
     rank_refresh,
     ratings,
     runlog,
+    shown_average,
     summaries,
     taste,
     vintages,
@@ -50,6 +53,9 @@ JOB_NAMES = {
     matrix_credits: ["pair_stats_from_matrices"],
     histogram_lookup: ["attach_histograms"],
     filter_layout: ["layout_games_for_filters"],
+    master: ["master_games"],
+    cube: ["catalogue_cube"],
+    shown_average: ["ratings_against_shown_average"],
     taste: ["liked_together", "recommend_games"],
 }
 
