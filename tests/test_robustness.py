@@ -65,6 +65,12 @@ def test_salted_join_matches_a_plain_join(spark):
         assert sorted(salted_join(rows, keyed, "k", "u", how).collect(), key=str) == sorted(rows.join(keyed, "k", how).collect(), key=str)
 
 
+def test_salted_join_never_broadcasts_the_repeated_side(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("u"))
+    plan = salted_join(rows, spark.range(2).withColumnRenamed("id", "k"), "k", "u")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_cleaning_reaches_the_games_table_and_leaves_a_report(spark, sf0001):
     src = tempfile.mkdtemp(prefix="ludica-clean-")
     os.symlink(os.path.join(sf0001, "game_docs.parquet"), os.path.join(src, "game_docs.parquet"))
