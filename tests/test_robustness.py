@@ -12,6 +12,7 @@ from ludica.operators.tables import Warehouse
 from ludica.plans import games, ratings, summaries
 from ludica.sources.export import resolve_export
 from ludica.sources.inputs import read_input
+from ludica.sources.loads import rating_checks
 from ludica.streaming import ratings as streaming
 
 
@@ -71,6 +72,11 @@ def test_salted_join_never_broadcasts_the_repeated_side(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_game_ids_are_not_broadcast_repeated(spark, sf0001):
+    checked = rating_checks(ratings.read_ratings(spark, sf0001), read_input(spark, sf0001, "game_docs").select("bggId"))
+    assert "Broadcast" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cleaning_reaches_the_games_table_and_leaves_a_report(spark, sf0001):
     src = tempfile.mkdtemp(prefix="ludica-clean-")
     os.symlink(os.path.join(sf0001, "game_docs.parquet"), os.path.join(src, "game_docs.parquet"))
