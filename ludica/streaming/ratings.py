@@ -14,6 +14,8 @@ stream checkpoint under the warehouse, on the same shared storage as the tables.
 
 The jobs process everything available and stop (`availableNow`), which is how a scheduled job or a
 test drives them; a long-running service starts the same query with a processing-time trigger.
+A backlog is read in few, large batches: every batch has a fixed cost and is compared with earlier ones, so one
+batch for each file would make a long log cost more than in proportion to its size.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from ludica.sources.inputs import USER_RATINGS
 
 # The log and later parts of it, each a Parquet file or a folder of part files.
 LOG_FILES = "user_ratings{,_[0-9]*}.parquet"
+BATCH_BYTES = 64 << 30  # of log files in one batch, about
 DAY_MICROS = 86_400_000_000
 
 
@@ -42,11 +45,11 @@ def all_runs(wh: Warehouse, name: str, none: DataFrame) -> DataFrame:
     return none if runs is None else runs
 
 
-def rating_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, files: str = LOG_FILES) -> DataFrame:
+def rating_stream(spark: SparkSession, source_dir: str, files: str = LOG_FILES) -> DataFrame:
     """The rating log as a stream of valid rows, repeated deliveries included."""
     stream = (
         spark.readStream.schema(USER_RATINGS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{source_dir.rstrip('/')}/{files}")
     )
     return stream.where(has_user() & good_rating())

@@ -28,7 +28,15 @@ def _log_in_parts(sf_dir: str, folder: bool) -> str:
     return src
 
 
-def test_streams_count_every_row_in_any_file_order(spark, sf0001):
+def test_a_backlog_of_many_files_is_one_batch(spark, sf0001):
+    src = _log_in_parts(sf0001, folder=True)
+    valid = ratings.valid_rows(ratings.read_ratings(spark, sf0001))
+    assert streaming.streaming_game_ratings(spark, src).agg(F.sum("ratings")).first()[0] == valid.count()
+    assert len(summaries.warehouse_for(spark, src)._committed(f"{streaming.GAME_RATINGS}_runs", "load-")) == 1
+
+
+def test_streams_count_every_row_in_any_file_order(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streaming, "BATCH_BYTES", 1)  # every file is a batch of its own
     valid = ratings.valid_rows(ratings.read_ratings(spark, sf0001))
     counts = {r.BGGId: r["count"] for r in valid.groupBy("BGGId").count().collect()}
     on_time = {r.day: r["count"] for r in valid.where(~streaming.is_late()).groupBy(F.to_date("ratedAt").alias("day")).count().collect()}
