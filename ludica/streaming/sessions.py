@@ -1,8 +1,8 @@
 """Sittings in which a user rates several games, kept up to date while two deliveries of the log stream in.
 
 A late rating can extend a sitting, or join two into one. So the distinct ratings are kept by user. A batch adds
-its own, and all sittings of the users in it are worked out again; only table partitions that hold such a user
-are written. The result depends on the set of ratings alone, not on their order, the batches or a restart.
+its own, and all sittings are worked out again in the table partitions that hold a user of it; no other partition
+is written. The result depends on the set of ratings alone, not on their order, the batches or a restart.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludica.operators.tables import Warehouse
 from ludica.plans.ratings import RATING_COLUMNS, VALID_RATINGS_SQL, clean_user
-from ludica.session import computed_once, default_warehouse
+from ludica.session import default_warehouse
 from ludica.streaming.ratings import empty_log, rating_stream, run_stream
 
 SESSIONS, SESSION_ROWS = "rating_sessions", "rating_session_rows"
@@ -36,13 +36,14 @@ def sessions_of(rows: DataFrame) -> DataFrame:
 def add_ratings(tables: Warehouse, batch: DataFrame, label: str) -> None:
     """Add a batch of valid ratings to the tables. A batch that was already added under its label changes nothing."""
     if not tables.has_version(SESSIONS, label):
-        new = computed_once(batch.select("user", *RATING_COLUMNS).distinct())
-        users = new.select("user").distinct()
         if not tables.has_version(SESSION_ROWS, label):
-            known = tables.read(SESSION_ROWS).join(users, "user", "left_semi")
-            tables.merge_keyed(SESSION_ROWS, computed_once(known.unionByName(new).distinct()), label=label)
-        rows = tables.read(SESSION_ROWS).join(users, "user", "left_semi")
-        tables.merge_keyed(SESSIONS, computed_once(sessions_of(rows)), label=label)
+            touched = tables.partitions_with(SESSION_ROWS, batch)
+            known = tables.read(SESSION_ROWS).where(tables.in_partitions(SESSION_ROWS, touched))
+            rows = known.unionByName(batch.select("user", *RATING_COLUMNS)).distinct()
+            tables.replace_partitions(SESSION_ROWS, touched, rows, label)
+        touched = tables.partitions_with(SESSIONS, batch)
+        rows = tables.read(SESSION_ROWS).where(tables.in_partitions(SESSIONS, touched))
+        tables.replace_partitions(SESSIONS, touched, sessions_of(rows), label)
 
 
 def streaming_rating_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
