@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +170,26 @@ def test_partners_of_busy_users_match_all_pairs(spark, monkeypatch):
     assert {(r.game, r.position, r.partner, r.common) for r in found.where("position <= 3").collect()} == expected
 
 
+def test_best_games_are_found_without_scoring_all(monkeypatch):
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(taste, "AT_ONCE", 50)
+    n, k = 5000, 10
+    vectors = np.hstack([rng.normal(0, 0.02, (n, taste.RANK)), np.round(rng.normal(0, 1, (n, 1)), 1)])
+    vectors[::3, :-1] = 0  # these tie
+    users = pd.DataFrame({"u": range(30), "offset": rng.normal(0, 1, 30), "factors": list(rng.normal(0, 1, (30, taste.RANK)))})
+    users["rated"] = [rng.choice(n + 50, size, replace=False) for size in [0, n // 5, *[40] * 28]]
+    parts, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda x, *args, **more: (parts.append(x.shape[1]), partition(x, *args, **more))[1])
+    found = pd.concat(taste._best_of(np.arange(n) * 2, np.arange(n), vectors, 7.0, k)([users]))
+    for user in users.itertuples():
+        scores = vectors[:, :-1] @ user.factors + vectors[:, -1]
+        scores[user.rated[user.rated < n]] = -np.inf
+        rows = found[found["u"] == user.u]
+        best = np.lexsort((np.arange(n), -np.round(scores, 9)))[:k]
+        assert list(rows["BGGId"]) == list(best * 2) and np.allclose(rows["predicted"], 7 + user.offset + scores[best])
+    assert 0 < sum(parts) < n / 2
+
+
 def test_recommendations_are_unrated_and_ordered(spark, sf0001):
     found = taste.recommend_games(spark, sf0001)
     rated = taste.current_ratings(taste.read_ratings(spark, sf0001))
