@@ -35,6 +35,12 @@ def test_a_backlog_of_many_files_is_one_batch(spark, sf0001):
     assert len(summaries.warehouse_for(spark, src)._committed(f"{streaming.GAME_RATINGS}_runs", "load-")) == 1
 
 
+def test_latest_ratings_read_a_backlog_at_once(spark, sf0001):
+    src = _log_in_parts(sf0001, folder=True)
+    assert streaming.streaming_latest_ratings(spark, src).count() == ratings.latest_user_ratings(spark, sf0001).count()
+    assert len(summaries.warehouse_for(spark, src)._committed(f"{streaming.LATEST_RATINGS}_runs", "load-")) == 1
+
+
 def test_streams_count_every_row_in_any_file_order(spark, sf0001, monkeypatch):
     monkeypatch.setattr(streaming, "BATCH_BYTES", 1)  # every file is a batch of its own
     valid = ratings.valid_rows(ratings.read_ratings(spark, sf0001))
