@@ -35,6 +35,13 @@ def test_a_backlog_of_many_files_is_one_batch(spark, sf0001):
     assert len(summaries.warehouse_for(spark, src)._committed(f"{streaming.GAME_RATINGS}_runs", "load-")) == 1
 
 
+def test_daily_counts_read_a_backlog_at_once(spark, sf0001):
+    src = _log_in_parts(sf0001, folder=True)
+    on_time = ratings.valid_rows(ratings.read_ratings(spark, sf0001)).where(~streaming.is_late())
+    assert streaming.streaming_daily_counts(spark, src).agg(F.sum("ratings")).first()[0] == on_time.count()
+    assert len(summaries.warehouse_for(spark, src)._committed(f"{streaming.DAILY_COUNTS}_runs", "load-")) == 1
+
+
 def test_latest_ratings_read_a_backlog_at_once(spark, sf0001):
     src = _log_in_parts(sf0001, folder=True)
     assert streaming.streaming_latest_ratings(spark, src).count() == ratings.latest_user_ratings(spark, sf0001).count()
