@@ -170,6 +170,21 @@ def test_partners_of_busy_users_match_all_pairs(spark, monkeypatch):
     assert {(r.game, r.position, r.partner, r.common) for r in found.where("position <= 3").collect()} == expected
 
 
+def test_busy_users_leave_only_the_best_partners(monkeypatch):
+    likes = {(u, g) for u in range(40) for g in range(300) if (u * 11 + g * g) % (2 + u % 7) == 0}
+    users, games = (np.array(column) for column in zip(*sorted(likes)))
+    rows = pd.DataFrame({"side": [0, 1], "users": [users, users], "games": [games, games]})
+    fans = {g: {u for u, h in likes if h == g} for g in set(games.tolist())}
+    expected = []
+    for g, own in sorted(fans.items()):
+        scored = [(-len(own & other) / len(own | other), -len(own & other), h) for h, other in fans.items() if h != g and len(own & other) > 1]
+        expected += [(g, h, -c) for _, c, h in sorted(scored)[:3]]
+    for few in (0, 5, 1000):  # however the users of a game are looked up
+        monkeypatch.setattr(taste, "FEW_LIKES", few)
+        found = taste._partners_in_block(3)(rows)
+        assert [*found[["game", "partner", "common"]].itertuples(index=False, name=None)] == expected
+
+
 def test_best_games_are_found_without_scoring_all(monkeypatch):
     rng = np.random.default_rng(3)
     monkeypatch.setattr(taste, "AT_ONCE", 50)
