@@ -16,6 +16,7 @@ from ludica.functions.tags import UNCREDITED, array_count, nonempty_or
 from ludica.functions.text import strip_ws
 from ludica.operators.components import connected_components
 from ludica.operators.latest import current_games
+from ludica.session import computed_once
 from ludica.sources.inputs import read_input
 
 ROLE_COLUMNS = {"designers": ("designer_links", "Designer"), "publishers": ("publisher_links", "Publisher")}
@@ -155,15 +156,19 @@ def creator_communities(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each game links its credited people as a star around its smallest node rather than as all pairs,
     which keeps the same components with one edge per credit.
+
+    Games and credits are stored on the way. Everything is keyed by the game, so Spark would otherwise run all
+    their joins and aggregations in one stage, where a task holds the memory of all of them at once.
     """
     games = current_games(read_input(spark, source_dir, "game_docs"), ["exportedAt", "numRatings", "designers", "publishers"])
-    nodes_of_games = credited_names(spark, source_dir, games, "designers").select(
-        "bggId", F.concat(F.lit("designer:"), "name").alias("node")
-    ).unionByName(
-        credited_names(spark, source_dir, games, "publishers").select(
-            "bggId", F.concat(F.lit("publisher:"), "name").alias("node")
+    games = computed_once(games.select("bggId", *ROLE_COLUMNS))
+    designers, publishers = (
+        computed_once(
+            credited_names(spark, source_dir, games, role).select("bggId", F.concat(F.lit(f"{role[:-1]}:"), "name").alias("node"))
         )
+        for role in ROLE_COLUMNS
     )
+    nodes_of_games = designers.unionByName(publishers)
     hubs = nodes_of_games.groupBy("bggId").agg(F.min("node").alias("src"))
     edges = nodes_of_games.join(hubs, "bggId").where(F.col("node") != F.col("src")).select(
         "src", F.col("node").alias("dst")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ludica.functions.numbers import sql_text_number, text_number
 from ludica.operators.salting import salted_join
 from ludica.operators.tables import Warehouse
-from ludica.plans import games, ratings, summaries
+from ludica.plans import credits, games, ratings, summaries
 from ludica.sources.export import resolve_export
 from ludica.sources.inputs import read_input
 from ludica.sources.loads import rating_checks
@@ -98,6 +98,11 @@ def test_game_ids_are_not_broadcast_repeated(spark, sf0001):
     assert "Broadcast" not in checked._jdf.queryExecution().executedPlan().toString()
 
 
+def test_communities_are_built_from_stored_credits(spark, sf0001):
+    plan = credits.creator_communities(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+
+
 def test_cleaning_reaches_the_games_table_and_leaves_a_report(spark, sf0001):
     src = tempfile.mkdtemp(prefix="ludica-clean-")
     os.symlink(os.path.join(sf0001, "game_docs.parquet"), os.path.join(src, "game_docs.parquet"))
