@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludica.session import ensure_checkpoint_dir
+from ludica.session import ensure_checkpoint_dir, ensure_small_batches
 
 BROADCAST_IDS = 1_000_000  # a list of at most so many ids is sent to every executor
 PIECE_CHARS = 1 << 20  # a longer text is worked on in slices of about this length
@@ -27,6 +27,7 @@ class Stages:
     """
 
     def __init__(self, spark: SparkSession):
+        ensure_small_batches(spark)
         self.spark = spark
         self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
         self.written: set[str] = set()

@@ -23,7 +23,7 @@ WORDS = re.compile(rf"[^{SPACE}]+")
 GAP = re.compile(rf"[{SPACE}]")
 LONG_GAP = re.compile(rf"[{SPACE}]{{10000}}")  # the split pattern cannot look ahead over much longer ones
 PLAIN = "\u0130"  # letters below it have no second form and one lower case, wherever they stand
-CACHED_CHARS = 4_000_000  # total length of the chunks that a worker remembers
+CACHED_CHARS = 2_000_000  # total length of the chunks that a worker remembers
 WORD_END = "</w>"
 END = "Z"
 WORD_BYTES = 4  # every id is a little-endian unsigned 32-bit integer

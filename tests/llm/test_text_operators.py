@@ -11,6 +11,7 @@ import time
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -30,8 +31,9 @@ from ludica.llm import (
     url_vocabulary,
     vector_graph,
 )
-from ludica.llm.common import pieces
+from ludica.llm.common import Stages, pieces
 from ludica.llm.page_regions import example_pages
+from ludica.session import BATCH_BYTES_CONF
 
 WORDS = "the of and river stone light green walks under over quiet morning paper table seven north idea".split()
 INSULTS = ["idiot", "moron", "scum", "loser"]
@@ -324,3 +326,15 @@ def test_pipeline_keeps_clean_documents_once(spark, corpus, scratch):
     clean = {r.doc_id for r in labels.where("quality = 1 and toxic = 0").collect()}
     assert len(clean - packed) <= 5 and len(packed & set(range(300, 320))) == 0
     assert len(packed & {r.doc_id for r in labels.where("quality = 0 or toxic = 1").collect()}) <= 5
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 10000) as text")
+    seen = lambda batches: (pd.DataFrame({"rows": [len(b)], "chars": [b["text"].str.len().sum()]}) for b in batches)
+    spark.conf.unset(BATCH_BYTES_CONF)
+    batches = Stages(spark).keep("batches", texts.mapInPandas(seen, "rows long, chars long")).collect()
+    assert sum(b["rows"] for b in batches) == 400 and max(b["chars"] for b in batches) < 5_000_000
+    spark.conf.set(BATCH_BYTES_CONF, "16m")  # a size that the session sets itself stays
+    Stages(spark)
+    assert spark.conf.get(BATCH_BYTES_CONF) == "16m"
+    spark.conf.unset(BATCH_BYTES_CONF)
